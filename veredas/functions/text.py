@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Mapping, Sequence
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,8 +63,7 @@ def python_match_key(value: str | None) -> str:
 
 def collapse_whitespace(c: Column) -> Column:
     """Each run of Unicode white space becomes one space, ends are trimmed, null becomes ''."""
-    collapsed = F.regexp_replace(F.coalesce(c, F.lit("")), _WS_RUN, " ")
-    return F.regexp_replace(collapsed, "^ | $", "")
+    return F.trim(F.regexp_replace(F.coalesce(c, F.lit("")), _WS_RUN, " "))
 
 
 def trim_whitespace(c: Column) -> Column:
@@ -77,20 +76,39 @@ def blank_to_null(c: Column) -> Column:
     return F.nullif(collapse_whitespace(c), F.lit(""))
 
 
-def match_key(c: Column) -> Column:
-    """Comparison key: collapse, lower-case, NFKD fold, delete all but a-z, 0-9 and spaces,
-    collapse again. Never null."""
+def _char_class(chars: list[str]) -> str:
+    """Regex character class of ``chars`` written as code-point ranges (a long list of single
+    characters compiles into a slow chain of predicates in Java)."""
+    cps = sorted({ord(ch) for ch in chars})
+    ranges, start, prev = [], cps[0], cps[0]
+    for cp in cps[1:] + [None]:
+        if cp is not None and cp == prev + 1:
+            prev = cp
+            continue
+        ranges.append(f"\\x{{{start:x}}}" if start == prev else f"\\x{{{start:x}}}-\\x{{{prev:x}}}")
+        if cp is not None:
+            start = prev = cp
+    return "[" + "".join(ranges) + "]"
+
+
+def _fold_accents(s: Column) -> Column:
     src, dst, multi = _fold_tables()
-    s = F.lower(collapse_whitespace(c))
     if multi:
-        pattern = "[" + "".join(re.escape(ch) for ch, _ in multi) + "]"
-        rewritten = reduce(
-            lambda acc, pair: F.replace(acc, F.lit(pair[0]), F.lit(pair[1])), multi, s
+        expand = F.create_map(*[F.lit(x) for pair in multi for x in pair])
+        per_char = F.transform(
+            F.split(s, ""), lambda ch: F.coalesce(F.try_element_at(expand, ch), ch)
         )
-        s = F.when(s.rlike(pattern), rewritten).otherwise(s)
-    s = F.translate(s, src, dst)
+        s = F.when(s.rlike(_char_class([ch for ch, _ in multi])), F.array_join(per_char, "")).otherwise(s)
+    return F.translate(s, src, dst)
+
+
+def match_key(c: Column) -> Column:
+    """Comparison key: collapse, lower-case, NFKD fold, delete all but a-z, 0-9 and spaces,
+    collapse again. Never null. Pure-ASCII text skips the accent fold."""
+    s = F.lower(collapse_whitespace(c))
+    s = F.when(s.rlike(r"[^\x00-\x7f]"), _fold_accents(s)).otherwise(s)
     s = F.regexp_replace(s, _NOT_KEY_CHAR, "")
-    return collapse_whitespace(s)
+    return F.trim(F.regexp_replace(s, _WS_RUN, " "))
 
 
 def title_case(c: Column) -> Column:
@@ -130,7 +148,9 @@ def canonicalize(
     key = match_key(c)
     found = F.try_element_at(dictionary_map(labels, aliases), key)
     fallback = collapse_whitespace(c) if unknown is None else unknown
-    return F.when(key == "", F.lit(default)).otherwise(F.coalesce(found, fallback))
+    slow = F.when(key == "", F.lit(default)).otherwise(F.coalesce(found, fallback))
+    # Values already written exactly as a label are the common case and skip the key.
+    return F.when(c.isin(*labels), c).otherwise(slow)
 
 
 def canonicalize_list(

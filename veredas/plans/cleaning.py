@@ -140,10 +140,19 @@ def is_flagged_duplicate(raw: DataFrame) -> Column:
     return match_key(F.col("chamada")) == D.DUPLICATE_FLAG_KEY
 
 
+def drop_flagged_approvals(raw: DataFrame) -> DataFrame:
+    """Approval rows without the flagged re-registrations."""
+    return raw.where(~is_flagged_duplicate(raw))
+
+
 def clean_approvals(raw: DataFrame) -> DataFrame:
     """Drops flagged re-registrations, then types and normalises the remaining approvals."""
+    return type_approvals(drop_flagged_approvals(raw))
+
+
+def type_approvals(kept: DataFrame) -> DataFrame:
+    """Types and normalises approval rows (flagged rows already dropped)."""
     c = F.col
-    kept = raw.where(~is_flagged_duplicate(raw))
     return kept.select(
         c("aprovacao_id"),
         c("aluno_id"),
@@ -231,6 +240,12 @@ def clean_attendance(raw: DataFrame) -> DataFrame:
     )
 
 
+# Row filters applied to a raw table before deduplication (flagged approvals never claim a key).
+ROW_FILTERS = {"aprovacoes_vestibular": drop_flagged_approvals}
+
+# Typing of rows that already passed the row filter.
+TYPERS = {"aprovacoes_vestibular": type_approvals}
+
 # Raw table name -> (curated name, primary key, cleaning spec).
 TABLES = {
     "professores": ("professores", "professor_id", clean_teachers),

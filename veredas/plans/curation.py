@@ -16,6 +16,8 @@ from veredas.functions import title_case
 from veredas.operators.dedup import keep_first_per_key
 from veredas.plans.cleaning import (
     RECONCILED,
+    ROW_FILTERS,
+    TYPERS,
     SCORE_RANGE,
     SOURCE_OF,
     SOURCES,
@@ -44,9 +46,17 @@ class SchoolDataset:
         return spec(self.raw(source))
 
     def deduplicated(self, source: str) -> DataFrame:
-        """Cleaned rows, first per primary key in file order, still with every column."""
-        _, key, _ = TABLES[source]
-        return keep_first_per_key(self.cleaned(source), [key], ORDER_COL)
+        """Cleaned rows, first per primary key in file order, still with every column.
+
+        Cleaning never changes a key or a row's file position, so the raw rows are deduplicated
+        first and typed afterwards: the cleaning expressions then run after the key shuffle, in
+        parallel and only on the rows that survive."""
+        _, key, spec = TABLES[source]
+        raw = self.raw(source)
+        if source in ROW_FILTERS:
+            raw = ROW_FILTERS[source](raw)
+            spec = TYPERS[source]
+        return spec(keep_first_per_key(raw, [key], ORDER_COL))
 
     def curated(self, name: str) -> DataFrame:
         """Curated table by curated name (``aprovacoes``, ``resultados_sim`` or a source name)."""
