@@ -10,6 +10,7 @@ from veredas.functions.text import (
     normalize_acronyms,
     normalize_tax_ids,
     title_case,
+    trim_whitespace,
 )
 from veredas.functions.dates import repair_dates, repair_timestamps
 from veredas.functions.numbers import (
@@ -36,4 +37,5 @@ __all__ = [
     "round_half_away",
     "round_half_even",
     "title_case",
+    "trim_whitespace",
 ]

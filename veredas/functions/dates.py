@@ -13,49 +13,60 @@ the calendar check without raising under ANSI mode.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from veredas.functions.text import collapse_whitespace
+from veredas.functions.text import as_sql, collapse_whitespace_sql, expr, lit_sql
 
-_YMD = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})$"
-_DMY = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})$"
-_HOUR_MINUTE = r"^([0-9]{1,2}):([0-9]{2})"
+_YMD = lit_sql(r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})$")
+_DMY = lit_sql(r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})$")
+_HOUR_MINUTE = lit_sql(r"^([0-9]{1,2}):([0-9]{2})")
 
 
-def _date_from_token(token: Column) -> Column:
-    ymd_year = F.regexp_extract(token, _YMD, 1)
-    is_ymd = ymd_year != ""
-    a = F.regexp_extract(token, _DMY, 1).try_cast("int")
-    b = F.regexp_extract(token, _DMY, 2).try_cast("int")
-    month_first = (a <= 12) & (b > 12)
-    year = F.when(is_ymd, ymd_year).otherwise(F.regexp_extract(token, _DMY, 3)).try_cast("int")
-    month = F.when(is_ymd, F.regexp_extract(token, _YMD, 2).try_cast("int")).otherwise(
-        F.when(month_first, a).otherwise(b)
+def date_from_token_sql(token: str) -> str:
+    """Date of one token, or null."""
+    a = f"try_cast(regexp_extract({token}, {_DMY}, 1) AS INT)"
+    b = f"try_cast(regexp_extract({token}, {_DMY}, 2) AS INT)"
+    is_ymd = f"regexp_extract({token}, {_YMD}, 1) != ''"
+    month_first = f"({a} <= 12 AND {b} > 12)"
+    year = (
+        f"try_cast(CASE WHEN {is_ymd} THEN regexp_extract({token}, {_YMD}, 1) "
+        f"ELSE regexp_extract({token}, {_DMY}, 3) END AS INT)"
     )
-    day = F.when(is_ymd, F.regexp_extract(token, _YMD, 3).try_cast("int")).otherwise(
-        F.when(month_first, b).otherwise(a)
+    month = (
+        f"CASE WHEN {is_ymd} THEN try_cast(regexp_extract({token}, {_YMD}, 2) AS INT) "
+        f"WHEN {month_first} THEN {a} ELSE {b} END"
     )
-    ts = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(year > 0, ts.cast("date"))
+    day = (
+        f"CASE WHEN {is_ymd} THEN try_cast(regexp_extract({token}, {_YMD}, 3) AS INT) "
+        f"WHEN {month_first} THEN {b} ELSE {a} END"
+    )
+    ts = f"try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)"
+    return f"CASE WHEN {year} > 0 THEN CAST({ts} AS DATE) END"
+
+
+def repair_dates_sql(e: str) -> str:
+    return date_from_token_sql(f"substring_index({collapse_whitespace_sql(e)}, ' ', 1)")
+
+
+def repair_timestamps_sql(e: str) -> str:
+    tokens = f"split({collapse_whitespace_sql(e)}, ' ')"
+    day = date_from_token_sql(f"get({tokens}, 0)")
+    second = f"coalesce(get({tokens}, 1), '')"
+    hours = f"regexp_extract({second}, {_HOUR_MINUTE}, 1)"
+    minutes = f"regexp_extract({second}, {_HOUR_MINUTE}, 2)"
+    midnight = f"CAST({day} AS TIMESTAMP_NTZ)"
+    offset = f"(try_cast({hours} AS INT) * 60 + try_cast({minutes} AS INT))"
+    return f"CASE WHEN {hours} != '' THEN timestampadd(MINUTE, {offset}, {midnight}) ELSE {midnight} END"
 
 
-def repair_dates(c: Column) -> Column:
+def repair_dates(column: str) -> Column:
     """Mixed-format text to ``DateType``; anything unparsable is null."""
-    token = F.substring_index(collapse_whitespace(c), " ", 1)
-    return _date_from_token(token)
+    return expr(repair_dates_sql(as_sql(column)))
 
 
-def repair_timestamps(c: Column) -> Column:
+def repair_timestamps(column: str) -> Column:
     """Mixed-format start time to ``TimestampNTZType`` at minute precision.
 
     The first token is read as a date (null date gives null). A second token starting with
     ``H:MM`` or ``HH:MM`` adds those hours and minutes to midnight, rolling over out-of-range
     values; seconds are ignored; any other second token leaves midnight."""
-    tokens = F.split(collapse_whitespace(c), " ")
-    day = _date_from_token(F.get(tokens, 0))
-    second = F.coalesce(F.get(tokens, 1), F.lit(""))
-    hours = F.regexp_extract(second, _HOUR_MINUTE, 1)
-    minutes = F.regexp_extract(second, _HOUR_MINUTE, 2)
-    midnight = day.cast("timestamp_ntz")
-    offset = hours.try_cast("int") * 60 + minutes.try_cast("int")
-    return F.when(hours != "", F.timestamp_add("MINUTE", offset, midnight)).otherwise(midnight)
+    return expr(repair_timestamps_sql(as_sql(column)))

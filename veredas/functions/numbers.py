@@ -10,26 +10,52 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from veredas.functions.text import trim_whitespace
+from veredas.functions.text import as_sql, expr, lit_sql, trim_whitespace_sql
 
 DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY_LITERAL = r"^[+-]?(?i:inf|infinity)$"
 
 
-def coerce_numbers(c: Column, decimal_comma: bool = True) -> Column:
-    """Trimmed text to double. With ``decimal_comma`` every ',' is read as '.'."""
-    s = trim_whitespace(F.coalesce(c, F.lit("")))
+def coerce_numbers_sql(e: str, decimal_comma: bool = True) -> str:
+    s = trim_whitespace_sql(f"coalesce({e}, '')")
     if decimal_comma:
-        s = F.replace(s, F.lit(","), F.lit("."))
-    infinite = F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
-    return F.when(s.rlike(DECIMAL_LITERAL), s.try_cast("double")).when(
-        s.rlike(INFINITY_LITERAL), infinite
+        s = f"replace({s}, ',', '.')"
+    return (
+        f"CASE WHEN {s} RLIKE {lit_sql(DECIMAL_LITERAL)} THEN try_cast({s} AS DOUBLE) "
+        f"WHEN {s} RLIKE {lit_sql(INFINITY_LITERAL)} THEN "
+        f"CASE WHEN startswith({s}, '-') THEN double('-Infinity') ELSE double('Infinity') END END"
     )
 
 
-def coerce_integers(c: Column) -> Column:
+def coerce_integers_sql(e: str) -> str:
+    return f"try_cast(rint({coerce_numbers_sql(e)}) AS BIGINT)"
+
+
+def inside_range_sql(e: str, low: float | None, high: float | None) -> str:
+    conds = []
+    if low is not None:
+        conds.append(f"{e} >= {float(low)!r}")
+    if high is not None:
+        conds.append(f"{e} <= {float(high)!r}")
+    return "(" + (" AND ".join(conds) or "true") + ")"
+
+
+def nullify_outside_sql(e: str, low: float | None, high: float | None) -> str:
+    return f"CASE WHEN {inside_range_sql(e, low, high)} THEN {e} END"
+
+
+def is_outlier_sql(e: str, low: float | None, high: float | None) -> str:
+    return f"coalesce(NOT {inside_range_sql(e, low, high)}, false)"
+
+
+def coerce_numbers(column: str, decimal_comma: bool = True) -> Column:
+    """Trimmed text to double. With ``decimal_comma`` every ',' is read as '.'."""
+    return expr(coerce_numbers_sql(as_sql(column), decimal_comma))
+
+
+def coerce_integers(column: str) -> Column:
     """``coerce_numbers`` rounded half to even; infinities and overflow give null."""
-    return F.rint(coerce_numbers(c)).try_cast("long")
+    return expr(coerce_integers_sql(as_sql(column)))
 
 
 def inside_range(c: Column, low: float | None, high: float | None) -> Column:

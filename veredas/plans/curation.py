@@ -26,7 +26,6 @@ from veredas.plans.cleaning import (
     is_flagged_duplicate,
     is_outlier,
 )
-from veredas.functions import coerce_numbers
 from veredas.sources import ORDER_COL, read_raw_table
 
 
@@ -36,14 +35,25 @@ class SchoolDataset:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._memo: dict[tuple, DataFrame] = {}
+
+    def _once(self, key: tuple, build) -> DataFrame:
+        """One DataFrame per stage and table, so a query that uses a table twice plans it once
+        (and Spark can reuse its exchange)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def raw(self, source: str, with_order: bool = True) -> DataFrame:
-        return read_raw_table(self.spark, self.source_dir, source, with_order=with_order)
+        return self._once(
+            ("raw", source, with_order),
+            lambda: read_raw_table(self.spark, self.source_dir, source, with_order=with_order),
+        )
 
     def cleaned(self, source: str) -> DataFrame:
         """Cleaned rows, repeats kept, with ``_source_order``."""
         _, _, spec = TABLES[source]
-        return spec(self.raw(source))
+        return self._once(("cleaned", source), lambda: spec(self.raw(source)))
 
     def deduplicated(self, source: str) -> DataFrame:
         """Cleaned rows, first per primary key in file order, still with every column.
@@ -52,19 +62,24 @@ class SchoolDataset:
         first and typed afterwards: the cleaning expressions then run after the key shuffle, in
         parallel and only on the rows that survive."""
         _, key, spec = TABLES[source]
-        raw = self.raw(source)
-        if source in ROW_FILTERS:
-            raw = ROW_FILTERS[source](raw)
-            spec = TYPERS[source]
-        return spec(keep_first_per_key(raw, [key], ORDER_COL))
+
+        def build() -> DataFrame:
+            raw, typer = self.raw(source), spec
+            if source in ROW_FILTERS:
+                raw, typer = ROW_FILTERS[source](raw), TYPERS[source]
+            return typer(keep_first_per_key(raw, [key], ORDER_COL))
+
+        return self._once(("deduplicated", source), build)
 
     def curated(self, name: str) -> DataFrame:
         """Curated table by curated name (``aprovacoes``, ``resultados_sim`` or a source name)."""
         source = SOURCE_OF[name]
-        df = self.deduplicated(source).drop(ORDER_COL)
-        if name in RECONCILED:
-            df = df.drop(TEACHER_NAME_COLUMN)
-        return df
+
+        def build() -> DataFrame:
+            df = self.deduplicated(source).drop(ORDER_COL)
+            return df.drop(TEACHER_NAME_COLUMN) if name in RECONCILED else df
+
+        return self._once(("curated", name), build)
 
 
 def approved_students(ds: SchoolDataset) -> DataFrame:
@@ -139,7 +154,7 @@ def nullify_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 def outlier_count(raw: DataFrame, column: str) -> DataFrame:
     """One row: rows whose parsed score lies outside [0, 100]."""
     return raw.agg(
-        F.count_if(is_outlier(coerce_numbers(F.col(column)), *SCORE_RANGE)).alias("n_outliers")
+        F.count_if(is_outlier(column, *SCORE_RANGE)).alias("n_outliers")
     )
 
 
@@ -153,7 +168,7 @@ def name_mismatch_rows(fact: DataFrame, teachers: DataFrame) -> DataFrame:
     Unknown teacher ids never count (inner join)."""
     names = teachers.select("professor_id", F.col("nome_professor").alias("_teacher_name"))
     return fact.join(names, "professor_id", "inner").where(
-        title_case(F.col(TEACHER_NAME_COLUMN)) != F.col("_teacher_name")
+        title_case(TEACHER_NAME_COLUMN) != F.col("_teacher_name")
     )
 
 
