@@ -23,6 +23,7 @@ from veredas.functions import round_half_away, round_half_even
 from veredas.operators.ordered import exact_quantiles
 from veredas.operators.stats import point_biserial_test
 from veredas.plans import dictionaries as D
+from veredas.plans import duckdb_rules as R
 from veredas.plans.curation import SchoolDataset, approved_students, with_outcome
 
 OUTCOME_LABELS = {True: "Aprovado", False: "Não aprovado"}
@@ -788,3 +789,32 @@ def active_students(ds: SchoolDataset) -> DataFrame:
 def active_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Students with any activity (orphan ids and the placeholder account included)."""
     return active_students(SchoolDataset(spark, source_dir))
+
+
+# SQL (DuckDB, raw tables as views in file order) stating what approval_rate_by_year returns:
+# curated approvals (flagged rows dropped, first row per id) and enrolments (first per id).
+APPROVAL_RATE_BY_YEAR_SQL = f"""
+WITH approvals AS (
+  SELECT aluno_id, {R.integer('ano_vestibular')} AS ano, {R.number('nota_final_vestibular')} AS nota
+  FROM {R.first_per_key('aprovacoes_vestibular', 'aprovacao_id', R.key('chamada') + " <> 'cadastro duplicado'")}
+), enrolments AS (
+  SELECT aluno_id, {R.integer('ano')} AS ano FROM {R.first_per_key('matriculas', 'matricula_id')}
+), approved AS (
+  SELECT ano, count(DISTINCT aluno_id) AS aprovados, avg(nota) AS nota FROM approvals GROUP BY ano
+), enrolled AS (
+  SELECT ano, count(DISTINCT aluno_id) AS matriculados FROM enrolments WHERE ano IS NOT NULL GROUP BY ano
+)
+SELECT a.ano, e.matriculados, a.aprovados,
+       round(100.0 * a.aprovados / e.matriculados, 1) AS taxa_pct,
+       round(a.nota, 1) AS nota_media
+FROM approved a LEFT JOIN enrolled e ON a.ano = e.ano
+ORDER BY a.ano NULLS LAST
+"""
+
+# Students by number of distinct enrolment years, over curated enrolments.
+TENURE_DISTRIBUTION_SQL = f"""
+SELECT tenure, count(*) AS n_students FROM (
+  SELECT aluno_id, count(DISTINCT {R.integer('ano')}) AS tenure
+  FROM {R.first_per_key('matriculas', 'matricula_id')} GROUP BY aluno_id
+) GROUP BY tenure
+"""

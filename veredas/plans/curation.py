@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from veredas.functions import title_case
 from veredas.operators.dedup import keep_first_per_key
+from veredas.plans import duckdb_rules as R
 from veredas.plans.cleaning import (
     RECONCILED,
     ROW_FILTERS,
@@ -270,3 +271,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     return reduce(DataFrame.unionByName, rows)
+
+
+# SQL (DuckDB, raw tables as views in file order) stating what ``dedup_keep_first`` returns.
+FIRST_ENROLMENT_PER_ID_SQL = f"SELECT * FROM {R.first_per_key('matriculas', 'matricula_id')}"

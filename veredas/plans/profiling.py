@@ -12,6 +12,7 @@ from veredas.functions import coerce_numbers
 from veredas.functions.text import name_sql, trim_whitespace
 from veredas.operators.ordered import exact_quantiles
 from veredas.plans import dictionaries as D
+from veredas.plans import duckdb_rules as R
 from veredas.plans.cleaning import SOURCES, subject
 from veredas.plans.curation import SchoolDataset
 from veredas.sources import read_raw_table
@@ -223,3 +224,48 @@ def profile_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# SQL (DuckDB, raw tables as views) stating what the raw-table profiles return.
+RAW_TABLE_SIZES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", (SELECT count(*) FROM {t}) AS n_rows, "
+    f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}') AS n_columns"
+    for t in SOURCES
+)
+
+RAW_SUBJECT_SPELLINGS_SQL = """
+SELECT coalesce(materia, '') AS value, count(*) AS n_rows FROM ofertas_curso GROUP BY 1
+"""
+
+ENROLMENT_BLANKS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE coalesce({c}, '') = '') AS n_blank FROM matriculas"
+    for c in (
+        "matricula_id", "aluno_id", "oferta_id", "ano", "materia_declarada", "data_matricula",
+        "bolsa_percentual", "status_matricula", "nota_diagnostico", "origem_captacao",
+    )
+) + " ORDER BY n_blank DESC, \"column\" LIMIT 8"
+
+APPROVAL_DUPLICATES_SQL = """
+SELECT
+  (SELECT count(*) FROM aprovacoes_vestibular)
+    - (SELECT count(*) FROM (SELECT DISTINCT coalesce(aluno_id, ''), coalesce(universidade, ''),
+                                     coalesce(curso_aprovado, ''), coalesce(ano_vestibular, '')
+                              FROM aprovacoes_vestibular)) AS n_key_surplus,
+  (SELECT count(*) FROM aprovacoes_vestibular WHERE chamada = 'Cadastro duplicado?') AS n_flagged,
+  (SELECT count(*) FROM (SELECT coalesce(aluno_id, '') FROM aprovacoes_vestibular
+                         GROUP BY 1 HAVING count(*) >= 2)) AS n_students_multi
+"""
+
+BIRTH_DATE_SHAPES_SQL = f"""
+SELECT format, count(*) AS n_rows FROM (
+  SELECT CASE
+    WHEN v = '' THEN 'blank'
+    WHEN regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN 'yyyy-mm-dd'
+    WHEN regexp_full_match(v, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN 'yyyy/mm/dd'
+    WHEN regexp_full_match(v, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN 'dd/mm/yyyy'
+    WHEN regexp_full_match(v, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN 'dd-mm-yyyy'
+    WHEN regexp_matches(v, '[0-9]{{2}}:[0-9]{{2}}') THEN 'with_time'
+    ELSE 'other' END AS format
+  FROM (SELECT {R.trim_ws("coalesce(data_nascimento, '')")} AS v FROM estudantes)
+) GROUP BY 1
+"""
