@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import as_multiset, duckdb_views
+from tests.conftest import as_multiset, duckdb_views
 from veredas.plans import analytics, columns, curation, profiling
 
 CASES = {
