@@ -66,3 +66,23 @@ def test_curate_dataset_writes_parquet_and_csv(spark, sf001, tmp_path):
     back = spark.read.option("header", True).csv(f"{out}/csv/matriculas")
     assert back.count() == summary["matriculas"].n_rows
     assert spark.read.parquet(f"{out}/audit").count() == 16
+
+
+def test_completeness_against_a_manifest(spark, sf001):
+    manifest = spark.createDataFrame(
+        [("professores", 1), ("estudantes", 10**9)], "table string, declared_rows long"
+    )
+    rows = {r.table: r.status for r in datasets.profile_completeness(spark, sf001, manifest).collect()}
+    assert rows["professores"] == "complete" and rows["estudantes"] == "truncated"
+    assert rows["aulas"] == "undeclared"
+
+
+def test_csv_text_scan_keeps_blanks_as_text(spark, tmp_path):
+    from veredas.sources.raw import ORDER_COL, read_csv_text
+
+    path = tmp_path / "t.csv"
+    # Made-up rows: a blank field, a quoted comma and a repeated id.
+    path.write_text('id,v\n1,\n2,"a,b"\n1,x\n', encoding="utf-8")
+    df = read_csv_text(spark, str(path))
+    rows = [tuple(r) for r in df.orderBy(ORDER_COL).select("id", "v").collect()]
+    assert rows == [("1", ""), ("2", "a,b"), ("1", "x")]

@@ -97,3 +97,46 @@ def curate_dataset(
         for name, df in written.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def register_views(spark: SparkSession, source_dir: str) -> list[str]:
+    """Exposes the nine curated tables to Spark SQL as temporary views under their curated
+    names; returns the names."""
+    for name, df in curated_tables(spark, source_dir).items():
+        df.createOrReplaceTempView(name)
+    return list(CURATED)
+
+
+def profile_completeness(
+    spark: SparkSession, source_dir: str, manifest: DataFrame | None = None
+) -> DataFrame:
+    """Actual against declared row counts per raw source: 'complete' when the actual count
+    reaches the declared one, 'truncated' when it falls short, 'undeclared' without a
+    declaration. Declarations come from ``manifest`` (table, declared_rows) or, when absent,
+    from ``<source_dir>/manifest.parquet`` if that exists."""
+    if manifest is None:
+        try:
+            manifest = spark.read.parquet(table_path(source_dir, "manifest"))
+        except AnalysisException:
+            manifest = None
+    actual = reduce(
+        DataFrame.unionByName,
+        [
+            read_raw_table(spark, source_dir, name, with_order=False)
+            .agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+            .select(F.lit(name).alias("table"), "n_rows")
+            for name in SOURCES
+        ],
+    )
+    if manifest is None:
+        out = actual.withColumn("declared_rows", F.lit(None).cast("long"))
+    else:
+        out = actual.join(
+            manifest.select("table", F.col("declared_rows").cast("long")), "table", "left"
+        )
+    status = (
+        F.when(F.col("declared_rows").isNull(), F.lit("undeclared"))
+        .when(F.col("n_rows") >= F.col("declared_rows"), F.lit("complete"))
+        .otherwise(F.lit("truncated"))
+    )
+    return out.select("table", "n_rows", "declared_rows", status.alias("status"))

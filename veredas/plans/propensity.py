@@ -15,6 +15,7 @@ checkpoint folder before the model loops so that each fit does not recompute it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -235,11 +236,11 @@ def logistic_estimator(n_train: float) -> LogisticRegression:
         standardization=False,
         fitIntercept=True,
         maxIter=1000,
-        tol=1e-10,
+        tol=1e-8,
     )
 
 
-def forest_estimator(num_trees: int = 300, max_depth: int = 12) -> RandomForestClassifier:
+def forest_estimator(num_trees: int = 300, max_depth: int = 8) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=LABEL,
@@ -247,6 +248,7 @@ def forest_estimator(num_trees: int = 300, max_depth: int = 12) -> RandomForestC
         numTrees=num_trees,
         maxDepth=max_depth,
         featureSubsetStrategy="sqrt",
+        maxMemoryInMB=512,
         seed=SEED,
     )
 
@@ -272,9 +274,13 @@ def score_logistic(df: DataFrame, fitted: FittedModel) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Cuts lineage by writing to the shared checkpoint folder (never executor-local)."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Spreads one-row-per-student data over the cluster's default parallelism (model fits
+    iterate over it many times) and cuts lineage by writing it to the shared checkpoint folder
+    (never executor-local)."""
+    spark = df.sparkSession
+    shared_root(spark)
+    parts = spark.sparkContext.defaultParallelism
+    return df.repartition(parts, "aluno_id").checkpoint(eager=True)
 
 
 def _model_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,16 +297,21 @@ def _training_sets(feats: DataFrame) -> DataFrame:
 
 
 def fit_all(feats: DataFrame, with_forest: bool = False, num_trees: int = 300) -> dict[int, FittedModel]:
-    """Preparation for all training sets in one grouped job, then one logistic fit (and
-    optionally one forest) per training set."""
+    """Preparation for all training sets in one grouped job, then one logistic fit per training
+    set and, optionally, one forest per fold. The fits are independent Spark jobs submitted
+    concurrently, so small folds share the cluster instead of running one after another."""
     preps = fit_preparations(_training_sets(feats), NUMERIC, CATEGORICAL, LABEL)
-    fitted: dict[int, FittedModel] = {}
-    for s, prep in sorted(preps.items()):
+
+    def fit(s: int) -> tuple[int, FittedModel]:
+        prep = preps[s]
         train = feats if s == FULL else feats.where(F.col("fold") != s)
-        fitted[s] = fit_logistic_model(train, prep)
-        if with_forest:
-            fitted[s].forest = forest_estimator(num_trees).fit(_design(train, prep))
-    return fitted
+        model = fit_logistic_model(train, prep)
+        if with_forest and s != FULL:
+            model.forest = forest_estimator(num_trees).fit(_design(train, prep))
+        return s, model
+
+    with ThreadPoolExecutor(max_workers=len(preps)) as pool:
+        return dict(pool.map(fit, sorted(preps)))
 
 
 def _forest_scores(df: DataFrame, fitted: FittedModel) -> DataFrame:

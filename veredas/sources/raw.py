@@ -44,3 +44,40 @@ def read_raw_table(
     if with_order:
         cols.append(file_order().alias(ORDER_COL))
     return df.select(*cols)
+
+
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A headed CSV with every value as text: nothing is inferred, and a missing field is the
+    empty string, never null. ``_source_order`` is (file name, file path, split start, position
+    in split); ``multi_line`` allows quoted newlines but makes each file a single split."""
+    df = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .csv(path)
+    )
+    cols = df.columns
+    df = df.na.fill("", cols)
+    return df.select(
+        *cols,
+        F.struct(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("row_index"),
+        ).alias(ORDER_COL),
+    )
+
+
+def resolve_source(spark: SparkSession, source_dir: str, name: str, fallback_prefix: str = "amostra_") -> tuple[str, str]:
+    """Path and provenance of a table: ``<name>.csv`` when it exists, else the sample export
+    ``<fallback_prefix><name>.csv``. Returns (path, "full" or "sample")."""
+    from pyspark.errors import AnalysisException
+
+    full = table_path(source_dir, name, ".csv")
+    try:
+        spark.read.text(full).schema
+        return full, "full"
+    except AnalysisException:
+        return table_path(source_dir, fallback_prefix + name, ".csv"), "sample"
