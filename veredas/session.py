@@ -19,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     machine-local folders do not survive the loss of an executor."""
     base = spark.conf.get(CHECKPOINT_CONF, None)
     if base:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(base)
         return base.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
