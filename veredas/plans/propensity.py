@@ -34,7 +34,7 @@ from veredas.operators.preparation import (
     fit_preparations,
 )
 from veredas.plans import dictionaries as D
-from veredas.plans.analytics import active_students, attendance_rates
+from veredas.plans.analytics import attendance_rates
 from veredas.plans.curation import SchoolDataset, approved_students
 from veredas.session import shared_root
 
@@ -64,8 +64,9 @@ SCORE_BANDS = [(0.33, "Baixa"), (0.66, "Média"), (float("inf"), "Alta")]
 
 
 def build_features(ds: SchoolDataset) -> DataFrame:
-    """One row per active student; a feature is null when the student has no row in its source
-    table. Every source is reduced to one row per student before the joins."""
+    """One row per active student (an enrolment, attendance record or result); a feature is null
+    when the student has no row in its source table. Every source is reduced to one row per
+    student before the joins."""
     results = ds.curated("resultados_sim").groupBy("aluno_id").agg(
         F.avg("nota").alias("nota_sim_media"),
         F.count(F.lit(1)).alias("n_simulados"),
@@ -81,11 +82,11 @@ def build_features(ds: SchoolDataset) -> DataFrame:
     )
     students = ds.curated("estudantes").select("aluno_id", *CATEGORICAL)
     approved = approved_students(ds).select("aluno_id", F.lit(1).alias("_approved"))
+    # The active population is exactly the students present in any of the three per-student
+    # aggregates, so full outer joins of those aggregates give it without a second pass.
     out = (
-        active_students(ds)
-        .join(results, "aluno_id", "left")
-        .join(attendance, "aluno_id", "left")
-        .join(enrolments, "aluno_id", "left")
+        results.join(attendance, "aluno_id", "full")
+        .join(enrolments, "aluno_id", "full")
         .join(students, "aluno_id", "left")
         .join(approved, "aluno_id", "left")
     )
