@@ -94,3 +94,24 @@ def test_selected_years_filter_after_rates(spark, sf001):
     some = analytics.approval_rate_selected_years(spark, sf001, [2022, 2024]).collect()
     assert all(r.ano in (2022, 2024) and r == full[r.ano] for r in some)
     assert analytics.approval_rate_selected_years(spark, sf001).count() == len(full)
+
+
+def test_orphan_rows_add_up_to_profile(spark, tables):
+    from veredas.plans import profiling
+
+    source_dir, _ = tables
+    counts = {(r.table, r.column): r.n_orphans for r in profiling.profile_orphans(spark, source_dir).collect()}
+    listed = profiling.orphan_rows(spark, source_dir).groupBy("table", "column").count().collect()
+    listed = {(r.table, r.column): r["count"] for r in listed}
+    assert {k: v for k, v in counts.items() if v} == listed
+
+
+def test_approval_rate_by_channel(spark, tables):
+    source_dir, t = tables
+    students = curated(spark, source_dir, "estudantes")[["aluno_id", "canal_captacao"]]
+    enrolled = t["matriculas"][["aluno_id"]].drop_duplicates().merge(students, on="aluno_id", how="left")
+    enrolled["ap"] = enrolled["aluno_id"].isin(approved_ids(t))
+    exp = enrolled.groupby("canal_captacao", dropna=False)["ap"].agg(["size", "sum"])
+    got = analytics.approval_rate_by_channel(spark, source_dir).toPandas()
+    assert sorted(got["n_students"]) == sorted(exp["size"])
+    assert got["n_approved"].sum() == exp["sum"].sum()

@@ -818,3 +818,24 @@ SELECT tenure, count(*) AS n_students FROM (
   FROM {R.first_per_key('matriculas', 'matricula_id')} GROUP BY aluno_id
 ) GROUP BY tenure
 """
+
+
+def approval_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approval rate of enrolled students by acquisition channel (from the student table;
+    students without a registration row form the null channel): students, approved students
+    and the rate in percent (half to even, 1 decimal). Tells which channels bring students who
+    go on to pass."""
+    ds = SchoolDataset(spark, source_dir)
+    enrolled = ds.curated("matriculas").select("aluno_id").distinct()
+    channels = ds.curated("estudantes").select("aluno_id", "canal_captacao")
+    students = with_outcome(enrolled.join(channels, "aluno_id", "left"), approved_students(ds))
+    out = students.groupBy("canal_captacao").agg(
+        F.count(F.lit(1)).alias("n_students"),
+        F.sum(F.col("aprovado").cast("int")).alias("n_approved"),
+    )
+    return out.select(
+        "canal_captacao",
+        F.col("n_students").cast("long"),
+        F.col("n_approved").cast("long"),
+        round_half_even(100.0 * F.col("n_approved") / F.col("n_students"), 1).alias("taxa_pct"),
+    ).orderBy(F.col("taxa_pct").desc(), "canal_captacao")

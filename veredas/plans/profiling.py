@@ -269,3 +269,28 @@ SELECT format, count(*) AS n_rows FROM (
   FROM (SELECT {R.trim_ws("coalesce(data_nascimento, '')")} AS v FROM estudantes)
 ) GROUP BY 1
 """
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The curated rows behind ``profile_orphans``: one row per (table, column, row) whose
+    foreign key resolves to no parent row (null or empty keys included), with the row's own id
+    and the unresolved value, so the integrity gaps can be fixed at the source."""
+    ds = SchoolDataset(spark, source_dir)
+    parts = []
+    for table, column, parent, parent_key in FOREIGN_KEYS:
+        child = ds.curated(table)
+        own_key = child.columns[0]
+        parents = ds.curated(parent).select(F.col(parent_key).alias("_key")).distinct()
+        unresolved = child.select(
+            F.col(own_key).alias("row_id"), F.col(column).alias("_key")
+        ).join(parents, "_key", "left_anti")
+        parts.append(
+            unresolved.select(
+                F.lit(table).alias("table"),
+                F.lit(column).alias("column"),
+                F.lit(parent).alias("parent"),
+                "row_id",
+                F.col("_key").alias("value"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
