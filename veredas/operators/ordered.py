@@ -54,6 +54,23 @@ def _group_join(
     return joined.drop(*[f"_r_{g}" for g in group_cols])
 
 
+def _bucket_by_search(df: DataFrame, bounds: str, value: str, buckets: int) -> DataFrame:
+    """Adds ``_bucket``: how many of the sorted ``bounds`` (``buckets − 1`` values) lie strictly
+    below ``value``, by binary search. Each step is its own projection of code-generated
+    expressions, so the work per row is logarithmic and the plan stays small."""
+    steps = []
+    step = 1
+    while step < buckets:
+        steps.append(step)
+        step *= 2
+    out = df.withColumn("_bucket", F.lit(0))
+    for step in reversed(steps):
+        probe = F.col("_bucket") + step - 1
+        below = (probe < F.size(F.col(bounds))) & (F.get(F.col(bounds), probe) < F.col(value))
+        out = out.withColumn("_bucket", F.when(below, F.col("_bucket") + step).otherwise(F.col("_bucket")))
+    return out.drop(bounds)
+
+
 def prefix_sums(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -70,9 +87,7 @@ def prefix_sums(
     bounds = df.groupBy(*g).agg(
         F.percentile_approx(F.col(order_col), probs, 10 * buckets).alias("_bounds")
     )
-    bucketed = _group_join(df, bounds, g).withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col)))
-    ).drop("_bounds")
+    bucketed = _bucket_by_search(_group_join(df, bounds, g), "_bounds", order_col, buckets)
     inner = Window.partitionBy(*g, "_bucket").orderBy(
         F.col(order_col), *[F.col(t) for t in tiebreak_cols]
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
