@@ -115,3 +115,18 @@ def test_approval_rate_by_channel(spark, tables):
     got = analytics.approval_rate_by_channel(spark, source_dir).toPandas()
     assert sorted(got["n_students"]) == sorted(exp["size"])
     assert got["n_approved"].sum() == exp["sum"].sum()
+
+
+def test_subject_dispersion_brute_force(spark, tables):
+    source_dir, t = tables
+    r = t["resultados_sim"]
+    graded = r[r["nota"].notna()].merge(
+        t["simulados"][t["simulados"]["materia"].notna()][["simulado_id", "materia"]], on="simulado_id"
+    )
+    exp = graded.groupby("materia")["nota"].agg(["mean", "std", "size"])
+    got = analytics.subject_dispersion(spark, source_dir).toPandas().set_index("materia")
+    assert sorted(got.index) == sorted(exp.index)
+    assert np.allclose(got.loc[exp.index, "media"], np.round(exp["mean"], 1))
+    sd = np.round(exp["std"], 1)
+    assert np.allclose(got.loc[exp.index, "desvio"].fillna(-1), sd.fillna(-1))
+    assert (got.loc[exp.index, "provas"] == exp["size"]).all()

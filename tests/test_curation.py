@@ -86,3 +86,16 @@ def test_csv_text_scan_keeps_blanks_as_text(spark, tmp_path):
     df = read_csv_text(spark, str(path))
     rows = [tuple(r) for r in df.orderBy(ORDER_COL).select("id", "v").collect()]
     assert rows == [("1", ""), ("2", "a,b"), ("1", "x")]
+
+
+def test_teacher_name_mismatches_brute_force(spark, odd):
+
+    ds = SchoolDataset(spark, odd)
+    teachers = ds.deduplicated("professores").select("professor_id", "nome_professor").toPandas()
+    got = {r.table: r.n_mismatches for r in curation.teacher_name_mismatches(spark, odd).collect()}
+    for name in ("ofertas_curso", "simulados"):
+        fact = ds.deduplicated(name).select(
+            "professor_id", curation.title_case("professor_nome_informado").alias("typed")
+        ).toPandas()
+        m = fact.merge(teachers, on="professor_id")
+        assert got[name] == int((m["typed"] != m["nome_professor"]).sum())

@@ -248,24 +248,35 @@ def subject_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def subject_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per subject: mean, sample standard deviation and count of graded scores."""
+    """Per subject: mean, sample standard deviation and count of graded scores.
+
+    Results are reduced to (count, mean, sum of squared deviations) per exam before the join
+    with exams, and the per-exam moments are merged per subject with the exact parallel
+    formula M2 = Σ M2_e + Σ n_e·(mean_e − mean)², so no exam's results travel row by row."""
     ds = SchoolDataset(spark, source_dir)
-    results = ds.curated("resultados_sim").where(F.col("nota").isNotNull())
-    exams = ds.curated("simulados").where(F.col("materia").isNotNull())
-    out = (
-        results.select("simulado_id", "nota")
-        .join(exams.select("simulado_id", "materia"), "simulado_id", "inner")
-        .groupBy("materia")
+    per_exam = (
+        ds.curated("resultados_sim")
+        .where(F.col("nota").isNotNull())
+        .groupBy("simulado_id")
         .agg(
-            F.avg("nota").alias("_mean"),
-            F.stddev_samp("nota").alias("_sd"),
-            F.count(F.lit(1)).alias("provas"),
+            F.count(F.lit(1)).alias("_n"),
+            F.avg("nota").alias("_m"),
+            (F.var_pop("nota") * F.count(F.lit(1))).alias("_m2"),
         )
     )
-    return out.select(
+    exams = ds.curated("simulados").where(F.col("materia").isNotNull()).select("simulado_id", "materia")
+    moments = per_exam.join(exams, "simulado_id", "inner")
+    means = moments.groupBy("materia").agg(
+        F.sum("_n").alias("provas"), (F.sum(F.col("_n") * F.col("_m")) / F.sum("_n")).alias("_mean")
+    )
+    merged = moments.join(means, "materia", "inner").groupBy("materia", "provas", "_mean").agg(
+        (F.sum("_m2") + F.sum(F.col("_n") * F.pow(F.col("_m") - F.col("_mean"), 2))).alias("_M2")
+    )
+    sd = F.when(F.col("provas") > 1, F.sqrt(F.col("_M2") / (F.col("provas") - 1)))
+    return merged.select(
         "materia",
         round_half_even(F.col("_mean"), 1).alias("media"),
-        round_half_even(F.col("_sd"), 1).alias("desvio"),
+        round_half_even(sd, 1).alias("desvio"),
         F.col("provas").cast("long"),
     ).orderBy(F.col("media").desc())
 

@@ -164,13 +164,18 @@ def outlier_count(raw: DataFrame, column: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
-def name_mismatch_rows(fact: DataFrame, teachers: DataFrame) -> DataFrame:
-    """Fact rows whose title-cased typed teacher name differs from the teacher's cleaned name.
-    Unknown teacher ids never count (inner join)."""
+def name_mismatch_count(fact: DataFrame, teachers: DataFrame) -> DataFrame:
+    """One row: fact rows whose title-cased typed teacher name differs from the teacher's
+    cleaned name. Unknown teacher ids never count (inner join). Facts are first reduced to one
+    row per (teacher, typed name) with its row count, so a teacher owning most rows joins once."""
+    typed = fact.groupBy("professor_id", title_case(TEACHER_NAME_COLUMN).alias("_typed")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
     names = teachers.select("professor_id", F.col("nome_professor").alias("_teacher_name"))
-    return fact.join(names, "professor_id", "inner").where(
-        title_case(TEACHER_NAME_COLUMN) != F.col("_teacher_name")
+    mismatched = typed.join(names, "professor_id", "inner").where(
+        F.col("_typed") != F.col("_teacher_name")
     )
+    return mismatched.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_mismatches"))
 
 
 def teacher_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,7 +185,7 @@ def teacher_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for name in RECONCILED:
         fact = ds.deduplicated(name).select("professor_id", TEACHER_NAME_COLUMN)
-        n = name_mismatch_rows(fact, teachers).agg(F.count(F.lit(1)).alias("n_mismatches"))
+        n = name_mismatch_count(fact, teachers)
         parts.append(n.select(F.lit(name).alias("table"), "n_mismatches"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -258,7 +263,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     teachers = ds.deduplicated("professores")
     for name in RECONCILED:
         fact = ds.deduplicated(name).select("professor_id", TEACHER_NAME_COLUMN)
-        n = name_mismatch_rows(fact, teachers).agg(F.count(F.lit(1)))
+        n = name_mismatch_count(fact, teachers)
         rows.append(_audit_row(name, "name_mismatch", TEACHER_NAME_COLUMN, n))
     bad = inconsistent_result_rows(ds.cleaned("resultados_simulados"), ds.deduplicated("simulados"))
     counts = bad.agg(
