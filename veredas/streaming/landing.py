@@ -6,8 +6,9 @@
 1. applies an optional row filter (flagged rows never claim a key);
 2. keeps the first row per key within the batch, by (file name, file path, row index), so the
    choice does not depend on how Spark split or shuffled the batch;
-3. drops keys already accepted by earlier batches (anti-join with the landed table, reading only
-   the key column of batches with a smaller id);
+3. drops keys already accepted by earlier batches: the key column of batches with a smaller id
+   is probed with this batch's keys (a semi-join the planner can broadcast), and the few hits
+   are anti-joined away;
 4. types the surviving rows and writes them to ``<target>/batch_id=<id>`` with overwrite.
 
 A micro-batch that is replayed after a crash sees the same files (they are recorded in the
@@ -90,12 +91,20 @@ class FirstPerKeyLanding:
         first = keep_first_per_key(rows, [self.key], ORDER_COL)
         earlier = read_batches(spark, self.target, before=batch_id)
         if earlier is not None:
-            first = first.join(earlier.select(self.key), self.key, "left_anti")
+            # Probe the accepted history with this batch's keys (small, broadcastable) so the
+            # history's key column is scanned once and never shuffled.
+            seen = earlier.select(self.key).join(first.select(self.key), self.key, "left_semi")
+            first = first.join(seen, self.key, "left_anti")
         typed = self.typer(first).drop(ORDER_COL)
         return typed.drop(*self.drop_columns) if self.drop_columns else typed
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(self.accept(batch, batch_id), self.target, batch_id)
+        # The batch is read twice (its keys probe the history); keep it for the batch's duration.
+        batch.persist()
+        try:
+            write_batch(self.accept(batch, batch_id), self.target, batch_id)
+        finally:
+            batch.unpersist()
         if self.on_batch is not None:
             landed = batch.sparkSession.read.parquet(f"{self.target}/{BATCH_COL}={batch_id}")
             self.on_batch(landed, batch_id)
