@@ -47,7 +47,7 @@ def test_match_key_examples(spark):
     assert apply(spark, match_key, values) == expected
 
 
-def test_match_key_equals_python_reference_on_odd_text(spark):
+def test_match_key_equals_plain_python_on_odd_text(spark):
     # Made-up spellings: decomposed accents, ligatures, fractions, other scripts.
     values = ["ﬁlosoﬁa", "½ ano", "Ⅻ", "école", "Física", "日本", "Œuvre", "ß", "x y"]
     assert apply(spark, match_key, values) == [python_match_key(v) for v in values]
