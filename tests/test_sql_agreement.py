@@ -19,6 +19,11 @@ CASES = {
     "dedup_keep_first": (curation.dedup_keep_first, curation.FIRST_ENROLMENT_PER_ID_SQL),
     "approval_rate_by_year": (analytics.approval_rate_by_year, analytics.APPROVAL_RATE_BY_YEAR_SQL),
     "tenure_distribution": (analytics.tenure_distribution, analytics.TENURE_DISTRIBUTION_SQL),
+    "churn_by_year": (analytics.churn_by_year, analytics.CHURN_BY_YEAR_SQL),
+    "status_shares": (analytics.status_shares, analytics.STATUS_SHARES_SQL),
+    "quota_vs_open": (analytics.quota_vs_open, analytics.QUOTA_VS_OPEN_SQL),
+    "attendance_rate": (analytics.attendance_rate, analytics.ATTENDANCE_RATE_SQL),
+    "headline_kpis": (analytics.headline_kpis, analytics.HEADLINE_KPIS_SQL),
 }
 
 

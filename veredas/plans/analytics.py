@@ -850,3 +850,44 @@ def approval_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("n_approved").cast("long"),
         round_half_even(100.0 * F.col("n_approved") / F.col("n_students"), 1).alias("taxa_pct"),
     ).orderBy(F.col("taxa_pct").desc(), "canal_captacao")
+
+_STATUS = R.canonical("status_matricula", D.ENROLMENT_STATUS, D.NOT_INFORMED)
+_ENROLMENTS = f"SELECT aluno_id, {R.integer('ano')} AS ano, {_STATUS} AS status FROM {R.first_per_key('matriculas', 'matricula_id')}"
+_APPROVALS = R.first_per_key("aprovacoes_vestibular", "aprovacao_id", R.key("chamada") + " <> 'cadastro duplicado'")
+
+# Share of each year's curated enrolments that were cancelled.
+CHURN_BY_YEAR_SQL = f"""
+SELECT ano, round_even(100.0 * avg(CASE WHEN status = 'Cancelada' THEN 1 ELSE 0 END), 1) AS pct_cancelada
+FROM ({_ENROLMENTS}) WHERE ano IS NOT NULL GROUP BY ano
+"""
+
+# Share of curated enrolments in each status.
+STATUS_SHARES_SQL = f"""
+SELECT status AS status_matricula, round_even(count(*) / sum(count(*)) OVER (), 3) AS share
+FROM ({_ENROLMENTS}) WHERE status IS NOT NULL GROUP BY status
+"""
+
+# Curated approvals through quota seats against open competition.
+QUOTA_VS_OPEN_SQL = f"""
+SELECT count(*) FILTER (WHERE seat IN ('PPI', 'PCD', 'Cota escola pública')) AS n_quota,
+       count(*) FILTER (WHERE seat = 'Ampla concorrência') AS n_open
+FROM (SELECT {R.canonical('modalidade_vaga', D.SEAT_TYPES, D.NOT_INFORMED)} AS seat FROM {_APPROVALS})
+"""
+
+# Per-student attendance over curated attendance.
+ATTENDANCE_RATE_SQL = f"""
+SELECT aluno_id, count(*) AS n_presencas,
+       avg(CASE WHEN status IN ('Presente', 'Atrasado') THEN 1.0 ELSE 0.0 END) AS taxa_presenca
+FROM (SELECT aluno_id, {R.canonical('status_presenca', D.ATTENDANCE_STATUS, D.NOT_INFORMED)} AS status
+      FROM {R.first_per_key('presencas_aulas', 'presenca_id')})
+GROUP BY aluno_id
+"""
+
+# Dashboard headline over curated students, approvals and enrolments.
+HEADLINE_KPIS_SQL = f"""
+SELECT (SELECT count(DISTINCT aluno_id) FROM estudantes) AS n_students,
+       (SELECT count(*) FROM {_APPROVALS}) AS n_approvals,
+       (SELECT count(*) FROM {R.first_per_key('matriculas', 'matricula_id')}) AS n_enrolments,
+       (SELECT min({R.integer('ano_vestibular')}) FROM {_APPROVALS}) AS first_year,
+       (SELECT max({R.integer('ano_vestibular')}) FROM {_APPROVALS}) AS last_year
+"""

@@ -46,3 +46,18 @@ def first_per_key(table: str, key_col: str, where: str = "true") -> str:
         f"(PARTITION BY {key_col} ORDER BY _pos) AS _rn FROM (SELECT *, row_number() OVER () AS _pos "
         f"FROM {table}) WHERE {where}) WHERE _rn = 1)"
     )
+
+
+def canonical(e: str, labels: list[str], default: str | None) -> str:
+    """Dictionary lookup by comparison key (labels exact, empty key to default, unknown kept)."""
+    from veredas.functions.text import python_match_key
+
+    def lit(v: str | None) -> str:
+        return "NULL" if v is None else "'" + v.replace("'", "''") + "'"
+
+    cases = " ".join(f"WHEN {lit(python_match_key(label))} THEN {lit(label)}" for label in labels)
+    exact = ", ".join(lit(label) for label in labels)
+    return (
+        f"(CASE WHEN {e} IN ({exact}) THEN {e} WHEN {key(e)} = '' THEN {lit(default)} "
+        f"ELSE coalesce(CASE {key(e)} {cases} END, {collapse(e)}) END)"
+    )
