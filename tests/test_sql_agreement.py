@@ -24,6 +24,13 @@ CASES = {
     "quota_vs_open": (analytics.quota_vs_open, analytics.QUOTA_VS_OPEN_SQL),
     "attendance_rate": (analytics.attendance_rate, analytics.ATTENDANCE_RATE_SQL),
     "headline_kpis": (analytics.headline_kpis, analytics.HEADLINE_KPIS_SQL),
+    "category_counts": (analytics.category_counts, analytics.CATEGORY_COUNTS_SQL),
+    "median_by_group": (analytics.median_by_group, analytics.MEDIAN_BY_GROUP_SQL),
+    "mean_price_by_subject": (analytics.mean_price_by_subject, analytics.MEAN_PRICE_BY_SUBJECT_SQL),
+    "mode_by_year": (analytics.mode_by_year, analytics.MODE_BY_YEAR_SQL),
+    "subject_performance": (analytics.subject_performance, analytics.SUBJECT_PERFORMANCE_SQL),
+    "outcome_by_tenure": (analytics.outcome_by_tenure, analytics.OUTCOME_BY_TENURE_SQL),
+    "profile_numeric": (profiling.profile_numeric, profiling.RAW_SCORE_SUMMARY_SQL),
 }
 
 

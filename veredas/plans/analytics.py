@@ -891,3 +891,65 @@ SELECT (SELECT count(DISTINCT aluno_id) FROM estudantes) AS n_students,
        (SELECT min({R.integer('ano_vestibular')}) FROM {_APPROVALS}) AS first_year,
        (SELECT max({R.integer('ano_vestibular')}) FROM {_APPROVALS}) AS last_year
 """
+
+
+
+def _subject_sql(col: str) -> str:
+    return R.canonical(col, D.SUBJECTS, None, D.SUBJECT_ALIASES)
+
+
+_OFFERINGS = R.first_per_key("ofertas_curso", "oferta_id")
+_SEAT = R.canonical("modalidade_vaga", D.SEAT_TYPES, D.NOT_INFORMED)
+_ROUND = R.canonical("chamada", D.ADMISSION_ROUNDS, None)
+_UNIVERSITY = f"nullif(upper({R.key('universidade')}), '')"
+
+# Curated approval rows by university, seat type and admission round.
+CATEGORY_COUNTS_SQL = f"""
+SELECT dimension, value, count(*) AS n_rows FROM (
+  SELECT 'universidade' AS dimension, {_UNIVERSITY} AS value FROM {_APPROVALS}
+  UNION ALL SELECT 'modalidade_vaga', {_SEAT} FROM {_APPROVALS}
+  UNION ALL SELECT 'chamada', {_ROUND} FROM {_APPROVALS}
+) WHERE value IS NOT NULL GROUP BY dimension, value
+"""
+
+# Median final score per seat type over curated approvals.
+MEDIAN_BY_GROUP_SQL = f"""
+SELECT seat AS modalidade_vaga, round_even(median(nota), 1) AS mediana
+FROM (SELECT {_SEAT} AS seat, {R.number('nota_final_vestibular')} AS nota FROM {_APPROVALS})
+WHERE seat IS NOT NULL GROUP BY seat
+"""
+
+# Mean list price per subject over curated offerings.
+MEAN_PRICE_BY_SUBJECT_SQL = f"""
+SELECT materia, avg(preco) AS preco_medio
+FROM (SELECT {_subject_sql('materia')} AS materia, {R.integer('preco_lista')} AS preco FROM {_OFFERINGS})
+WHERE materia IS NOT NULL GROUP BY materia
+"""
+
+# Offerings per (year, mode), zero-filled over the years and modes that occur.
+MODE_BY_YEAR_SQL = f"""
+WITH o AS (
+  SELECT {R.integer('ano')} AS ano, {R.canonical('modalidade', D.MODES, None)} AS modalidade FROM {_OFFERINGS}
+), kept AS (SELECT * FROM o WHERE ano IS NOT NULL AND modalidade IS NOT NULL)
+SELECT y.ano, m.modalidade, count(k.ano) AS n_offerings
+FROM (SELECT DISTINCT ano FROM kept) y CROSS JOIN (SELECT DISTINCT modalidade FROM kept) m
+LEFT JOIN kept k ON k.ano = y.ano AND k.modalidade = m.modalidade
+GROUP BY y.ano, m.modalidade
+"""
+
+# Mean graded score and graded results per exam subject (null subject its own row).
+SUBJECT_PERFORMANCE_SQL = f"""
+WITH r AS (SELECT simulado_id, {R.score('nota')} AS nota FROM {R.first_per_key('resultados_simulados', 'resultado_id')}),
+     e AS (SELECT simulado_id, {_subject_sql('materia')} AS materia FROM {R.first_per_key('simulados', 'simulado_id')})
+SELECT e.materia, round(avg(r.nota), 1) AS nota_media, count(*) AS provas
+FROM r JOIN e USING (simulado_id) WHERE r.nota IS NOT NULL GROUP BY e.materia
+"""
+
+# Approval rate of enrolled students by number of distinct enrolment years.
+OUTCOME_BY_TENURE_SQL = f"""
+WITH s AS (SELECT aluno_id, count(DISTINCT ano) AS tenure FROM ({_ENROLMENTS}) GROUP BY aluno_id),
+     a AS (SELECT DISTINCT aluno_id FROM {_APPROVALS})
+SELECT tenure, count(*) AS n_students,
+       round_even(100.0 * avg(CASE WHEN a.aluno_id IS NOT NULL THEN 1 ELSE 0 END), 1) AS taxa_pct
+FROM s LEFT JOIN a USING (aluno_id) GROUP BY tenure
+"""

@@ -34,8 +34,9 @@ def integer(e: str) -> str:
 
 
 def key(e: str) -> str:
-    """Comparison key for Latin text (accents stripped, punctuation deleted)."""
-    s = f"strip_accents(lower({collapse(e)}))"
+    """Comparison key for Latin text (accents stripped, punctuation deleted). The ordinal
+    indicators are folded explicitly because ``strip_accents`` keeps them."""
+    s = f"strip_accents(replace(replace(lower({collapse(e)}), 'ª', 'a'), 'º', 'o'))"
     return f"trim(regexp_replace(regexp_replace({s}, '[^a-z0-9 ]', '', 'g'), ' +', ' ', 'g'))"
 
 
@@ -48,16 +49,26 @@ def first_per_key(table: str, key_col: str, where: str = "true") -> str:
     )
 
 
-def canonical(e: str, labels: list[str], default: str | None) -> str:
+def canonical(
+    e: str, labels: list[str], default: str | None, aliases: dict[str, str] | None = None
+) -> str:
     """Dictionary lookup by comparison key (labels exact, empty key to default, unknown kept)."""
     from veredas.functions.text import python_match_key
 
     def lit(v: str | None) -> str:
         return "NULL" if v is None else "'" + v.replace("'", "''") + "'"
 
-    cases = " ".join(f"WHEN {lit(python_match_key(label))} THEN {lit(label)}" for label in labels)
+    entries = {python_match_key(label): label for label in labels}
+    entries.update(aliases or {})
+    cases = " ".join(f"WHEN {lit(k)} THEN {lit(v)}" for k, v in entries.items())
     exact = ", ".join(lit(label) for label in labels)
     return (
         f"(CASE WHEN {e} IN ({exact}) THEN {e} WHEN {key(e)} = '' THEN {lit(default)} "
         f"ELSE coalesce(CASE {key(e)} {cases} END, {collapse(e)}) END)"
     )
+
+
+def score(e: str) -> str:
+    """Parsed score with values outside 0..100 nulled."""
+    n = number(e)
+    return f"(CASE WHEN {n} BETWEEN 0 AND 100 THEN {n} END)"

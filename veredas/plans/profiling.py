@@ -294,3 +294,12 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+# Summary of raw mock-exam scores (commas not repaired, infinities left out).
+RAW_SCORE_SUMMARY_SQL = f"""
+SELECT count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max, count(*) FILTER (WHERE v > 100) AS n_above_100
+FROM (SELECT {R.number('nota', decimal_comma=False)} AS v FROM resultados_simulados)
+WHERE v IS NOT NULL AND isfinite(v)
+"""
