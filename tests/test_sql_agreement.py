@@ -31,6 +31,11 @@ CASES = {
     "subject_performance": (analytics.subject_performance, analytics.SUBJECT_PERFORMANCE_SQL),
     "outcome_by_tenure": (analytics.outcome_by_tenure, analytics.OUTCOME_BY_TENURE_SQL),
     "profile_numeric": (profiling.profile_numeric, profiling.RAW_SCORE_SUMMARY_SQL),
+    "nullify_outliers": (curation.nullify_outliers, columns.SCORES_0_100_SQL),
+    "normalize_acronyms": (columns.normalize_acronyms, columns.UNIVERSITY_ACRONYMS_SQL),
+    "canonicalize": (columns.canonicalize, columns.OFFERING_SUBJECTS_SQL),
+    "repair_dates": (columns.repair_dates, columns.BIRTH_DATES_SQL),
+    "clean_attendance": (curation.clean_attendance, columns.CLEAN_ATTENDANCE_SQL),
 }
 
 

@@ -20,6 +20,7 @@ from veredas.functions.text import (
     normalize_tax_ids_sql,
     title_case_sql,
 )
+from veredas.plans import dictionaries as D
 from veredas.plans import duckdb_rules as R
 from veredas.plans.cleaning import place_sql, subject_list_sql, subject_sql
 from veredas.sources import read_raw_table
@@ -92,3 +93,27 @@ SELECT professor_id, {R.collapse('observacoes')} AS observacoes FROM professores
 CLASS_TOPICS_SQL = f"""
 SELECT aula_id, nullif({R.collapse('tema_aula')}, '') AS tema_aula FROM aulas
 """
+
+SCORES_0_100_SQL = f"""
+SELECT resultado_id, {R.score('nota')} AS nota FROM resultados_simulados
+"""
+
+UNIVERSITY_ACRONYMS_SQL = f"""
+SELECT aprovacao_id, nullif(upper({R.key('universidade')}), '') AS universidade FROM aprovacoes_vestibular
+"""
+
+OFFERING_SUBJECTS_SQL = f"""
+SELECT oferta_id, {R.canonical('materia', D.SUBJECTS, None, D.SUBJECT_ALIASES)} AS materia FROM ofertas_curso
+"""
+
+BIRTH_DATES_SQL = f"""
+SELECT aluno_id, {R.date('data_nascimento')} AS data_nascimento FROM estudantes
+"""
+
+CLEAN_ATTENDANCE_SQL = f"""
+SELECT presenca_id, aula_id, aluno_id,
+       {R.canonical('status_presenca', D.ATTENDANCE_STATUS, D.NOT_INFORMED)} AS status_presenca,
+       {R.number('atraso_min')} AS atraso_min,
+       nullif({R.collapse('justificativa')}, '') AS justificativa
+FROM presencas_aulas
+"""

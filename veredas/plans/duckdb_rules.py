@@ -72,3 +72,17 @@ def score(e: str) -> str:
     """Parsed score with values outside 0..100 nulled."""
     n = number(e)
     return f"(CASE WHEN {n} BETWEEN 0 AND 100 THEN {n} END)"
+
+
+def date(e: str) -> str:
+    """Mixed-format date of the first token: Y-M-D, or a-b-Y with day first unless a <= 12 < b."""
+    t = f"split_part({collapse(e)}, ' ', 1)"
+    ymd = "^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})$"
+    dmy = "^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})$"
+    a = f"TRY_CAST(regexp_extract({t}, '{dmy}', 1) AS INT)"
+    b = f"TRY_CAST(regexp_extract({t}, '{dmy}', 2) AS INT)"
+    is_ymd = f"regexp_matches({t}, '{ymd}')"
+    y = f"(CASE WHEN {is_ymd} THEN TRY_CAST(regexp_extract({t}, '{ymd}', 1) AS INT) ELSE TRY_CAST(regexp_extract({t}, '{dmy}', 3) AS INT) END)"
+    m = f"(CASE WHEN {is_ymd} THEN TRY_CAST(regexp_extract({t}, '{ymd}', 2) AS INT) WHEN {a} <= 12 AND {b} > 12 THEN {a} ELSE {b} END)"
+    d = f"(CASE WHEN {is_ymd} THEN TRY_CAST(regexp_extract({t}, '{ymd}', 3) AS INT) WHEN {a} <= 12 AND {b} > 12 THEN {b} ELSE {a} END)"
+    return f"(CASE WHEN {y} > 0 THEN TRY_CAST(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE) END)"
