@@ -249,7 +249,7 @@ def forest_estimator(num_trees: int = 300, max_depth: int = 8) -> RandomForestCl
         numTrees=num_trees,
         maxDepth=max_depth,
         featureSubsetStrategy="sqrt",
-        maxMemoryInMB=512,
+        maxMemoryInMB=1024,
         seed=SEED,
     )
 
