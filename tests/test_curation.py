@@ -99,3 +99,40 @@ def test_teacher_name_mismatches_brute_force(spark, odd):
         ).toPandas()
         m = fact.merge(teachers, on="professor_id")
         assert got[name] == int((m["typed"] != m["nome_professor"]).sum())
+
+
+def test_landing_fails_naming_missing_sources(spark, sf001, tmp_path):
+    import shutil
+
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    for name in ("professores", "estudantes"):
+        shutil.copy(f"{sf001}/{name}.parquet", partial / f"{name}.parquet")
+    with pytest.raises(FileNotFoundError) as err:
+        datasets.land_raw_tables(spark, str(partial), str(tmp_path / "out"))
+    assert "matriculas" in str(err.value) and "professores" not in str(err.value)
+    assert not (tmp_path / "out").exists()
+
+
+def test_landing_keeps_rows_and_order(spark, sf001, tmp_path):
+    out = str(tmp_path / "landed")
+    counts = {r.table: r.n_rows for r in datasets.land_raw_tables(spark, sf001, out).collect()}
+    raw = pd.read_parquet(f"{sf001}/aprovacoes_vestibular.parquet")
+    landed = spark.read.parquet(f"{out}/aprovacoes").orderBy("_source_row").toPandas()
+    assert counts["aprovacoes"] == len(raw)
+    assert list(landed["aprovacao_id"]) == list(raw["aprovacao_id"])
+
+
+def test_curation_rerun_gives_identical_tables(spark, sf001, tmp_path):
+    out = str(tmp_path / "curated")
+    datasets.curate_dataset(spark, sf001, out)
+    first = spark.read.parquet(f"{out}/parquet/matriculas").collect()
+    datasets.curate_dataset(spark, sf001, out)
+    second = spark.read.parquet(f"{out}/parquet/matriculas").collect()
+    assert sorted(first) == sorted(second)
+
+
+def test_removed_rows_side_count(spark, odd):
+    raw = pd.read_parquet(f"{odd}/matriculas.parquet")
+    kept = curation.dedup_keep_first(spark, odd).count()
+    assert curation.removed_by_dedup(spark, odd).first().n_removed == len(raw) - kept
