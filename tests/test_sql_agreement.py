@@ -36,6 +36,10 @@ CASES = {
     "canonicalize": (columns.canonicalize, columns.OFFERING_SUBJECTS_SQL),
     "repair_dates": (columns.repair_dates, columns.BIRTH_DATES_SQL),
     "clean_attendance": (curation.clean_attendance, columns.CLEAN_ATTENDANCE_SQL),
+    "clean_enrolments": (curation.clean_enrolments, columns.CLEAN_ENROLMENTS_SQL),
+    "clean_offerings": (curation.clean_offerings, columns.CLEAN_OFFERINGS_SQL),
+    "clean_exams": (curation.clean_exams, columns.CLEAN_EXAMS_SQL),
+    "clean_classes": (curation.clean_classes, columns.CLEAN_CLASSES_SQL),
 }
 
 

@@ -117,3 +117,50 @@ SELECT presenca_id, aula_id, aluno_id,
        nullif({R.collapse('justificativa')}, '') AS justificativa
 FROM presencas_aulas
 """
+
+
+def _blank_to_null(col: str) -> str:
+    return f"nullif({R.collapse(col)}, '')"
+
+
+def _subject(col: str) -> str:
+    return R.canonical(col, D.SUBJECTS, None, D.SUBJECT_ALIASES)
+
+
+CLEAN_ENROLMENTS_SQL = f"""
+SELECT matricula_id, aluno_id, oferta_id, {R.integer('ano')} AS ano,
+       {_subject('materia_declarada')} AS materia_declarada,
+       {R.date('data_matricula')} AS data_matricula,
+       {R.number('bolsa_percentual')} AS bolsa_percentual,
+       {R.canonical('status_matricula', D.ENROLMENT_STATUS, D.NOT_INFORMED)} AS status_matricula,
+       {R.score('nota_diagnostico')} AS nota_diagnostico,
+       {R.canonical('origem_captacao', D.CHANNELS, D.NOT_INFORMED)} AS origem_captacao
+FROM matriculas
+"""
+
+CLEAN_OFFERINGS_SQL = f"""
+SELECT oferta_id, professor_id, professor_nome_informado, {R.integer('ano')} AS ano,
+       {_blank_to_null('turma')} AS turma, {_blank_to_null('turno')} AS turno,
+       {R.canonical('unidade', D.UNITS, None)} AS unidade, {_subject('materia')} AS materia,
+       {R.canonical('modalidade', D.MODES, None)} AS modalidade,
+       {R.integer('carga_horaria_total')} AS carga_horaria_total, {R.integer('preco_lista')} AS preco_lista,
+       {R.date('data_inicio')} AS data_inicio, {R.date('data_fim')} AS data_fim
+FROM ofertas_curso
+"""
+
+CLEAN_EXAMS_SQL = f"""
+SELECT simulado_id, professor_id, professor_nome_informado, {R.integer('ano')} AS ano,
+       {R.date('data_simulado')} AS data_simulado, {_subject('materia')} AS materia,
+       {R.canonical('dificuldade', D.DIFFICULTY, D.NOT_INFORMED)} AS dificuldade,
+       {_blank_to_null('tipo_simulado')} AS tipo_simulado, {_blank_to_null('tema')} AS tema,
+       {R.integer('total_questoes')} AS total_questoes, {R.integer('tempo_limite_min')} AS tempo_limite_min
+FROM simulados
+"""
+
+CLEAN_CLASSES_SQL = f"""
+SELECT aula_id, oferta_id, professor_id, {R.integer('ano')} AS ano, {R.date('data_aula')} AS data_aula,
+       {_subject('materia')} AS materia, {_blank_to_null('turma')} AS turma,
+       {_blank_to_null('tema_aula')} AS tema_aula, {R.number('duracao_min')} AS duracao_min,
+       {R.canonical('modalidade_aula', D.MODES, D.NOT_INFORMED)} AS modalidade_aula
+FROM aulas
+"""
