@@ -40,6 +40,14 @@ CASES = {
     "clean_offerings": (curation.clean_offerings, columns.CLEAN_OFFERINGS_SQL),
     "clean_exams": (curation.clean_exams, columns.CLEAN_EXAMS_SQL),
     "clean_classes": (curation.clean_classes, columns.CLEAN_CLASSES_SQL),
+    "repair_timestamps": (columns.repair_timestamps, columns.START_TIMES_SQL),
+    "clean_results": (curation.clean_results, columns.CLEAN_RESULTS_SQL),
+    "inconsistent_results": (curation.inconsistent_results, curation.INCONSISTENT_RESULTS_SQL),
+    "profile_category_reduction": (profiling.profile_category_reduction, profiling.SUBJECT_REDUCTION_SQL),
+    "cohort_approval_rate": (analytics.cohort_approval_rate, analytics.COHORT_APPROVAL_RATE_SQL),
+    "churn_by_outcome": (analytics.churn_by_outcome, analytics.CHURN_BY_OUTCOME_SQL),
+    "scholarship_by_outcome": (analytics.scholarship_by_outcome, analytics.SCHOLARSHIP_BY_OUTCOME_SQL),
+    "attendance_by_offering": (analytics.attendance_by_offering, analytics.ATTENDANCE_BY_OFFERING_SQL),
 }
 
 

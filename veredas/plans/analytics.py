@@ -953,3 +953,51 @@ SELECT tenure, count(*) AS n_students,
        round_even(100.0 * avg(CASE WHEN a.aluno_id IS NOT NULL THEN 1 ELSE 0 END), 1) AS taxa_pct
 FROM s LEFT JOIN a USING (aluno_id) GROUP BY tenure
 """
+
+_PER_STUDENT = f"""
+SELECT aluno_id, min(ano) AS cohort, avg(CASE WHEN status = 'Cancelada' THEN 1.0 ELSE 0.0 END) AS cancel_share,
+       avg(bolsa) AS bolsa
+FROM (SELECT aluno_id, {R.integer('ano')} AS ano, {_STATUS} AS status, {R.number('bolsa_percentual')} AS bolsa
+      FROM {R.first_per_key('matriculas', 'matricula_id')})
+GROUP BY aluno_id
+"""
+
+# Approval rate by entry cohort and entrance-exam year.
+COHORT_APPROVAL_RATE_SQL = f"""
+WITH s AS (SELECT aluno_id, cohort FROM ({_PER_STUDENT}) WHERE cohort IS NOT NULL),
+     sizes AS (SELECT cohort, count(*) AS cohort_size FROM s GROUP BY cohort),
+     a AS (SELECT DISTINCT aluno_id, {R.integer('ano_vestibular')} AS ano_vestibular FROM {_APPROVALS})
+SELECT s.cohort, a.ano_vestibular, z.cohort_size, count(*) AS aprovados,
+       round_even(100.0 * count(*) / z.cohort_size, 1) AS taxa_pct
+FROM a JOIN s USING (aluno_id) JOIN sizes z USING (cohort)
+WHERE a.ano_vestibular IS NOT NULL
+GROUP BY s.cohort, a.ano_vestibular, z.cohort_size
+"""
+
+# Mean per-student cancellation share by outcome.
+CHURN_BY_OUTCOME_SQL = f"""
+SELECT a.aluno_id IS NOT NULL AS aprovado, round_even(100.0 * avg(cancel_share), 1) AS pct_cancelada,
+       count(*) AS n_students
+FROM ({_PER_STUDENT}) s LEFT JOIN (SELECT DISTINCT aluno_id FROM {_APPROVALS}) a USING (aluno_id)
+GROUP BY 1
+"""
+
+# Mean per-student scholarship by outcome.
+SCHOLARSHIP_BY_OUTCOME_SQL = f"""
+SELECT a.aluno_id IS NOT NULL AS aprovado, round_even(avg(bolsa), 1) AS bolsa_media
+FROM ({_PER_STUDENT}) s LEFT JOIN (SELECT DISTINCT aluno_id FROM {_APPROVALS}) a USING (aluno_id)
+GROUP BY 1
+"""
+
+# Attendance of each offering over its classes.
+ATTENDANCE_BY_OFFERING_SQL = f"""
+WITH p AS (SELECT aula_id, {R.canonical('status_presenca', D.ATTENDANCE_STATUS, D.NOT_INFORMED)} AS status
+           FROM {R.first_per_key('presencas_aulas', 'presenca_id')}),
+     c AS (SELECT aula_id, oferta_id FROM {R.first_per_key('aulas', 'aula_id')}),
+     o AS (SELECT oferta_id, {_subject_sql('materia')} AS materia, {R.canonical('unidade', D.UNITS, None)} AS unidade,
+                  {R.integer('ano')} AS ano FROM {_OFFERINGS})
+SELECT o.oferta_id, o.materia, o.unidade, o.ano, count(DISTINCT p.aula_id) AS n_aulas, count(*) AS n_presencas,
+       avg(CASE WHEN p.status IN ('Presente', 'Atrasado') THEN 1.0 ELSE 0.0 END) AS taxa_presenca
+FROM p JOIN c USING (aula_id) JOIN o USING (oferta_id)
+GROUP BY o.oferta_id, o.materia, o.unidade, o.ano
+"""

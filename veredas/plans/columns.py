@@ -164,3 +164,19 @@ SELECT aula_id, oferta_id, professor_id, {R.integer('ano')} AS ano, {R.date('dat
        {R.canonical('modalidade_aula', D.MODES, D.NOT_INFORMED)} AS modalidade_aula
 FROM aulas
 """
+
+START_TIMES_SQL = f"""
+SELECT resultado_id, {R.timestamp('inicio_simulado')} AS inicio_simulado FROM resultados_simulados
+"""
+
+CLEAN_RESULTS_SQL = f"""
+SELECT resultado_id, simulado_id, aluno_id, {R.integer('ano')} AS ano,
+       {R.canonical('status_realizacao', D.RESULT_STATUS, D.NOT_INFORMED)} AS status_realizacao,
+       {R.score('nota')} AS nota, {R.integer('acertos')} AS acertos,
+       {R.number('tempo_finalizacao_min')} AS tempo_finalizacao_min,
+       {R.timestamp('inicio_simulado')} AS inicio_simulado,
+       {R.canonical('dispositivo', D.DEVICES, D.NOT_INFORMED)} AS dispositivo,
+       {R.integer('tentativas')} AS tentativas,
+       {R.canonical('unidade_aplicacao', D.UNITS, D.NOT_INFORMED)} AS unidade_aplicacao
+FROM resultados_simulados
+"""

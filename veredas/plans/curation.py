@@ -280,3 +280,16 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # SQL (DuckDB, raw tables as views in file order) stating what ``dedup_keep_first`` returns.
 FIRST_ENROLMENT_PER_ID_SQL = f"SELECT * FROM {R.first_per_key('matriculas', 'matricula_id')}"
+
+# Results (cleaned, repeats kept) over deduplicated exams' limits.
+INCONSISTENT_RESULTS_SQL = f"""
+WITH r AS (SELECT resultado_id, simulado_id, {R.integer('acertos')} AS acertos,
+                  {R.number('tempo_finalizacao_min')} AS tempo_finalizacao_min FROM resultados_simulados),
+     e AS (SELECT simulado_id, {R.integer('total_questoes')} AS total_questoes,
+                  {R.integer('tempo_limite_min')} AS tempo_limite_min FROM {R.first_per_key('simulados', 'simulado_id')})
+SELECT resultado_id, simulado_id, acertos, total_questoes, tempo_finalizacao_min, tempo_limite_min,
+       coalesce(acertos > total_questoes, false) AS over_questions,
+       coalesce(tempo_finalizacao_min > tempo_limite_min, false) AS over_time
+FROM r JOIN e USING (simulado_id)
+WHERE coalesce(acertos > total_questoes, false) OR coalesce(tempo_finalizacao_min > tempo_limite_min, false)
+"""

@@ -86,3 +86,15 @@ def date(e: str) -> str:
     m = f"(CASE WHEN {is_ymd} THEN TRY_CAST(regexp_extract({t}, '{ymd}', 2) AS INT) WHEN {a} <= 12 AND {b} > 12 THEN {a} ELSE {b} END)"
     d = f"(CASE WHEN {is_ymd} THEN TRY_CAST(regexp_extract({t}, '{ymd}', 3) AS INT) WHEN {a} <= 12 AND {b} > 12 THEN {b} ELSE {a} END)"
     return f"(CASE WHEN {y} > 0 THEN TRY_CAST(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE) END)"
+
+
+def timestamp(e: str) -> str:
+    """Start time: the first token as a date, plus a leading H:MM of the second token."""
+    day = date(e)
+    second = f"coalesce(split_part({collapse(e)}, ' ', 2), '')"
+    h = f"regexp_extract({second}, '^([0-9]{{1,2}}):([0-9]{{2}})', 1)"
+    m = f"regexp_extract({second}, '^([0-9]{{1,2}}):([0-9]{{2}})', 2)"
+    return (
+        f"(CASE WHEN {h} != '' THEN CAST({day} AS TIMESTAMP) + to_minutes(CAST({h} AS BIGINT) * 60 + CAST({m} AS BIGINT)) "
+        f"ELSE CAST({day} AS TIMESTAMP) END)"
+    )

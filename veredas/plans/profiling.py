@@ -303,3 +303,10 @@ SELECT count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
 FROM (SELECT {R.number('nota', decimal_comma=False)} AS v FROM resultados_simulados)
 WHERE v IS NOT NULL AND isfinite(v)
 """
+
+# Distinct subject spellings before and after canonicalisation, with the sorted labels.
+SUBJECT_REDUCTION_SQL = f"""
+SELECT count(DISTINCT coalesce(materia, '')) AS n_before, count(DISTINCT label) AS n_after,
+       list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)) AS labels
+FROM (SELECT materia, {R.canonical('materia', D.SUBJECTS, None, D.SUBJECT_ALIASES)} AS label FROM ofertas_curso)
+"""
