@@ -48,6 +48,16 @@ CASES = {
     "churn_by_outcome": (analytics.churn_by_outcome, analytics.CHURN_BY_OUTCOME_SQL),
     "scholarship_by_outcome": (analytics.scholarship_by_outcome, analytics.SCHOLARSHIP_BY_OUTCOME_SQL),
     "attendance_by_offering": (analytics.attendance_by_offering, analytics.ATTENDANCE_BY_OFFERING_SQL),
+    "attendance_by_outcome": (analytics.attendance_by_outcome, analytics.ATTENDANCE_BY_OUTCOME_SQL),
+    "factors_by_outcome": (analytics.factors_by_outcome, analytics.FACTORS_BY_OUTCOME_SQL),
+    "stratified_comparison": (analytics.stratified_comparison, analytics.STRATIFIED_COMPARISON_SQL),
+    "outcome_by_band": (analytics.outcome_by_band, analytics.OUTCOME_BY_BAND_SQL),
+    "first_last_change": (analytics.first_last_change, analytics.FIRST_LAST_CHANGE_SQL),
+    "change_by_outcome": (analytics.change_by_outcome, analytics.CHANGE_BY_OUTCOME_SQL),
+    "active_population": (analytics.active_population, analytics.ACTIVE_POPULATION_SQL),
+    "approval_rate_selected_years": (analytics.approval_rate_selected_years, analytics.APPROVAL_RATE_BY_YEAR_SQL),
+    "profile_overlap": (profiling.profile_overlap, profiling.STUDENT_OVERLAP_SQL),
+    "profile_orphans": (profiling.profile_orphans, profiling.REFERENTIAL_INTEGRITY_SQL),
 }
 
 

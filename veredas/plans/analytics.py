@@ -1001,3 +1001,73 @@ SELECT o.oferta_id, o.materia, o.unidade, o.ano, count(DISTINCT p.aula_id) AS n_
 FROM p JOIN c USING (aula_id) JOIN o USING (oferta_id)
 GROUP BY o.oferta_id, o.materia, o.unidade, o.ano
 """
+
+_APPROVED_IDS = f"(SELECT DISTINCT aluno_id FROM {_APPROVALS})"
+_RESULTS = f"SELECT resultado_id, aluno_id, {R.score('nota')} AS nota, {R.timestamp('inicio_simulado')} AS inicio FROM {R.first_per_key('resultados_simulados', 'resultado_id')}"
+_ATT_RATES = f"""
+SELECT aluno_id, avg(CASE WHEN status IN ('Presente', 'Atrasado') THEN 1.0 ELSE 0.0 END) AS taxa
+FROM (SELECT aluno_id, {R.canonical('status_presenca', D.ATTENDANCE_STATUS, D.NOT_INFORMED)} AS status
+      FROM {R.first_per_key('presencas_aulas', 'presenca_id')}) GROUP BY aluno_id
+"""
+_TENURE = f"SELECT aluno_id, count(DISTINCT ano) AS tenure, count(*) AS n FROM ({_ENROLMENTS}) GROUP BY aluno_id"
+
+# Per-student attendance rates by outcome: mean, median and count.
+ATTENDANCE_BY_OUTCOME_SQL = f"""
+SELECT a.aluno_id IS NOT NULL AS aprovado, round_even(avg(taxa), 3) AS mean_taxa,
+       round_even(median(taxa), 3) AS median_taxa, round_even(100.0 * avg(taxa), 1) AS mean_pct,
+       count(*) AS n_students
+FROM ({_ATT_RATES}) s LEFT JOIN {_APPROVED_IDS} a USING (aluno_id) GROUP BY 1
+"""
+
+# Enrolled students' exam score, diagnostic score and enrolment count by outcome.
+FACTORS_BY_OUTCOME_SQL = f"""
+WITH e AS (SELECT aluno_id, avg({R.score('nota_diagnostico')}) AS nota_diag, count(*) AS n
+           FROM {R.first_per_key('matriculas', 'matricula_id')} GROUP BY aluno_id),
+     r AS (SELECT aluno_id, avg(nota) AS nota_sim FROM ({_RESULTS}) GROUP BY aluno_id)
+SELECT a.aluno_id IS NOT NULL AS aprovado, round_even(avg(r.nota_sim), 2) AS nota_sim,
+       round_even(avg(e.nota_diag), 2) AS nota_diag, round_even(avg(e.n), 2) AS n_matriculas,
+       count(*) AS n_students
+FROM e LEFT JOIN r USING (aluno_id) LEFT JOIN {_APPROVED_IDS} a USING (aluno_id) GROUP BY 1
+"""
+
+# Mean enrolments per tenure, and by outcome among one-year students.
+STRATIFIED_COMPARISON_SQL = f"""
+WITH s AS (SELECT t.*, a.aluno_id IS NOT NULL AS ap FROM ({_TENURE}) t LEFT JOIN {_APPROVED_IDS} a USING (aluno_id))
+SELECT tenure, 'all' AS grp, count(*) AS n_students, round_even(avg(n), 1) AS mean_matriculas FROM s GROUP BY tenure
+UNION ALL
+SELECT tenure, CASE WHEN ap THEN 'Aprovado' ELSE 'Não aprovado' END, count(*), round_even(avg(n), 2)
+FROM s WHERE tenure = 1 GROUP BY tenure, ap
+"""
+
+# Among one-year students, approval share by right-closed band of enrolment count.
+OUTCOME_BY_BAND_SQL = f"""
+WITH s AS (SELECT t.*, a.aluno_id IS NOT NULL AS ap FROM ({_TENURE}) t LEFT JOIN {_APPROVED_IDS} a USING (aluno_id)
+           WHERE tenure = 1),
+     b AS (SELECT *, CASE WHEN n > 0 AND n <= 8 THEN '≤8' WHEN n > 8 AND n <= 10 THEN '9–10'
+                          WHEN n > 10 AND n <= 12 THEN '11–12' WHEN n > 12 AND n <= 99 THEN '13+' END AS faixa FROM s)
+SELECT faixa, round_even(avg(CASE WHEN ap THEN 1.0 ELSE 0.0 END), 3) AS taxa, count(*) AS alunos
+FROM b WHERE faixa IS NOT NULL GROUP BY faixa
+"""
+
+# First and last graded score in start-time order (undated last, ties by id), five or more.
+FIRST_LAST_CHANGE_SQL = f"""
+WITH g AS (SELECT aluno_id, nota, row_number() OVER (PARTITION BY aluno_id ORDER BY inicio NULLS LAST, resultado_id) AS k,
+                  count(*) OVER (PARTITION BY aluno_id) AS n
+           FROM ({_RESULTS}) WHERE nota IS NOT NULL)
+SELECT aluno_id, n AS n_graded, max(nota) FILTER (WHERE k = 1) AS primeira, max(nota) FILTER (WHERE k = n) AS ultima,
+       max(nota) FILTER (WHERE k = n) - max(nota) FILTER (WHERE k = 1) AS delta
+FROM g WHERE n >= 5 GROUP BY aluno_id, n
+"""
+
+# Mean first-to-last change by outcome.
+CHANGE_BY_OUTCOME_SQL = f"""
+SELECT a.aluno_id IS NOT NULL AS aprovado, round_even(avg(delta), 2) AS delta_medio, count(*) AS alunos
+FROM ({FIRST_LAST_CHANGE_SQL}) c LEFT JOIN {_APPROVED_IDS} a USING (aluno_id) GROUP BY 1
+"""
+
+# Students with an enrolment, attendance record or result.
+ACTIVE_POPULATION_SQL = f"""
+SELECT aluno_id FROM {R.first_per_key('matriculas', 'matricula_id')}
+UNION SELECT aluno_id FROM {R.first_per_key('presencas_aulas', 'presenca_id')}
+UNION SELECT aluno_id FROM {R.first_per_key('resultados_simulados', 'resultado_id')}
+"""

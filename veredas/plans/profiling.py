@@ -310,3 +310,43 @@ SELECT count(DISTINCT coalesce(materia, '')) AS n_before, count(DISTINCT label)
        list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)) AS labels
 FROM (SELECT materia, {R.canonical('materia', D.SUBJECTS, None, D.SUBJECT_ALIASES)} AS label FROM ofertas_curso)
 """
+
+# Students by the combination of curated fact tables they appear in.
+STUDENT_OVERLAP_SQL = f"""
+WITH e AS (SELECT DISTINCT aluno_id FROM {R.first_per_key('matriculas', 'matricula_id')}),
+     p AS (SELECT DISTINCT aluno_id FROM {R.first_per_key('presencas_aulas', 'presenca_id')}),
+     r AS (SELECT DISTINCT aluno_id FROM {R.first_per_key('resultados_simulados', 'resultado_id')}),
+     a AS (SELECT DISTINCT aluno_id FROM {R.first_per_key('aprovacoes_vestibular', 'aprovacao_id', R.key('chamada') + " <> 'cadastro duplicado'")}),
+     ids AS (SELECT aluno_id FROM e UNION SELECT aluno_id FROM p UNION SELECT aluno_id FROM r UNION SELECT aluno_id FROM a)
+SELECT i.aluno_id IN (SELECT aluno_id FROM e) AS in_enrolments, i.aluno_id IN (SELECT aluno_id FROM p) AS in_attendance,
+       i.aluno_id IN (SELECT aluno_id FROM r) AS in_results, i.aluno_id IN (SELECT aluno_id FROM a) AS in_approvals,
+       count(*) AS n_students
+FROM ids i GROUP BY 1, 2, 3, 4
+"""
+
+_CURATED_SOURCES = {
+    "professores": ("professores", "professor_id", "true"),
+    "estudantes": ("estudantes", "aluno_id", "true"),
+    "ofertas_curso": ("ofertas_curso", "oferta_id", "true"),
+    "matriculas": ("matriculas", "matricula_id", "true"),
+    "aprovacoes": ("aprovacoes_vestibular", "aprovacao_id", R.key("chamada") + " <> 'cadastro duplicado'"),
+    "simulados": ("simulados", "simulado_id", "true"),
+    "resultados_sim": ("resultados_simulados", "resultado_id", "true"),
+    "aulas": ("aulas", "aula_id", "true"),
+    "presencas_aulas": ("presencas_aulas", "presenca_id", "true"),
+}
+
+
+def _curated_sql(name: str) -> str:
+    source, key, where = _CURATED_SOURCES[name]
+    return R.first_per_key(source, key, where)
+
+
+# Share of each foreign key of the curated tables that resolves to a parent row.
+REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS "table", '{c}' AS "column", '{p}' AS parent, count(*) AS n_rows,
+       count(*) FILTER (WHERE k.{pk} IS NULL OR x.{c} IS NULL OR x.{c} = '') AS n_orphans,
+       CASE WHEN count(*) > 0 THEN 100.0 * (count(*) - count(*) FILTER (WHERE k.{pk} IS NULL OR x.{c} IS NULL OR x.{c} = '')) / count(*) END AS resolved_pct
+FROM {_curated_sql(t)} x LEFT JOIN (SELECT DISTINCT {pk} FROM {_curated_sql(p)}) k ON x.{c} = k.{pk}"""
+    for t, c, p, pk in FOREIGN_KEYS
+)
