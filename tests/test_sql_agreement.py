@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import as_multiset, duckdb_views
-from veredas.plans import analytics, columns, curation, profiling
+from veredas.plans import analytics, columns, curation, datasets, profiling, propensity
 
 CASES = {
     "normalize_tax_ids": (columns.normalize_tax_ids, columns.TAX_IDS_SQL),
@@ -58,6 +58,13 @@ CASES = {
     "approval_rate_selected_years": (analytics.approval_rate_selected_years, analytics.APPROVAL_RATE_BY_YEAR_SQL),
     "profile_overlap": (profiling.profile_overlap, profiling.STUDENT_OVERLAP_SQL),
     "profile_orphans": (profiling.profile_orphans, profiling.REFERENTIAL_INTEGRITY_SQL),
+    "approval_rate_by_channel": (analytics.approval_rate_by_channel, analytics.APPROVAL_RATE_BY_CHANNEL_SQL),
+    "repeat_attempt_baseline": (analytics.repeat_attempt_baseline, analytics.REPEAT_ATTEMPT_BASELINE_SQL),
+    "roc_auc": (propensity.roc_auc_of_enrolments, analytics.ENROLMENT_COUNT_AUC_SQL),
+    "orphan_rows": (profiling.orphan_rows, profiling.ORPHAN_ROWS_SQL),
+    "match_key": (columns.match_key, columns.SUBJECT_KEYS_SQL),
+    "canonicalize_list": (columns.canonicalize_list, columns.SUBJECT_LISTS_SQL),
+    "profile_completeness": (datasets.profile_completeness, datasets.SOURCE_COMPLETENESS_SQL),
 }
 
 

@@ -1071,3 +1071,36 @@ SELECT aluno_id FROM {R.first_per_key('matriculas', 'matricula_id')}
 UNION SELECT aluno_id FROM {R.first_per_key('presencas_aulas', 'presenca_id')}
 UNION SELECT aluno_id FROM {R.first_per_key('resultados_simulados', 'resultado_id')}
 """
+
+# Approval rate of enrolled students by acquisition channel.
+APPROVAL_RATE_BY_CHANNEL_SQL = f"""
+WITH e AS (SELECT DISTINCT aluno_id FROM {R.first_per_key('matriculas', 'matricula_id')}),
+     s AS (SELECT aluno_id, {R.canonical('canal_captacao', D.CHANNELS, D.NOT_INFORMED)} AS canal_captacao
+           FROM {R.first_per_key('estudantes', 'aluno_id')})
+SELECT s.canal_captacao, count(*) AS n_students, count(a.aluno_id) AS n_approved,
+       round_even(100.0 * count(a.aluno_id) / count(*), 1) AS taxa_pct
+FROM e LEFT JOIN s USING (aluno_id) LEFT JOIN {_APPROVED_IDS} a USING (aluno_id)
+GROUP BY s.canal_captacao
+"""
+
+# Observed approval by tenure 1..3 against 1 − (1 − p)^k.
+REPEAT_ATTEMPT_BASELINE_SQL = f"""
+WITH s AS (SELECT t.tenure, a.aluno_id IS NOT NULL AS ap FROM ({_TENURE}) t LEFT JOIN {_APPROVED_IDS} a USING (aluno_id)),
+     r AS (SELECT tenure, avg(CASE WHEN ap THEN 1.0 ELSE 0.0 END) AS rate FROM s GROUP BY tenure),
+     k AS (SELECT range AS k FROM range(1, 4)),
+     p AS (SELECT rate AS p FROM r WHERE tenure = 1),
+     x AS (SELECT k.k, round_even(100.0 * r.rate, 1) AS observed_pct,
+                  (SELECT round_even(100.0 * (1 - pow(1 - p, k.k)), 1) FROM p) AS baseline_pct
+           FROM k LEFT JOIN r ON r.tenure = k.k)
+SELECT k, observed_pct, baseline_pct, round_even(observed_pct - baseline_pct, 1) AS excess_pp FROM x
+"""
+
+# ROC AUC of the enrolment count as a score, by counting positive–negative pairs.
+ENROLMENT_COUNT_AUC_SQL = f"""
+WITH s AS (SELECT t.n, CASE WHEN a.aluno_id IS NOT NULL THEN 1 ELSE 0 END AS y
+           FROM ({_TENURE}) t LEFT JOIN {_APPROVED_IDS} a USING (aluno_id)),
+     pos AS (SELECT n FROM s WHERE y = 1), neg AS (SELECT n FROM s WHERE y = 0)
+SELECT (SELECT count(*) FROM pos) AS n_pos, (SELECT count(*) FROM neg) AS n_neg,
+       (SELECT sum(CASE WHEN pos.n > neg.n THEN 1.0 WHEN pos.n = neg.n THEN 0.5 ELSE 0.0 END) FROM pos, neg)
+         / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) AS auc
+"""

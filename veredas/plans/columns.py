@@ -180,3 +180,16 @@ SELECT resultado_id, simulado_id, aluno_id, {R.integer('ano')} AS ano,
        {R.canonical('unidade_aplicacao', D.UNITS, D.NOT_INFORMED)} AS unidade_aplicacao
 FROM resultados_simulados
 """
+
+SUBJECT_KEYS_SQL = f"""
+SELECT oferta_id, materia, {R.key('materia')} AS materia_key FROM ofertas_curso
+"""
+
+SUBJECT_LISTS_SQL = f"""
+SELECT professor_id,
+       nullif(array_to_string(list_transform(
+         list_filter(string_split(coalesce(materias_ensina, ''), ';'), lambda item: {R.collapse('item')} != ''),
+         lambda item: CASE WHEN {R.key('item')} = '' THEN item ELSE {R.canonical('item', D.SUBJECTS, None, D.SUBJECT_ALIASES)} END),
+         '; '), '') AS materias_ensina
+FROM professores
+"""

@@ -140,3 +140,10 @@ def profile_completeness(
         .otherwise(F.lit("truncated"))
     )
     return out.select("table", "n_rows", "declared_rows", status.alias("status"))
+
+
+# Without a manifest every source is undeclared.
+SOURCE_COMPLETENESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS n_rows, CAST(NULL AS BIGINT) AS declared_rows, 'undeclared' AS status FROM {t}"
+    for t in SOURCES
+)

@@ -350,3 +350,10 @@ REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(
 FROM {_curated_sql(t)} x LEFT JOIN (SELECT DISTINCT {pk} FROM {_curated_sql(p)}) k ON x.{c} = k.{pk}"""
     for t, c, p, pk in FOREIGN_KEYS
 )
+
+# Curated rows whose foreign key resolves to no parent row.
+ORPHAN_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS "table", '{c}' AS "column", '{p}' AS parent, x.{_CURATED_SOURCES[t][1]} AS row_id, x.{c} AS value
+FROM {_curated_sql(t)} x WHERE x.{c} IS NULL OR x.{c} NOT IN (SELECT {pk} FROM {_curated_sql(p)} WHERE {pk} IS NOT NULL)"""
+    for t, c, p, pk in FOREIGN_KEYS
+)
