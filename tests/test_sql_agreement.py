@@ -65,6 +65,9 @@ CASES = {
     "match_key": (columns.match_key, columns.SUBJECT_KEYS_SQL),
     "canonicalize_list": (columns.canonicalize_list, columns.SUBJECT_LISTS_SQL),
     "profile_completeness": (datasets.profile_completeness, datasets.SOURCE_COMPLETENESS_SQL),
+    "student_features": (propensity.student_features, propensity.STUDENT_FEATURES_SQL),
+    "profile_coverage": (propensity.profile_coverage, propensity.FEATURE_COVERAGE_SQL),
+    "balanced_weights": (propensity.balanced_weights, propensity.BALANCED_WEIGHTS_SQL),
 }
 
 

@@ -34,6 +34,7 @@ from veredas.operators.preparation import (
     fit_preparations,
 )
 from veredas.plans import dictionaries as D
+from veredas.plans import duckdb_rules as R
 from veredas.plans.analytics import attendance_rates
 from veredas.plans.curation import SchoolDataset, approved_students
 from veredas.session import shared_root
@@ -598,3 +599,47 @@ def permutation_importance(spark: SparkSession, source_dir: str, repeats: int =
         )
         .orderBy(F.col("queda_auc").desc(), "variavel")
     )
+
+
+# SQL (DuckDB, raw tables as views in file order) stating the feature table and what derives
+# from it.
+_FEATURES_SQL = f"""
+WITH r AS (SELECT aluno_id, avg(nota) AS nota_sim_media, count(*) AS n_simulados,
+                  avg(CASE WHEN status = 'Finalizado' THEN 1.0 ELSE 0.0 END) AS taxa_finalizacao
+           FROM (SELECT aluno_id, {R.score('nota')} AS nota,
+                        {R.canonical('status_realizacao', D.RESULT_STATUS, D.NOT_INFORMED)} AS status
+                 FROM {R.first_per_key('resultados_simulados', 'resultado_id')}) GROUP BY aluno_id),
+     p AS (SELECT aluno_id, avg(CASE WHEN status IN ('Presente', 'Atrasado') THEN 1.0 ELSE 0.0 END) AS taxa_presenca,
+                  count(*) AS n_presencas
+           FROM (SELECT aluno_id, {R.canonical('status_presenca', D.ATTENDANCE_STATUS, D.NOT_INFORMED)} AS status
+                 FROM {R.first_per_key('presencas_aulas', 'presenca_id')}) GROUP BY aluno_id),
+     e AS (SELECT aluno_id, count(*) AS n_matriculas, avg({R.score('nota_diagnostico')}) AS nota_diag_media,
+                  avg({R.number('bolsa_percentual')}) AS bolsa_media
+           FROM {R.first_per_key('matriculas', 'matricula_id')} GROUP BY aluno_id),
+     s AS (SELECT aluno_id, {R.canonical('escola_origem', D.SCHOOL_TYPES, D.NOT_INFORMED)} AS escola_origem,
+                  {R.canonical('canal_captacao', D.CHANNELS, D.NOT_INFORMED)} AS canal_captacao
+           FROM {R.first_per_key('estudantes', 'aluno_id')}),
+     a AS (SELECT DISTINCT aluno_id FROM {R.first_per_key('aprovacoes_vestibular', 'aprovacao_id', R.key('chamada') + " <> 'cadastro duplicado'")}),
+     ids AS (SELECT aluno_id FROM r UNION SELECT aluno_id FROM p UNION SELECT aluno_id FROM e)
+SELECT ids.aluno_id, nota_sim_media, n_simulados, taxa_finalizacao, taxa_presenca, n_presencas, n_matriculas,
+       nota_diag_media, bolsa_media, escola_origem, canal_captacao,
+       CASE WHEN a.aluno_id IS NOT NULL THEN 1 ELSE 0 END AS aprovado
+FROM ids LEFT JOIN r USING (aluno_id) LEFT JOIN p USING (aluno_id) LEFT JOIN e USING (aluno_id)
+     LEFT JOIN s USING (aluno_id) LEFT JOIN a USING (aluno_id)
+"""
+
+STUDENT_FEATURES_SQL = _FEATURES_SQL
+
+FEATURE_COVERAGE_SQL = f"""
+WITH f AS ({_FEATURES_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count({c}) AS n_non_null FROM f" for c in NUMERIC + CATEGORICAL
+) + """
+UNION ALL SELECT 'positives', count(*) FILTER (WHERE aprovado = 1) FROM f
+UNION ALL SELECT 'negatives', count(*) FILTER (WHERE aprovado = 0) FROM f
+"""
+
+BALANCED_WEIGHTS_SQL = f"""
+WITH f AS ({_FEATURES_SQL})
+SELECT aluno_id, aprovado, count(*) OVER () / (2.0 * count(*) OVER (PARTITION BY aprovado)) AS weight FROM f
+"""
