@@ -120,7 +120,8 @@ def stream_results_by_subject(
     results; the current means sum them."""
     work = work_dir or run_folder(spark, "stream_results")
     folder = f"{work}/deltas/results_by_subject"
-    exams = SchoolDataset(spark, source_dir).curated("simulados").select("simulado_id", "materia")
+    # The exam table is held fixed for the whole stream: curate it once, not per micro-batch.
+    exams = SchoolDataset(spark, source_dir).curated("simulados").select("simulado_id", "materia").persist()
 
     def on_batch(landed: DataFrame, batch_id: int) -> None:
         graded = landed.where(F.col("nota").isNotNull()).select("simulado_id", "nota")
@@ -129,7 +130,10 @@ def stream_results_by_subject(
         )
         write_batch(delta, folder, batch_id)
 
-    run_landing(spark, source_dir, "resultados_simulados", work, max_files_per_trigger, on_batch)
+    try:
+        run_landing(spark, source_dir, "resultados_simulados", work, max_files_per_trigger, on_batch)
+    finally:
+        exams.unpersist()
     deltas = read_batches(spark, folder)
     out = deltas.groupBy("materia").agg(F.sum("total").alias("_t"), F.sum("n").alias("provas"))
     return out.where(F.col("provas") > 0).select(
