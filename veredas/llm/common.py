@@ -31,3 +31,13 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, UPPER, LOWER)
     )
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_labelled: int, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``text`` and the columns of ``labels`` for at most ``max_labelled`` labelled ids, drawn by
+    a hash of the id. That bound also makes the drawn labels small enough to broadcast."""
+    drawn = labels.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), *labels.columns).limit(max_labelled)
+    texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(drawn), id_col)
