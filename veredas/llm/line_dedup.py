@@ -20,19 +20,22 @@ def drop_repeated_lines(
     text_col: str = "text",
     min_chars: int = 10,
     min_documents: int = 2,
+    counts: bool = True,
 ) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` documents hold.
 
     Lines compare equal after stripping ASCII white space at both ends and lower-casing A-Z; keys
     shorter than ``min_chars`` characters are always kept. The document with the smallest id
-    keeps its copies of a repeated line. The result has the columns of ``docs`` and ``n_lines``
-    (before dropping) and ``n_dropped``, which replace input columns of these names.
+    keeps its copies of a repeated line. The result has the columns of ``docs`` and, with
+    ``counts``, ``n_lines`` (before dropping) and ``n_dropped``, which replace input columns of
+    these names.
 
     A null text counts as one empty line and becomes empty. Rows with the same id are one
     document. Rows without an id are kept whole and do not count as documents. A document that
     loses all its lines stays, with an empty text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rest = [c for c in docs.columns if c not in (text_col, "n_lines", "n_dropped")]
+    added = ("n_lines", "n_dropped") if counts else ()
+    rest = [c for c in docs.columns if c not in (text_col, *added)]
     whole = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"),
         F.col(id_col).alias("id"),
@@ -70,10 +73,10 @@ def drop_repeated_lines(
         "row", "lines", kept.alias("kept"), F.size("lines").alias("n_lines")
     )
     rebuilt = F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n")
+    numbers = {"n_lines": F.col("n_lines"), "n_dropped": F.col("n_lines") - F.size("kept")}
     return joined.select(
-        *[(rebuilt if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns if c in (*rest, text_col)],
-        F.col("n_lines").cast("long").alias("n_lines"),
-        (F.col("n_lines") - F.size("kept")).cast("long").alias("n_dropped"),
+        *[(rebuilt if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns if c not in added],
+        *[numbers[c].cast("long").alias(c) for c in added],
     )
 
 

@@ -14,7 +14,7 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veredas.llm.common import labelled_texts, read_table
@@ -104,26 +104,28 @@ def labelled_statistics(
     return np.array(rows["x"].tolist()).reshape(-1, len(STATISTICS)), rows["label"].to_numpy(float)
 
 
-def score_quality(
+def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
     max_labelled: int = 20_000,
-) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is good, which replaces a column of
-    that name.
+) -> QualityModel:
+    """Learns from at most ``max_labelled`` rows of ``labels`` whose label is 0 or 1, and the
+    texts of the documents that they name."""
+    return fit_quality(*labelled_statistics(docs, labels, id_col, text_col, label_col, max_labelled))
 
-    Only the text decides the score. The model learns from at most ``max_labelled`` rows of
-    ``labels`` whose label is 0 or 1. A null text counts as an empty one."""
-    model = fit_quality(*labelled_statistics(docs, labels, id_col, text_col, label_col, max_labelled))
+
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """The probability that a whole text is good, which only the text decides. A null text counts
+    as an empty one."""
 
     def score(texts: pa.Array) -> pa.Array:
         x = np.array([text_statistics(t.as_py()) for t in texts]).reshape(-1, len(STATISTICS))
         return pa.array(model.score(x))
 
-    return docs.withColumn("score", F.arrow_udf(score, "double")(text_col))
+    return F.arrow_udf(score, "double")(text)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -135,7 +137,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: whether it was held out from learning, its quality score and decision."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, source_dir, "labels").where(~held_out())
-    return score_quality(docs, labels).select(
+    return docs.select("doc_id", quality_score(fit_quality_model(docs, labels), F.col("text")).alias("score")).select(
         "doc_id",
         F.coalesce(held_out(), F.lit(False)).alias("held_out"),
         "score",

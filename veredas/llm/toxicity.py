@@ -93,7 +93,7 @@ def term_evidence(labelled: DataFrame, categories: list[str], min_documents: int
         .drop("most")
         .toPandas()
     )
-    n = found.drop(columns="term").to_numpy(float).reshape(len(found), FOLDS, -1)
+    n = found.drop(columns="term").to_numpy(float).reshape(len(found), FOLDS, 1 + len(categories))
 
     def log_odds(n, totals):
         """Odds of the category given the term over its usual odds; few documents tell little."""
@@ -146,18 +146,15 @@ def fit_toxicity(
     return ToxicityModel(evidence, fit_chain(x, rows[categories].to_numpy(float), rows["fold"].to_numpy()))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, categories: list[str], text_col: str = "text") -> DataFrame:
-    """``docs`` with a probability per category, in columns of these names, which replace others.
-    A null text counts as an empty one."""
-    kind = ", ".join(f"`{c}`: double" for c in categories)
+def toxicity_score(model: ToxicityModel, categories: list[str], text: Column) -> Column:
+    """A struct with a whole text's probability per category. A null text counts as an empty
+    one."""
 
     def score(texts: pa.Array) -> pa.Array:
         p = model.score(t.as_py() for t in texts)
         return pa.StructArray.from_arrays([pa.array(p[:, i]) for i in range(len(categories))], categories)
 
-    scored = F.arrow_udf(score, f"struct<{kind}>")(text_col)
-    rest = [c for c in docs.columns if c not in categories]
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), scored.alias("scored")).select("row.*", "scored.*")
+    return F.arrow_udf(score, f"struct<{', '.join(f'`{c}`: double' for c in categories)}>")(text)
 
 
 def with_kinds(labelled: DataFrame) -> DataFrame:
@@ -169,19 +166,20 @@ def with_kinds(labelled: DataFrame) -> DataFrame:
     return labelled.withColumns({name: kind(words).cast("int") for name, words in KINDS.items()})
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and others) with a probability per kind of toxicity and
-    ``toxic``, the probability of any. Learns from at most ``max_labelled`` rows of ``labels``
-    whose ``toxic`` is 0 or 1."""
+def fitted_toxicity_score(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> Column:
+    """The toxicity score of the column ``text``: a probability for each of ``KINDS`` and for
+    ``toxic``, any toxicity. Learns from at most ``max_labelled`` rows of ``labels`` whose
+    ``toxic`` is 0 or 1, and the texts of the documents that they name."""
     labels = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
     categories = [*KINDS, "toxic"]
     model = fit_toxicity(with_kinds(labelled_texts(docs, labels, max_labelled)), categories)
-    return score_toxicity(docs, model, categories)
+    return toxicity_score(model, categories, F.col("text"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: the probability of each kind of toxicity and of any, and the decision."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return toxicity_scores(docs, read_table(spark, source_dir, "labels")).withColumn(
-        "is_toxic", (F.col("toxic") >= REJECT_SCORE).cast("int")
+    score = fitted_toxicity_score(docs, read_table(spark, source_dir, "labels"))
+    return docs.select("doc_id", score.alias("score")).select(
+        "doc_id", "score.*", (F.col("score.toxic") >= REJECT_SCORE).cast("int").alias("is_toxic")
     )
