@@ -57,7 +57,7 @@ def test_words_and_parts_never_split_a_token(encoders, text):
 
     words = splitter.split(text)
     assert "".join(words) == text and [i for w in words for i in ids(byte, w)] == ids(byte, text)
-    assert np.frombuffer(parts.encode(text), "<u4").tolist() == ids(word, text)
+    assert np.frombuffer(*parts.encode([text]), "<u4").tolist() == ids(word, text)
 
 
 def test_packed_pieces_hold_every_token_once(docs):

@@ -154,8 +154,9 @@ def pack_texts(
 
         def examples():
             for batch in batches:
-                for doc_id, text in zip(*batch.columns):
-                    ids = encoder.encode(text.as_py()) + end
+                doc_ids, texts = batch.columns
+                for doc_id, ids in zip(doc_ids, encoder.encode(t.as_py() for t in texts)):
+                    ids += end
                     yield (doc_id.as_py(), ids), len(ids) // ID_BYTES, 0
 
         rows = []

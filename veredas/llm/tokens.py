@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,7 +25,7 @@ class PartEncoder:
     """Encodes the parts between white space and remembers them: texts repeat their words, and a
     look-up is some fifty times faster than an encoding."""
 
-    def __init__(self, definition: str, max_remembered: int = 500_000):
+    def __init__(self, definition: str, max_remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -34,23 +35,38 @@ class PartEncoder:
         self.max_remembered = max_remembered
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers; none for null."""
-        parts = PARTS.findall(text) if SPLIT_ONLY_BY_PYTHON.search(text or "") else (text or "").split()
-        try:
-            return b"".join(map(self.known.__getitem__, parts))
-        except KeyError:
-            return b"".join(self.encode_parts(parts))
-
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """The ids of each part."""
+    def learn(self, parts: set[str]) -> None:
+        """Encodes those of ``parts`` that are not known, all at once."""
         if len(self.known) > self.max_remembered:
             self.known.clear()
-        new = [*{*parts} - self.known.keys()]
+        new = [*parts.difference(self.known)]
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[part] = np.array(found.ids, "<u4").tobytes()
+
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part."""
+        self.learn({*parts})
         return [self.known[p] for p in parts]
 
+    def encode(self, texts: Iterable[str | None], group_chars: int = 1_000_000) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; none for null. Texts
+        are split and looked up in groups of some ``group_chars`` characters."""
+        group: list[list[str]] = []
+        chars = 0
+        for text in texts:
+            text = text or ""
+            group.append(PARTS.findall(text) if SPLIT_ONLY_BY_PYTHON.search(text) else text.split())
+            chars += len(text)
+            if chars >= group_chars:
+                yield from self._join(group)
+                group, chars = [], 0
+        yield from self._join(group)
+
+    def _join(self, group: list[list[str]]) -> Iterator[bytes]:
+        self.learn(set().union(*group))
+        for parts in group:
+            yield b"".join(map(self.known.__getitem__, parts))
+
 
 @lru_cache(maxsize=2)
 def part_encoder(definition: str) -> PartEncoder:
