@@ -2,11 +2,14 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from veredas.plans import curation, datasets
+from veredas.plans import analytics, curation, datasets
 from veredas.plans.cleaning import TABLES
 from veredas.plans.curation import SchoolDataset
+from veredas.sources import write_csv
+from veredas.sources.raw import read_csv_text
 
 
 @pytest.mark.parametrize("source", sorted(TABLES))
@@ -14,9 +17,7 @@ def test_first_row_per_key_in_file_order(spark, odd, source):
     curated_name, key, _ = TABLES[source]
     raw = pd.read_parquet(f"{odd}/{source}.parquet")
     if source == "aprovacoes_vestibular":
-        from veredas.functions.text import python_match_key
-
-        raw = raw[raw["chamada"].map(python_match_key) != "cadastro duplicado"]
+        raw = raw[~raw["chamada"].fillna("").str.match(r"(?i)\W*cadastro\s+duplicado\W*$")]
     expected = raw.drop_duplicates(subset=[key], keep="first")
     got = SchoolDataset(spark, odd).curated(curated_name).select(key).toPandas()
     assert sorted(got[key].fillna("<null>")) == sorted(expected[key].fillna("<null>"))
@@ -136,3 +137,53 @@ def test_removed_rows_side_count(spark, odd):
     raw = pd.read_parquet(f"{odd}/matriculas.parquet")
     kept = curation.dedup_keep_first(spark, odd).count()
     assert curation.removed_by_dedup(spark, odd).first().n_removed == len(raw) - kept
+
+
+def number(column):
+    """Scores as pandas reads them, decimal commas allowed."""
+    return pd.to_numeric(column.str.strip().str.replace(",", "."), errors="coerce")
+
+
+def test_counts_made_while_cleaning(spark, odd):
+    def observed(query, *names):
+        counts = {name: Observation(name) for name in names}
+        query(spark, odd, *counts.values()).collect()
+        return {name: o.get for name, o in counts.items()}
+
+    raw = {name: pd.read_parquet(f"{odd}/{name}.parquet") for name in TABLES}
+    scores, diagnostics = number(raw["resultados_simulados"]["nota"]), number(raw["matriculas"]["nota_diagnostico"])
+    outliers = {"outliers_nulled": int(((scores < 0) | (scores > 100)).sum())}
+    assert observed(curation.nullify_outliers, "a") == {"a": outliers}
+    over = curation.inconsistent_results(spark, odd).toPandas()
+    limits = {"over_question_count": int(over["over_questions"].sum()), "over_time_limit": int(over["over_time"].sum())}
+    assert observed(curation.clean_results, "b", "c") == {"b": outliers, "c": limits}
+    assert observed(curation.clean_enrolments, "d") == {"d": {"outliers_nulled": int(((diagnostics < 0) | (diagnostics > 100)).sum())}}
+    flagged = raw["aprovacoes_vestibular"]["chamada"].fillna("").str.match(r"(?i)\W*cadastro\s+duplicado\W*$")
+    assert observed(curation.clean_approvals, "e") == {"e": {"flagged_dropped": int(flagged.sum())}}
+    ids = raw["matriculas"]["matricula_id"]
+    assert observed(curation.dedup_keep_first, "f", "g") == {"f": {"n_rows": len(ids)}, "g": {"n_rows": ids.nunique()}}
+
+
+def test_analyses_of_curated_tables_are_the_same(spark, odd, tmp_path):
+    datasets.curate_dataset(spark, odd, str(tmp_path))
+    saved = curation.CuratedFolder(tmp_path)
+    for query in (analytics.approval_rate_by_year, analytics.subject_performance, analytics.align_periods):
+        assert query(spark, saved).collect() == query(spark, odd).collect()
+    plan = analytics.attendance_rate(spark, saved)._jdf.queryExecution().toString()
+    assert "presenca_id" not in plan.split("Physical Plan")[1]
+    datasets.register_views(spark, saved)
+    assert spark.sql("SELECT count(*) FROM matriculas").first()[0] == spark.read.parquet(f"{saved}/parquet/matriculas").count()
+
+
+def test_csv_keeps_spaces_and_quoted_newlines(spark, tmp_path):
+    rows = [(" A ", 'two\nlines, "quoted"'), ("", "\t"), ("x", "")]
+    write_csv(spark.createDataFrame(rows, "id string, note string").coalesce(1), str(tmp_path / "t.csv"))
+    assert sorted((r["id"], r["note"]) for r in read_csv_text(spark, str(tmp_path / "t.csv")).collect()) == sorted(rows)
+
+
+def test_completeness_adds_up_declared_parts(spark, odd):
+    got = {r["table"]: r for r in datasets.profile_completeness(spark, odd).collect()}
+    declared = pd.read_parquet(f"{odd}/manifest.parquet")
+    declared = declared.groupby(declared["table"].str.strip())["declared_rows"].sum()
+    assert {t: r["declared_rows"] for t, r in got.items()} == {t: int(declared[t]) if t in declared else None for t in TABLES}
+    assert {r["status"] for r in got.values()} <= {"complete", "truncated", "undeclared"}

@@ -20,7 +20,7 @@ from veredas.functions import (
     repair_timestamps,
     title_case,
 )
-from veredas.functions.text import python_match_key
+from veredas.functions.text import label_key
 from veredas.plans import dictionaries as D
 from veredas.plans.cleaning import place_sql
 from pyspark.sql import functions as F
@@ -47,16 +47,21 @@ def test_match_key_examples(spark):
     assert apply(spark, match_key, values) == expected
 
 
-def test_match_key_equals_plain_python_on_odd_text(spark):
-    # Made-up spellings: decomposed accents, ligatures, fractions, other scripts.
-    values = ["ﬁlosoﬁa", "½ ano", "Ⅻ", "école", "Física", "日本", "Œuvre", "ß", "x y"]
-    assert apply(spark, match_key, values) == [python_match_key(v) for v in values]
+def test_match_key_of_odd_text(spark):
+    # Made-up spellings: ligatures, fractions, other scripts, letters above U+FFFF.
+    keys = {
+        "\ufb01loso\ufb01a": "filosofia", "½ ano": "12 ano", "Ⅻ": "xii", "e\u0301cole": "ecole", "Física": "fisica",
+        "日本": "", "Œuvre": "uvre", "ß": "", "x\u2003y": "x y", "\U0001d41a\U0001d7d7 b\U0001f600": "a9 b",
+    }
+    assert apply(spark, match_key, list(keys)) == list(keys.values())
+    assert [label_key(v) for v in keys] == list(keys.values())
 
 
 def test_title_case(spark):
     values = ["MARIA DA SILVA", "d'ávila de souza-lima", "  ana   LUZ ", "ALUNO AVULSO (presencial)", None]
     expected = ["Maria Da Silva", "D'Ávila De Souza-Lima", "Ana Luz", "Aluno Avulso (Presencial)", ""]
     assert apply(spark, title_case, values) == expected
+    assert apply(spark, title_case, ["ßa", "ﬁm", "Ssa"]) == ["Ssa", "Fim", "Ssa"]
 
 
 def test_canonicalize_subjects(spark):
@@ -148,4 +153,4 @@ def test_rules_are_idempotent_and_total(spark, values):
     for r in twice:
         assert r.c2 == r.c and r.k2 == r.k and r.t2 == r.t
         assert "  " not in r.c and r.c == r.c.strip(" ")
-    assert [r.k for r in twice] == [python_match_key(v) for v in values]
+    assert [r.k for r in twice] == [label_key(v) for v in values]

@@ -7,11 +7,15 @@ import time
 import pyarrow.parquet as pq
 
 from veredas.plans import analytics
+from veredas.plans.cleaning import TABLES
 from veredas.plans.curation import SchoolDataset
 from veredas.streaming import school as S
 from veredas.streaming.landing import landed_table
 
 
+KEYS = {name: key for name, key, _ in TABLES.values()}
+
+
 def split_table(source: str, target_dir: str, name: str, parts: int):
     table = pq.read_table(f"{source}/{name}.parquet")
     os.makedirs(f"{target_dir}/{name}.parquet")
@@ -33,7 +37,7 @@ def test_stream_with_restart_equals_batch(spark, odd, tmp_path):
         pq.write_table(part, path)
         time.sleep(1.1)
     rates = S.stream_attendance_rate(spark, src, work, max_files_per_trigger=1)
-    landed = landed_table(spark, f"{work}/tables/presencas_aulas")
+    landed = landed_table(spark, f"{work}/tables/presencas_aulas", "presenca_id")
     ds = SchoolDataset(spark, src)
     batch = ds.curated("presencas_aulas").select(*landed.columns)
     assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
@@ -68,8 +72,33 @@ def test_upsert_in_two_batches_equals_full_curation(spark, odd, tmp_path):
     counts = {r.table: r.n_rows for r in S.upsert_curated_tables(spark, src, work).collect()}
     ds = SchoolDataset(spark, src)
     for name in ("aprovacoes", "ofertas_curso", "matriculas"):
-        merged = landed_table(spark, f"{work}/tables/{name}")
+        merged = landed_table(spark, f"{work}/tables/{name}", KEYS[name]).drop("professor_nome_informado")
         full = ds.curated(name).select(*merged.columns)
         assert counts[name] == full.count()
         assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-    assert "professor_nome_informado" not in landed_table(spark, f"{work}/tables/ofertas_curso").columns
+
+
+def test_old_files_and_reversed_times_change_nothing(spark, odd, tmp_path):
+    src = str(tmp_path / "src")
+    files = split_table(odd, src, "presencas_aulas", 4)
+    for i, (path, part) in enumerate(files[1:]):
+        pq.write_table(part, path)
+        os.utime(path, (time.time() - i * 3600,) * 2)
+    one_by_one, at_once = str(tmp_path / "one"), str(tmp_path / "all")
+    S.stream_land_attendance(spark, src, one_by_one, max_files_per_trigger=1)
+    path, part = files[0]
+    pq.write_table(part, path)
+    os.utime(path, (time.time() - 30 * 86400,) * 2)
+    expected = SchoolDataset(spark, src).curated("presencas_aulas")
+    for landed in (
+        S.stream_land_attendance(spark, src, one_by_one, max_files_per_trigger=1),
+        S.stream_land_attendance(spark, src, at_once),
+    ):
+        landed = landed.select(*expected.columns)
+        assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
+
+
+def test_result_means_equal_batch_means(spark, odd):
+    got = {r["materia"]: (r["nota_media"], r["provas"]) for r in S.stream_results_by_subject(spark, odd).collect()}
+    expected = {r["materia"]: (r["nota_media"], r["provas"]) for r in analytics.subject_performance(spark, odd).collect()}
+    assert got == expected

@@ -16,6 +16,7 @@ keep only ``a-z``, ``0-9`` and white space. Characters whose fold is longer than
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
@@ -54,37 +55,31 @@ def expr(sql: str) -> Column:
     return F.expr(sql)
 
 
+@lru_cache(maxsize=1)
+def _folds() -> dict[str, str]:
+    """What every character beyond ASCII leaves in a comparison key: the lower-case letters,
+    digits and white space of its compatibility decomposition. Characters that leave nothing are
+    not listed."""
+    found = {}
+    for code in range(0x80, sys.maxunicode + 1):
+        decomposed = unicodedata.normalize("NFKD", chr(code))
+        if left := re.sub(r"[^a-z0-9\s]", "", decomposed):
+            found[chr(code)] = left
+    return found
+
+
 @lru_cache(maxsize=1)
 def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """(from, to, multi) for the accent fold of the Basic Multilingual Plane."""
-    drop_other = re.compile(r"[^a-z0-9\s]")
-    src, dst, multi = [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        decomposed = unicodedata.normalize("NFKD", ch)
-        folded = drop_other.sub(
-            "", "".join(x for x in decomposed if not unicodedata.combining(x))
-        )
-        if not folded:
-            continue
-        if len(folded) == 1:
-            src.append(ch)
-            dst.append(folded)
-        else:
-            multi.append((ch, folded))
-    return "".join(src), "".join(dst), tuple(multi)
+    """The folds as (from, to) of equal length, and those to more than one character."""
+    single = {ch: left for ch, left in _folds().items() if len(left) == 1}
+    multi = tuple((ch, left) for ch, left in _folds().items() if len(left) > 1)
+    return "".join(single), "".join(single.values()), multi
 
 
-def python_match_key(value: str | None) -> str:
-    """The comparison key of one Python string, in plain Python (used to derive
-    dictionary keys from labels and in tests)."""
-    s = " ".join((value or "").split()).lower()
-    s = unicodedata.normalize("NFKD", s)
-    s = "".join(x for x in s if not unicodedata.combining(x))
-    s = re.sub(r"[^a-z0-9\s]", "", s)
-    return " ".join(s.split())
+def label_key(label: str) -> str:
+    """The comparison key of a dictionary label."""
+    folded = "".join(_folds().get(ch, ch) for ch in label.lower())
+    return " ".join(re.sub(NOT_KEY_CHAR, "", folded).split())
 
 
 def _char_class(chars: list[str]) -> str:
@@ -138,7 +133,7 @@ def _fold_accents_sql(e: str) -> str:
     one literal string of sources, indexing one literal list of expansions."""
     src, dst, sources, expansions, multi_class = _fold_sql_parts()
     per_char = (
-        f"array_join(transform(split({e}, ''), ch -> CASE WHEN instr({sources}, ch) > 0 "
+        f"array_join(transform(regexp_extract_all({e}, '(?s).', 0), ch -> CASE WHEN instr({sources}, ch) > 0 "
         f"THEN get(split({expansions}, '[|]'), instr({sources}, ch) - 1) ELSE ch END), '')"
     )
     expanded = f"CASE WHEN {e} RLIKE {multi_class} THEN {per_char} ELSE {e} END"
@@ -159,16 +154,18 @@ _STARTS_WITH_LETTER = lit_sql(r"^\p{L}")
 
 def title_case_sql(e: str) -> str:
     tokens = f"regexp_extract_all({collapse_whitespace_sql(e)}, {_LETTER_RUNS}, 1)"
+    # The capital form of one letter can be several, as for "ß"; only the first stays a capital.
+    first = "upper(substring(t, 1, 1))"
     cased = (
         f"transform({tokens}, t -> CASE WHEN t RLIKE {_STARTS_WITH_LETTER} "
-        f"THEN concat(upper(substring(t, 1, 1)), lower(substring(t, 2))) ELSE t END)"
+        f"THEN concat(substring({first}, 1, 1), lower(substring({first}, 2)), lower(substring(t, 2))) ELSE t END)"
     )
     return f"array_join({cased}, '')"
 
 
 def dictionary_map_sql(labels: Sequence[str], aliases: Mapping[str, str] | None = None) -> str:
     """Literal map from comparison key to label: each label under its own key, plus aliases."""
-    entries: dict[str, str] = {python_match_key(label): label for label in labels}
+    entries: dict[str, str] = {label_key(label): label for label in labels}
     entries.update(aliases or {})
     kv = ", ".join(f"{lit_sql(k)}, {lit_sql(v)}" for k, v in entries.items())
     return f"map({kv})"

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veredas.functions import round_half_away, round_half_even
@@ -52,22 +52,27 @@ def _one_row_join(frames: list[DataFrame]) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
-def approval_rate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per entrance-exam year: distinct enrolled and approved students, approval rate (%) and
-    mean final score over approval rows. Starts from approvals: a year without approvals is
-    absent, the null year is its own row, and the rate may exceed 100."""
-    ds = SchoolDataset(spark, source_dir)
-    approvals = ds.curated("aprovacoes")
-    enrolments = ds.curated("matriculas")
-    approved = approvals.groupBy(F.col("ano_vestibular").alias("ano")).agg(
-        F.count_distinct("aluno_id").alias("aprovados"),
-        F.avg("nota_final_vestibular").alias("_nota"),
-    )
+def _yearly_series(ds: SchoolDataset) -> tuple[DataFrame, DataFrame]:
+    """Distinct students enrolled per year, and students approved per year with their mean final
+    score. Approvals without a year are a row of their own."""
     enrolled = (
-        enrolments.where(F.col("ano").isNotNull())
+        ds.curated("matriculas")
+        .where(F.col("ano").isNotNull())
         .groupBy("ano")
         .agg(F.count_distinct("aluno_id").alias("matriculados"))
     )
+    approved = ds.curated("aprovacoes").groupBy(F.col("ano_vestibular").alias("ano")).agg(
+        F.count_distinct("aluno_id").alias("aprovados"),
+        F.avg("nota_final_vestibular").alias("_nota"),
+    )
+    return enrolled, approved
+
+
+def approval_rate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entrance-exam year: distinct enrolled and approved students, approval rate (%) and
+    mean final score over approval rows. Starts from approvals: a year without approvals is
+    absent, the null year is its own row, and the rate may exceed 100."""
+    enrolled, approved = _yearly_series(SchoolDataset(spark, source_dir))
     out = approved.join(enrolled, "ano", "left")
     return out.select(
         F.col("ano").cast("long").alias("ano"),
@@ -80,6 +85,62 @@ def approval_rate_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     ).orderBy(F.col("ano").asc_nulls_last())
 
 
+def align_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly enrolments and approvals side by side, with years that only one of them has.
+    What a year lacks is null, not 0."""
+    enrolled, approved = _yearly_series(SchoolDataset(spark, source_dir))
+    rate = F.try_divide(100.0 * F.col("aprovados"), F.col("matriculados"))
+    return (
+        enrolled.join(approved.where(F.col("ano").isNotNull()), "ano", "full")
+        .select(
+            F.col("ano").cast("long").alias("ano"),
+            "matriculados",
+            "aprovados",
+            F.bround(rate, 1).alias("taxa_pct"),
+            F.bround("_nota", 1).alias("nota_media"),
+        )
+        .orderBy("ano")
+    )
+
+
+def reenrolment_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, how many of the students who ended it without an approval enrolled again the next
+    year. Every enrolment counts, whatever its status."""
+    ds = SchoolDataset(spark, source_dir)
+    enrolled = ds.curated("matriculas").where("ano IS NOT NULL").select("aluno_id", "ano").distinct()
+    approved = ds.curated("aprovacoes").select("aluno_id", F.col("ano_vestibular").alias("ano"), F.lit(True).alias("passed"))
+    returned = enrolled.select("aluno_id", (F.col("ano") - 1).alias("ano"), F.lit(True).alias("returned"))
+    students = enrolled.join(approved.distinct(), ["aluno_id", "ano"], "left").join(returned, ["aluno_id", "ano"], "left")
+    return (
+        students.groupBy("ano")
+        .agg(
+            F.count(F.lit(1)).alias("n_students"),
+            F.count_if(F.col("passed").isNull()).alias("n_not_approved"),
+            F.count_if(F.col("passed").isNull() & F.col("returned")).alias("n_returned"),
+        )
+        .withColumn("return_pct", F.bround(F.try_divide(100.0 * F.col("n_returned"), F.col("n_not_approved")), 1))
+        .orderBy("ano")
+    )
+
+
+def attendance_decline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each student's attendance rate per month of the classes, with the fall since the latest
+    earlier month that has any. Attendance of unknown or undated classes is left out."""
+    ds = SchoolDataset(spark, source_dir)
+    months = ds.curated("aulas").select("aula_id", F.trunc("data_aula", "month").alias("mes")).where("mes IS NOT NULL")
+    attended = _attended(F.col("status_presenca")).cast("double")
+    monthly = (
+        ds.curated("presencas_aulas")
+        .join(months, "aula_id")
+        .groupBy("aluno_id", "mes")
+        .agg(F.count(F.lit(1)).alias("n_presencas"), F.avg(attended).alias("taxa_presenca"))
+    )
+    before = F.lag("taxa_presenca").over(Window.partitionBy("aluno_id").orderBy("mes"))
+    return monthly.withColumn("taxa_anterior", before).withColumn(
+        "queda", F.col("taxa_anterior") - F.col("taxa_presenca")
+    )
+
+
 def approval_rate_selected_years(
     spark: SparkSession, source_dir: str, years: Iterable[int] = ()
 ) -> DataFrame:

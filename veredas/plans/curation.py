@@ -7,9 +7,10 @@ curated columns reads two raw columns (plus the key and file position) and nothi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from veredas.functions import title_case
@@ -30,8 +31,14 @@ from veredas.plans.cleaning import (
 from veredas.sources import ORDER_COL, read_raw_table
 
 
+class CuratedFolder(str):
+    """The folder that ``curate_dataset`` wrote. Given to an analysis in place of the folder of
+    raw tables, it makes the analysis read the curated tables instead of curating again."""
+
+
 class SchoolDataset:
-    """Lazy raw, cleaned and curated views of the school tables under ``source_dir``."""
+    """Lazy raw, cleaned and curated views of the school tables under ``source_dir``; of a
+    ``CuratedFolder``, the curated tables as they were written."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
@@ -77,6 +84,8 @@ class SchoolDataset:
         source = SOURCE_OF[name]
 
         def build() -> DataFrame:
+            if isinstance(self.source_dir, CuratedFolder):
+                return self.spark.read.parquet(f"{self.source_dir}/parquet/{name}")
             df = self.deduplicated(source).drop(ORDER_COL)
             return df.drop(TEACHER_NAME_COLUMN) if name in RECONCILED else df
 
@@ -102,20 +111,32 @@ def with_outcome(per_student: DataFrame, approved: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
-def _cleaned_query(source: str):
-    def query(spark: SparkSession, source_dir: str) -> DataFrame:
-        return SchoolDataset(spark, source_dir).cleaned(source).drop(ORDER_COL)
+def _cleaned_query(source: str, **counts: Callable[[DataFrame], Column]):
+    """A query for the cleaned rows of ``source``. It also makes ``counts`` of the raw rows in
+    the same pass; pass an ``Observation`` to read them once the result has been computed."""
+
+    def query(spark: SparkSession, source_dir: str, observation: Observation | None = None) -> DataFrame:
+        ds = SchoolDataset(spark, source_dir)
+        if not counts:
+            return ds.cleaned(source).drop(ORDER_COL)
+        raw = ds.raw(source)
+        metrics = [F.count_if(condition(raw)).alias(name) for name, condition in counts.items()]
+        return TABLES[source][2](raw.observe(observation or f"clean_{source}", *metrics)).drop(ORDER_COL)
 
     return query
 
 
+def _outlier_in(column: str) -> Callable[[DataFrame], Column]:
+    return lambda raw: is_outlier(column, *SCORE_RANGE)
+
+
 clean_teachers = _cleaned_query("professores")
 clean_students = _cleaned_query("estudantes")
 clean_offerings = _cleaned_query("ofertas_curso")
-clean_enrolments = _cleaned_query("matriculas")
-clean_approvals = _cleaned_query("aprovacoes_vestibular")
+clean_enrolments = _cleaned_query("matriculas", outliers_nulled=_outlier_in("nota_diagnostico"))
+clean_approvals = _cleaned_query("aprovacoes_vestibular", flagged_dropped=is_flagged_duplicate)
 clean_exams = _cleaned_query("simulados")
-clean_results = _cleaned_query("resultados_simulados")
+_scores_cleaned = _cleaned_query("resultados_simulados", outliers_nulled=_outlier_in("nota"))
 clean_classes = _cleaned_query("aulas")
 clean_attendance = _cleaned_query("presencas_aulas")
 for _fn, _doc in [
@@ -125,17 +146,46 @@ for _fn, _doc in [
     (clean_enrolments, "Typed enrolments; diagnostic scores outside 0-100 become null."),
     (clean_approvals, "Approvals without flagged re-registrations, typed and normalised."),
     (clean_exams, "Typed mock exams: year, date, subject, difficulty, type, topic, limits."),
-    (clean_results, "Typed mock-exam results; scores outside 0-100 null, start times parsed."),
     (clean_classes, "Typed classes: year, date, subject, class code, topic, duration, mode."),
     (clean_attendance, "Typed attendance: status, minutes late, excuse."),
 ]:
     _fn.__doc__ = _doc + " One row per input row; repeats are kept."
 
 
-def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw enrolments, first row per ``matricula_id`` in file order, all columns as text."""
-    raw = read_raw_table(spark, source_dir, "matriculas")
-    return keep_first_per_key(raw, ["matricula_id"], ORDER_COL).drop(ORDER_COL)
+def clean_results(
+    spark: SparkSession, source_dir: str, outliers: Observation | None = None, limits: Observation | None = None
+) -> DataFrame:
+    """Typed mock-exam results; scores outside 0-100 null, start times parsed. One row per input
+    row; repeats are kept.
+
+    In the same pass ``outliers`` gets the number of scores nulled, and ``limits`` the numbers of
+    results over their exam's question count and over its time limit."""
+    cleaned = _scores_cleaned(spark, source_dir, outliers)
+    exams = SchoolDataset(spark, source_dir).deduplicated("simulados").select(
+        F.col("simulado_id").alias("_exam"), F.col("total_questoes").alias("_questions"), F.col("tempo_limite_min").alias("_limit")
+    )
+    return (
+        cleaned.join(exams, F.col("simulado_id") == F.col("_exam"), "left")
+        .observe(
+            limits or "results_over_limits",
+            F.count_if(F.col("acertos") > F.col("_questions")).alias("over_question_count"),
+            F.count_if(F.col("tempo_finalizacao_min") > F.col("_limit")).alias("over_time_limit"),
+        )
+        .select(cleaned.columns)
+    )
+
+
+def dedup_keep_first(
+    spark: SparkSession, source_dir: str, read: Observation | None = None, kept: Observation | None = None
+) -> DataFrame:
+    """Raw enrolments, first row per ``matricula_id`` in file order, all columns as text.
+
+    The rows read and the rows kept are counted in the same pass, as ``n_rows`` of the two
+    observations; their difference is the number of rows removed."""
+    n_rows = F.count(F.lit(1)).alias("n_rows")
+    raw = read_raw_table(spark, source_dir, "matriculas").observe(read or "enrolments_read", n_rows)
+    first = keep_first_per_key(raw, ["matricula_id"], ORDER_COL).drop(ORDER_COL)
+    return first.observe(kept or "enrolments_kept", n_rows)
 
 
 def removed_by_dedup(spark: SparkSession, source_dir: str, source: str = "matriculas") -> DataFrame:
@@ -146,10 +196,10 @@ def removed_by_dedup(spark: SparkSession, source_dir: str, source: str = "matric
     return raw.agg((F.count(F.lit(1)) - F.count_distinct(F.col(key))).alias("n_removed"))
 
 
-def nullify_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mock-exam scores parsed, with values outside [0, 100] nulled (see ``outlier_count``)."""
-    ds = SchoolDataset(spark, source_dir)
-    return ds.cleaned("resultados_simulados").select("resultado_id", "nota")
+def nullify_outliers(spark: SparkSession, source_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Mock-exam scores parsed, with values outside [0, 100] nulled; ``observation`` gets their
+    number."""
+    return _scores_cleaned(spark, source_dir, observation).select("resultado_id", "nota")
 
 
 def outlier_count(raw: DataFrame, column: str) -> DataFrame:
@@ -245,7 +295,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
             "aprovacoes",
             "flagged_duplicate",
             "chamada",
-            approvals_raw.agg(F.count_if(is_flagged_duplicate(approvals_raw))),
+            approvals_raw.agg(F.count_if(is_flagged_duplicate(approvals_raw)).alias("n")),
         )
     )
     for source in SOURCES:

@@ -1,8 +1,8 @@
 """Landing and curation jobs that write tables, and the contract check of the curated set.
 
-Output folders are arguments; the registered query functions default to a fresh folder under
-the session's shared checkpoint root (see ``veredas.session``). Every write replaces earlier
-output, so a rerun after a stop gives the same tables.
+Output folders are arguments; without one, a job writes to its own folder for that source under
+the session's shared root (see ``veredas.session``). Every write replaces earlier output, so a
+rerun after a stop gives the same tables.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from veredas.operators.contracts import evaluate
 from veredas.plans.cleaning import CURATED, SOURCE_OF, SOURCES, TABLES
 from veredas.plans.contract import CONTRACTS
 from veredas.plans.curation import SchoolDataset, cleaning_audit
-from veredas.session import run_folder
+from veredas.session import job_folder
 from veredas.sources import ORDER_COL, read_raw_table, table_path, write_csv, write_parquet
 
 
@@ -41,7 +41,7 @@ def land_raw_tables(
     missing = missing_sources(spark, source_dir)
     if missing:
         raise FileNotFoundError(f"missing raw sources: {', '.join(missing)}")
-    out = output_dir or run_folder(spark, "landed")
+    out = output_dir or job_folder(spark, "landed", source_dir)
     parts = []
     for source in SOURCES:
         curated = TABLES[source][0]
@@ -82,7 +82,7 @@ def curate_dataset(
     Each table is written once as Parquet; the CSV copy, the validation and the row counts read
     the written Parquet back, which cuts the lineage instead of recomputing the cleaning.
     Returns (table, n_rows, n_columns)."""
-    out = output_dir or run_folder(spark, "curated")
+    out = output_dir or job_folder(spark, "curated", source_dir)
     written: dict[str, DataFrame] = {}
     for name, df in curated_tables(spark, source_dir).items():
         write_parquet(df, f"{out}/parquet/{name}")
@@ -131,9 +131,11 @@ def profile_completeness(
     if manifest is None:
         out = actual.withColumn("declared_rows", F.lit(None).cast("long"))
     else:
-        out = actual.join(
-            manifest.select("table", F.col("declared_rows").cast("long")), "table", "left"
+        # A table exported in several parts is declared in several rows.
+        declared = manifest.groupBy(F.trim("table").alias("table")).agg(
+            F.sum("declared_rows").cast("long").alias("declared_rows")
         )
+        out = actual.join(declared, "table", "left")
     status = (
         F.when(F.col("declared_rows").isNull(), F.lit("undeclared"))
         .when(F.col("n_rows") >= F.col("declared_rows"), F.lit("complete"))

@@ -53,12 +53,12 @@ def canonical(
     e: str, labels: list[str], default: str | None, aliases: dict[str, str] | None = None
 ) -> str:
     """Dictionary lookup by comparison key (labels exact, empty key to default, unknown kept)."""
-    from veredas.functions.text import python_match_key
+    from veredas.functions.text import label_key
 
     def lit(v: str | None) -> str:
         return "NULL" if v is None else "'" + v.replace("'", "''") + "'"
 
-    entries = {python_match_key(label): label for label in labels}
+    entries = {label_key(label): label for label in labels}
     entries.update(aliases or {})
     cases = " ".join(f"WHEN {lit(k)} THEN {lit(v)}" for k, v in entries.items())
     exact = ", ".join(lit(label) for label in labels)

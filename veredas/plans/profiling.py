@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veredas.functions import coerce_numbers
-from veredas.functions.text import name_sql, trim_whitespace
+from veredas.functions.text import collapse_whitespace, name_sql, trim_whitespace
 from veredas.operators.ordered import exact_quantiles
 from veredas.plans import dictionaries as D
 from veredas.plans import duckdb_rules as R
-from veredas.plans.cleaning import SOURCES, subject
+from veredas.plans.cleaning import ROW_FILTERS, SOURCES, SPECS, keep, subject
 from veredas.plans.curation import SchoolDataset
 from veredas.sources import read_raw_table
 
@@ -226,6 +226,32 @@ def profile_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def source_capture_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blank and unusable values of every raw column that cleaning changes, to show where data
+    capture needs a standard. A value is unusable when it is not blank but cleans to nothing or to
+    'Não informado'. Flagged re-registrations of approvals count nowhere."""
+    parts = []
+    for source in SOURCES:
+        raw = ROW_FILTERS.get(source, lambda df: df)(_raw(spark, source_dir, source))
+        counts = []
+        for column, rule in SPECS[source].items():
+            if rule is keep:
+                continue
+            blank = collapse_whitespace(column) == ""
+            clean = F.expr(rule(name_sql(column))).cast("string")
+            lost = clean.isNull() | (clean == D.NOT_INFORMED)
+            counts.append(
+                F.struct(
+                    F.lit(column).alias("column"),
+                    F.count(F.lit(1)).alias("n_rows"),
+                    F.count_if(blank).alias("n_blank"),
+                    F.count_if(~blank & lost).alias("n_unusable"),
+                )
+            )
+        parts.append(raw.agg(F.array(*counts).alias("c")).select(F.lit(source).alias("table"), F.inline("c")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # SQL (DuckDB, raw tables as views) stating what the raw-table profiles return.
 RAW_TABLE_SIZES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS \"table\", (SELECT count(*) FROM {t}) AS n_rows, "

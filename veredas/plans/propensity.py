@@ -37,7 +37,7 @@ from veredas.plans import dictionaries as D
 from veredas.plans import duckdb_rules as R
 from veredas.plans.analytics import attendance_rates
 from veredas.plans.curation import SchoolDataset, approved_students
-from veredas.session import shared_root
+from veredas.session import job_folder, shared_root
 
 NUMERIC = [
     "nota_sim_media",
@@ -212,6 +212,10 @@ def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
+#: The deepest trees that MLlib grows.
+MAX_DEPTH = 30
+
+
 @dataclass
 class FittedModel:
     prep: Preparation
@@ -238,11 +242,11 @@ def logistic_estimator(n_train: float) -> LogisticRegression:
         standardization=False,
         fitIntercept=True,
         maxIter=1000,
-        tol=1e-8,
+        tol=1e-10,
     )
 
 
-def forest_estimator(num_trees: int = 300, max_depth: int = 8) -> RandomForestClassifier:
+def forest_estimator(num_trees: int = 300, max_depth: int = MAX_DEPTH) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=LABEL,
@@ -256,9 +260,7 @@ def forest_estimator(num_trees: int = 300, max_depth: int = 8) -> RandomForestCl
 
 
 def fit_logistic_model(train: DataFrame, prep: Preparation) -> FittedModel:
-    design = _design(train, prep)
-    n_train = design.agg(F.sum("weight")).first()[0]
-    model = logistic_estimator(float(n_train)).fit(design)
+    model = logistic_estimator(float(prep.n_rows)).fit(_design(train, prep))
     return FittedModel(prep, list(model.coefficients.toArray()), float(model.intercept))
 
 
@@ -289,27 +291,33 @@ def _model_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     return _checkpointed(with_folds(student_features(spark, source_dir)))
 
 
-def _training_sets(feats: DataFrame) -> DataFrame:
-    """Rows replicated into every training set they belong to: the full fit, and each fold's
-    complement."""
-    sets = F.array(F.lit(FULL), *[F.lit(f) for f in range(N_FOLDS)])
-    return feats.withColumn("train_set", F.explode(sets)).where(
-        (F.col("train_set") == FULL) | (F.col("train_set") != F.col("fold"))
+def _training_sets(feats: DataFrame, with_full: bool) -> DataFrame:
+    """Rows replicated into every training set they belong to: each fold's complement and,
+    ``with_full``, the set of all rows."""
+    sets = [*range(N_FOLDS), *([FULL] if with_full else [])]
+    return feats.withColumn("train_set", F.explode(F.array(*map(F.lit, sets)))).where(
+        F.col("train_set") != F.col("fold")
     )
 
 
-def fit_all(feats: DataFrame, with_forest: bool = False, num_trees: int = 300) -> dict[int, FittedModel]:
+def fit_all(
+    feats: DataFrame,
+    with_forest: bool = False,
+    num_trees: int = 300,
+    max_depth: int = MAX_DEPTH,
+    with_full: bool = False,
+) -> dict[int, FittedModel]:
     """Preparation for all training sets in one grouped job, then one logistic fit per training
     set and, optionally, one forest per fold. The fits are independent Spark jobs submitted
     concurrently, so small folds share the cluster instead of running one after another."""
-    preps = fit_preparations(_training_sets(feats), NUMERIC, CATEGORICAL, LABEL)
+    preps = fit_preparations(_training_sets(feats, with_full), NUMERIC, CATEGORICAL, LABEL)
 
     def fit(s: int) -> tuple[int, FittedModel]:
         prep = preps[s]
         train = feats if s == FULL else feats.where(F.col("fold") != s)
         model = fit_logistic_model(train, prep)
         if with_forest and s != FULL:
-            model.forest = forest_estimator(num_trees).fit(_design(train, prep))
+            model.forest = forest_estimator(num_trees, max_depth).fit(_design(train, prep))
         return s, model
 
     with ThreadPoolExecutor(max_workers=len(preps)) as pool:
@@ -341,12 +349,14 @@ def fit_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_logistic(feats, fitted).select("aluno_id", LABEL, "p")
 
 
-def fit_random_forest(spark: SparkSession, source_dir: str, num_trees: int = 300) -> DataFrame:
+def fit_random_forest(
+    spark: SparkSession, source_dir: str, num_trees: int = 300, max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """In-sample approval probability from the class-balanced random forest (seed 42) fitted on
     all students with the same preparation as the logistic model."""
     feats = _checkpointed(student_features(spark, source_dir))
     prep = _full_preparation(feats)
-    forest = forest_estimator(num_trees).fit(_design(feats, prep))
+    forest = forest_estimator(num_trees, max_depth).fit(_design(feats, prep))
     fitted = FittedModel(prep, [], 0.0, forest)
     return _forest_scores(feats, fitted).select("aluno_id", LABEL, "p")
 
@@ -363,10 +373,16 @@ def rank_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def cross_validation(feats: DataFrame, with_forest: bool = True, num_trees: int = 300):
+def cross_validation(
+    feats: DataFrame,
+    with_forest: bool = True,
+    num_trees: int = 300,
+    max_depth: int = MAX_DEPTH,
+    with_full: bool = False,
+):
     """Fits everything once: returns (fitted models, per-fold AUC rows, logistic out-of-fold
     scores)."""
-    fitted = fit_all(feats, with_forest, num_trees)
+    fitted = fit_all(feats, with_forest, num_trees, max_depth, with_full)
     oof = _checkpointed(_out_of_fold(feats, fitted))
     per_model = [("logistic", oof)]
     if with_forest:
@@ -386,10 +402,12 @@ def cross_validation(feats: DataFrame, with_forest: bool = True, num_trees: int
     return fitted, reduce(DataFrame.unionByName, parts), oof
 
 
-def cross_validate(spark: SparkSession, source_dir: str, num_trees: int = 300) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, source_dir: str, num_trees: int = 300, max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """Five-fold stratified cross-validated AUC of the logistic and random-forest models, with
     all preparation refitted on each fold's training students."""
-    _, auc, _ = cross_validation(_model_inputs(spark, source_dir), True, num_trees)
+    _, auc, _ = cross_validation(_model_inputs(spark, source_dir), True, num_trees, max_depth)
     return auc.orderBy("model", "fold")
 
 
@@ -474,15 +492,15 @@ def score_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return histogram_of(scores, "score", LABEL)
 
 
-def evaluate_propensity_model(spark: SparkSession, source_dir: str, num_trees: int = 300) -> DataFrame:
+def evaluate_propensity_model(
+    spark: SparkSession, source_dir: str, num_trees: int = 300, max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """The propensity job end to end; one summary row of population and fold AUCs. The per-fold
     AUCs, out-of-fold scores with bands, ranked coefficients and segments are written under the
     shared folder of the run."""
-    from veredas.session import run_folder
-
     feats = _model_inputs(spark, source_dir)
-    fitted, auc, oof = cross_validation(feats, True, num_trees)
-    out = run_folder(spark, "propensity")
+    fitted, auc, oof = cross_validation(feats, True, num_trees, max_depth, with_full=True)
+    out = job_folder(spark, "propensity", source_dir)
     auc.write.mode("overwrite").parquet(f"{out}/fold_auc")
     oof.withColumn("faixa", score_band(F.col("p"))).write.mode("overwrite").parquet(f"{out}/scores")
     full = fitted[FULL]
@@ -540,45 +558,37 @@ def permutation_drops(feats: DataFrame, fitted: FittedModel, repeats: int = 30,
     features = NUMERIC + CATEGORICAL
     scored = score_logistic(feats, fitted).withColumn("_margin", linear_margin(fitted))
     base_auc = roc_auc(scored, "p", LABEL).select("auc").first()["auc"]
-    own = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            _contribution(fitted, f, f).alias("own"),
-            F.col(f).cast("string").alias("raw"),
-        )
-        for f in features
-    ]
-    per_feature = scored.select(
-        "aluno_id", LABEL, "_margin", F.explode(F.array(*own)).alias("_o")
-    ).select("aluno_id", LABEL, "_margin", "_o.feature", "_o.own", "_o.raw")
-    # Donors in id order, receivers in a seeded random order per (feature, repeat).
+    rows = scored.select(
+        "aluno_id", LABEL, "_margin", F.array(*[_contribution(fitted, f, f) for f in features]).alias("own")
+    )
+    # Each repeat lines the students up in a new random order; the one at the same place of a
+    # fixed order donates the values of all features.
     donors = positions(
-        per_feature.withColumn("_h", F.xxhash64(F.lit(seed), F.col("aluno_id"))),
-        ["feature"],
+        rows.withColumn("repeat", F.lit(-1)).withColumn("_h", F.xxhash64(F.lit(seed), "aluno_id")),
+        ["repeat"],
         "_h",
         ["aluno_id"],
         name="pos",
-    )
-    donor_contrib = reduce(
-        lambda acc, f: acc.when(F.col("feature") == f, _contribution(fitted, f, "_typed")),
-        features[1:],
-        F.when(F.col("feature") == features[0], _contribution(fitted, features[0], "_typed")),
-    )
-    donors = donors.withColumn("_typed", F.col("raw")).select(
-        "feature", "pos", donor_contrib.alias("donated")
-    )
-    receivers = per_feature.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    ).select("pos", F.col("own").alias("donated"))
     receivers = positions(
-        receivers.withColumn(
-            "_h", F.xxhash64(F.lit(seed), F.col("feature"), F.col("repeat"), F.col("aluno_id"))
+        rows.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1)))).withColumn(
+            "_h", F.xxhash64(F.lit(seed), "repeat", "aluno_id")
         ),
-        ["feature", "repeat"],
+        ["repeat"],
         "_h",
         ["aluno_id"],
         name="pos",
     )
-    swapped = receivers.join(donors, ["feature", "pos"], "inner").withColumn(
-        "_p", 1.0 / (1.0 + F.exp(-(F.col("_margin") - F.col("own") + F.col("donated"))))
+    names = F.array(*[F.lit(f) for f in features])
+    swapped = (
+        receivers.join(donors, "pos")
+        .select(LABEL, "repeat", "_margin", F.posexplode(F.arrays_zip(names.alias("name"), "own", "donated")).alias("_i", "_f"))
+        .select(
+            LABEL,
+            "repeat",
+            F.col("_f.name").alias("feature"),
+            (1.0 / (1.0 + F.exp(-(F.col("_margin") - F.col("_f.own") + F.col("_f.donated"))))).alias("_p"),
+        )
     )
     auc = roc_auc(swapped, "_p", LABEL, ["feature", "repeat"])
     return auc.select("feature", "repeat", (F.lit(base_auc) - F.col("auc")).alias("drop"))

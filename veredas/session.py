@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -38,6 +39,13 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/veredas/{purpose}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, source_dir: str) -> str:
+    """The folder under the shared root where a job over ``source_dir`` keeps its progress and
+    output, the same each time: a later call resumes or replaces what is there."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/veredas/{job}/{source}"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for: AQE on (coalescing and skew
     joins), UTC, no web UI."""

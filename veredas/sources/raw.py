@@ -46,10 +46,11 @@ def read_raw_table(
     return df.select(*cols)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headed CSV with every value as text: nothing is inferred, and a missing field is the
     empty string, never null. ``_source_order`` is (file name, file path, split start, position
-    in split); ``multi_line`` allows quoted newlines but makes each file a single split."""
+    in split). Quoted values may hold newlines, which makes each file a single split; without any,
+    ``multi_line=False`` lets Spark split large files."""
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)

@@ -1,33 +1,21 @@
 """Incremental landing of arriving raw files with Structured Streaming.
 
-``FirstPerKeyLanding`` reads a table's files as a file stream and, in each micro-batch
-(``foreachBatch``):
-
-1. applies an optional row filter (flagged rows never claim a key);
-2. keeps the first row per key within the batch, by (file name, file path, row index), so the
-   choice does not depend on how Spark split or shuffled the batch;
-3. drops keys already accepted by earlier batches: the key column of batches with a smaller id
-   is probed with this batch's keys (a semi-join the planner can broadcast), and the few hits
-   are anti-joined away;
-4. types the surviving rows and writes them to ``<target>/batch_id=<id>`` with overwrite.
+Each micro-batch keeps its first row per key and writes it, typed and with its position in file
+order, to ``<target>/batch_id=<id>``. The landed table is read as the first row per key over all
+batches. So it does not matter in which order files arrive or how they are batched, and a batch
+costs the same however much has landed before.
 
 A micro-batch that is replayed after a crash sees the same files (they are recorded in the
-checkpoint's offset log before the batch runs) and rewrites its own folder, so the landed table
-is exactly-once; the checkpoint's file log is the record of merged files that lets a restart
-resume. When files arrive in name order the landed table equals first-per-key over all files.
-
-Per-batch aggregates written the same way (``<folder>/batch_id=<id>``) let running results —
-attendance rates, subject means — be maintained incrementally and read by summing the deltas.
+checkpoint's offset log before the batch runs) and rewrites its own folder, so every file counts
+exactly once; the checkpoint's file log lets a restart resume.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veredas.operators.dedup import keep_first_per_key
@@ -35,18 +23,21 @@ from veredas.sources.raw import ORDER_COL, file_order, table_path
 
 BATCH_COL = "batch_id"
 
+#: Spark's file source skips files much older than the newest one it has seen. Nothing is that old.
+ANY_AGE = "36500d"
+
 
 def stream_source(
     spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """File stream of table ``name`` under ``source_dir``: the folder ``<name>.parquet/`` when
     the table is a folder of part files, else every ``<name>*.parquet`` file of ``source_dir``.
-    Each row carries its ``_source_order``."""
+    Files of any age are read. Each row carries its ``_source_order``."""
     path = table_path(source_dir, name)
     static = spark.read.parquet(path)
     files = static.inputFiles()
     is_single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-    reader = spark.readStream.schema(static.schema)
+    reader = spark.readStream.schema(static.schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_single_file:
@@ -56,71 +47,30 @@ def stream_source(
     return stream.select(*static.columns, file_order().alias(ORDER_COL))
 
 
-def read_batches(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """Rows written by micro-batches to ``folder`` (all, or those of batches before ``before``);
-    None when nothing was written yet."""
+def land_first_per_key(
+    stream: DataFrame,
+    key: str,
+    typer: Callable[[DataFrame], DataFrame],
+    target: str,
+    checkpoint: str,
+    row_filter: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> StreamingQuery:
+    """Lands every file not yet processed, then stops. Rows that ``row_filter`` drops never claim
+    a key; ``typer`` has to keep ``_source_order``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        first = keep_first_per_key(row_filter(batch), [key], ORDER_COL)
+        typer(first).write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def landed_table(spark: SparkSession, target: str, key: str) -> DataFrame | None:
+    """The first row per ``key``, in file order, of all that has landed; None before anything
+    has."""
     try:
-        df = spark.read.parquet(folder)
+        landed = spark.read.parquet(target)
     except AnalysisException:
         return None
-    if before is not None:
-        df = df.where(F.col(BATCH_COL) < before)
-    return df
-
-
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Idempotent write of one micro-batch's output: a replay overwrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{folder}/{BATCH_COL}={batch_id}")
-
-
-@dataclass
-class FirstPerKeyLanding:
-    """Streaming landing of one table into ``target`` keeping the first row per ``key``."""
-
-    key: str
-    typer: Callable[[DataFrame], DataFrame]
-    target: str
-    row_filter: Callable[[DataFrame], DataFrame] | None = None
-    drop_columns: tuple[str, ...] = ()
-    on_batch: Callable[[DataFrame, int], None] | None = None
-
-    def accept(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of this batch whose key is new, first per key in file order, typed."""
-        spark = batch.sparkSession
-        rows = self.row_filter(batch) if self.row_filter else batch
-        first = keep_first_per_key(rows, [self.key], ORDER_COL)
-        earlier = read_batches(spark, self.target, before=batch_id)
-        if earlier is not None:
-            # Probe the accepted history with this batch's keys (small, broadcastable) so the
-            # history's key column is scanned once and never shuffled.
-            seen = earlier.select(self.key).join(first.select(self.key), self.key, "left_semi")
-            first = first.join(seen, self.key, "left_anti")
-        typed = self.typer(first).drop(ORDER_COL)
-        return typed.drop(*self.drop_columns) if self.drop_columns else typed
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its keys probe the history); keep it for the batch's duration.
-        batch.persist()
-        try:
-            write_batch(self.accept(batch, batch_id), self.target, batch_id)
-        finally:
-            batch.unpersist()
-        if self.on_batch is not None:
-            landed = batch.sparkSession.read.parquet(f"{self.target}/{BATCH_COL}={batch_id}")
-            self.on_batch(landed, batch_id)
-
-    def run(
-        self,
-        stream: DataFrame,
-        checkpoint: str,
-        available_now: bool = True,
-    ) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
-
-
-def landed_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The landed table without the batch column."""
-    df = read_batches(spark, target)
-    return None if df is None else df.drop(BATCH_COL)
+    return keep_first_per_key(landed, [key], ORDER_COL).drop(BATCH_COL, ORDER_COL)

@@ -1,7 +1,7 @@
 """Streaming jobs of the school domain: attendance landing with running attendance rates,
 running subject means of mock-exam results, and the incremental merge of all nine curated
-tables. Each job takes a source folder and a work folder (progress checkpoints and output);
-rerunning with the same work folder resumes where the last run stopped."""
+tables. Each job takes a source folder and a work folder for its progress and output. Called
+again, with the same work folder or for the same source, it resumes where it stopped."""
 
 from __future__ import annotations
 
@@ -14,165 +14,81 @@ from veredas.functions import round_half_away
 from veredas.plans import dictionaries as D
 from veredas.plans.cleaning import RECONCILED, ROW_FILTERS, SOURCES, TABLES, TEACHER_NAME_COLUMN, TYPERS
 from veredas.plans.curation import SchoolDataset
-from veredas.session import run_folder
-from veredas.streaming.landing import (
-    BATCH_COL,
-    FirstPerKeyLanding,
-    landed_table,
-    read_batches,
-    stream_source,
-    write_batch,
-)
-
-
-def _landing(source: str, target: str, on_batch=None) -> FirstPerKeyLanding:
-    curated, key, spec = TABLES[source]
-    typer = TYPERS.get(source, spec)
-    return FirstPerKeyLanding(
-        key=key,
-        typer=typer,
-        target=target,
-        row_filter=ROW_FILTERS.get(source),
-        drop_columns=(TEACHER_NAME_COLUMN,) if curated in RECONCILED else (),
-        on_batch=on_batch,
-    )
+from veredas.session import job_folder
+from veredas.streaming.landing import land_first_per_key, landed_table, stream_source
 
 
 def run_landing(
-    spark: SparkSession,
-    source_dir: str,
-    source: str,
-    work_dir: str,
-    max_files_per_trigger: int | None = None,
-    on_batch=None,
+    spark: SparkSession, source_dir: str, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Lands every file of ``source`` not yet merged into ``<work_dir>/tables/<curated>`` and
     returns the landed table."""
-    curated = TABLES[source][0]
+    curated, key, spec = TABLES[source]
     target = f"{work_dir}/tables/{curated}"
-    landing = _landing(source, target, on_batch)
-    stream = stream_source(spark, source_dir, source, max_files_per_trigger)
-    landing.run(stream, f"{work_dir}/checkpoints/{curated}").awaitTermination()
-    return landed_table(spark, target)
-
-
-# --------------------------------------------------------------------------------------------
-# Attendance
-# --------------------------------------------------------------------------------------------
-
-
-def _attendance_deltas(work_dir: str):
-    folder = f"{work_dir}/deltas/attendance_rate"
-
-    def on_batch(landed: DataFrame, batch_id: int) -> None:
-        attended = F.coalesce(F.col("status_presenca").isin(*D.ATTENDED), F.lit(False)).cast("long")
-        delta = landed.groupBy("aluno_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(attended).alias("attended")
-        )
-        write_batch(delta, folder, batch_id)
-
-    return folder, on_batch
+    land_first_per_key(
+        stream_source(spark, source_dir, source, max_files_per_trigger),
+        key,
+        TYPERS.get(source, spec),
+        target,
+        f"{work_dir}/checkpoints/{curated}",
+        ROW_FILTERS.get(source, lambda df: df),
+    ).awaitTermination()
+    landed = landed_table(spark, target, key)
+    return landed.drop(TEACHER_NAME_COLUMN) if curated in RECONCILED else landed
 
 
 def stream_land_attendance(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Attendance files streamed into the curated attendance table: cleaned, first row per
     ``presenca_id`` in file order, exactly once across restarts."""
-    work = work_dir or run_folder(spark, "stream_attendance")
+    work = work_dir or job_folder(spark, "stream_attendance", source_dir)
     return run_landing(spark, source_dir, "presencas_aulas", work, max_files_per_trigger)
 
 
 def stream_attendance_rate(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per-student attendance rates maintained while attendance files stream in: each batch
-    writes per-student deltas of accepted rows; the current rates sum the deltas."""
-    work = work_dir or run_folder(spark, "stream_attendance_rate")
-    folder, on_batch = _attendance_deltas(work)
-    run_landing(spark, source_dir, "presencas_aulas", work, max_files_per_trigger, on_batch)
-    deltas = read_batches(spark, folder)
-    return deltas.groupBy("aluno_id").agg(
-        F.sum("n").cast("long").alias("n_presencas"),
-        (F.sum("attended") / F.sum("n")).alias("taxa_presenca"),
+    """Per-student attendance rates over all attendance files landed so far. Rates come from the
+    landed rows, so a row that an earlier file replaces later on is counted once and right."""
+    work = work_dir or job_folder(spark, "stream_attendance_rate", source_dir)
+    landed = run_landing(spark, source_dir, "presencas_aulas", work, max_files_per_trigger)
+    attended = F.coalesce(F.col("status_presenca").isin(*D.ATTENDED), F.lit(False)).cast("double")
+    return landed.groupBy("aluno_id").agg(
+        F.count(F.lit(1)).alias("n_presencas"), F.avg(attended).alias("taxa_presenca")
     )
 
 
-# --------------------------------------------------------------------------------------------
-# Results by subject
-# --------------------------------------------------------------------------------------------
-
-
 def stream_results_by_subject(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Mean mock-exam score per exam subject maintained while result files stream in, against
-    the curated exam table held fixed. Each batch writes per-subject sums of its accepted
-    results; the current means sum them."""
-    work = work_dir or run_folder(spark, "stream_results")
-    folder = f"{work}/deltas/results_by_subject"
-    # The exam table is held fixed for the whole stream: curate it once, not per micro-batch.
-    exams = SchoolDataset(spark, source_dir).curated("simulados").select("simulado_id", "materia").persist()
-
-    def on_batch(landed: DataFrame, batch_id: int) -> None:
-        graded = landed.where(F.col("nota").isNotNull()).select("simulado_id", "nota")
-        delta = graded.join(exams, "simulado_id", "inner").groupBy("materia").agg(
-            F.sum("nota").alias("total"), F.count(F.lit(1)).alias("n")
-        )
-        write_batch(delta, folder, batch_id)
-
-    try:
-        run_landing(spark, source_dir, "resultados_simulados", work, max_files_per_trigger, on_batch)
-    finally:
-        exams.unpersist()
-    deltas = read_batches(spark, folder)
-    out = deltas.groupBy("materia").agg(F.sum("total").alias("_t"), F.sum("n").alias("provas"))
-    return out.where(F.col("provas") > 0).select(
-        "materia",
-        round_half_away(F.col("_t") / F.col("provas"), 1).alias("nota_media"),
-        F.col("provas").cast("long"),
-    ).orderBy(F.col("nota_media").desc())
-
-
-# --------------------------------------------------------------------------------------------
-# All curated tables
-# --------------------------------------------------------------------------------------------
+    """Mean mock-exam score per exam subject over all result files landed so far, best first,
+    against the curated exam table."""
+    work = work_dir or job_folder(spark, "stream_results", source_dir)
+    landed = run_landing(spark, source_dir, "resultados_simulados", work, max_files_per_trigger)
+    exams = SchoolDataset(spark, source_dir).curated("simulados").select("simulado_id", "materia")
+    per_exam = (
+        landed.where(F.col("nota").isNotNull())
+        .groupBy("simulado_id")
+        .agg(F.sum("nota").alias("total"), F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_exam.join(exams, "simulado_id")
+        .groupBy("materia")
+        .agg(round_half_away(F.sum("total") / F.sum("n"), 1).alias("nota_media"), F.sum("n").alias("provas"))
+        .orderBy(F.col("nota_media").desc())
+    )
 
 
 def upsert_curated_tables(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merges raw files not yet merged into the nine curated tables under
-    ``<work_dir>/tables``; a key already present is never replaced. Returns (table, n_rows)."""
-    work = work_dir or run_folder(spark, "upsert")
+    """Merges raw files not yet merged into the nine curated tables under ``<work_dir>/tables``.
+    Returns (table, n_rows)."""
+    work = work_dir or job_folder(spark, "upsert", source_dir)
     parts = []
     for source in SOURCES:
         table = run_landing(spark, source_dir, source, work, max_files_per_trigger)
-        curated = TABLES[source][0]
-        parts.append(
-            table.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
-                F.lit(curated).alias("table"), "n_rows"
-            )
-        )
+        n_rows = F.count(F.lit(1)).alias("n_rows")
+        parts.append(table.agg(n_rows).select(F.lit(TABLES[source][0]).alias("table"), "n_rows"))
     return reduce(DataFrame.unionByName, parts)
-
-
-__all__ = [
-    "BATCH_COL",
-    "stream_attendance_rate",
-    "stream_land_attendance",
-    "stream_results_by_subject",
-    "upsert_curated_tables",
-]
