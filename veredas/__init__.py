@@ -15,6 +15,7 @@ Subpackages:
 * ``plans``      the school domain: dictionaries, column specifications, curation, audits,
   analyses and the propensity model, each as a function of ``(spark, source_dir)``.
 * ``streaming``  incremental landing of arriving files and running aggregates over them.
+* ``llm``        jobs that prepare text for training language models, on their own.
 """
 
 __version__ = "0.1.0"
