@@ -52,7 +52,7 @@ def duckdb_views(source_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for t in SCHOOL_TABLES:
+    for t in [*SCHOOL_TABLES, "manifest"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     return con
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from veredas.plans import propensity as P
 
 
-def test_logistic_fit_matches_newton_optimum(spark, sf01):
-    feats = P.student_features(spark, sf01).cache()
+def test_logistic_fit_matches_newton_optimum(spark, odd):
+    feats = P.student_features(spark, odd).cache()
     prep = P._full_preparation(feats)
     fitted = P.fit_logistic_model(feats, prep)
     design = feats.select(
@@ -32,7 +32,7 @@ def test_logistic_fit_matches_newton_optimum(spark, sf01):
     p_exact = 1 / (1 + np.exp(-xa @ beta))
     got = P.score_logistic(feats, fitted).select("p").toPandas()["p"].to_numpy()
     assert np.abs(got - p_exact).max() < 1e-4
-    assert np.allclose(fitted.coefficients, beta[:-1], rtol=1e-3, atol=1e-4)
+    assert np.allclose(fitted.coefficients, beta[:-1], rtol=1e-4, atol=1e-9)
 
 
 def test_folds_are_stratified_and_stable(spark, sf01):

@@ -144,8 +144,12 @@ def profile_completeness(
     return out.select("table", "n_rows", "declared_rows", status.alias("status"))
 
 
-# Without a manifest every source is undeclared.
-SOURCE_COMPLETENESS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS \"table\", count(*) AS n_rows, CAST(NULL AS BIGINT) AS declared_rows, 'undeclared' AS status FROM {t}"
-    for t in SOURCES
-)
+# SQL (DuckDB, raw tables and the manifest as views) stating what ``profile_completeness`` returns.
+SOURCE_COMPLETENESS_SQL = f"""
+WITH actual AS ({" UNION ALL ".join(f"SELECT '{t}' AS name, count(*) AS n_rows FROM {t}" for t in SOURCES)}),
+     declared AS (SELECT trim("table") AS name, sum(declared_rows)::BIGINT AS declared_rows FROM manifest GROUP BY 1)
+SELECT name AS "table", n_rows, declared_rows,
+       CASE WHEN declared_rows IS NULL THEN 'undeclared' WHEN n_rows >= declared_rows THEN 'complete'
+            ELSE 'truncated' END AS status
+FROM actual LEFT JOIN declared USING (name)
+"""
