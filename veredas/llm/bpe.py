@@ -7,7 +7,8 @@ distinct word is encoded once, and its ids go back to the pages that asked. A pa
 ids of its texts together by position.
 
 Pages keep the exchange small: a word crosses it once per page and not once per occurrence, and
-its ids return in the order in which the page can list its words again.
+its ids return in the order in which the page can list its words again. White space and special
+tokens, of which there are few kinds, are encoded on the spot.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from veredas.llm.common import read_table
-from veredas.llm.tokens import PartEncoder, tokenizer_json
+from veredas.llm.common import arrays, read_table
+from veredas.llm.tokens import part_encoder, tokenizer_json
 
 SPACE = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
 #: A run of other characters with the space before it; white space that is left over.
 WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
-PAGE_CHARS = 16_000_000
+PAGE_CHARS = 8_000_000
 
 
 class WordSplitter:
@@ -46,10 +48,23 @@ class WordSplitter:
     def split(self, text: str) -> list[str]:
         if self.special and self.special.search(text):
             parts = self.special.split(text)
-            return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else WORDS.findall(part))]
+            return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words(part))]
+        return self.words(text)
+
+    @staticmethod
+    def words(text: str) -> list[str]:
+        # Where all white space is single spaces and line ends between words, cutting there gives
+        # the same words in a fraction of the time.
+        if len(text.split()) == text.count(" ") + text.count("\n") + 1 and "\0" not in text:
+            return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return WORDS.findall(text)
 
 
+@lru_cache(maxsize=2)
+def word_splitter(definition: str) -> WordSplitter:
+    return WordSplitter(definition)
+
+
 def pages(batches: Iterator[pa.RecordBatch], page_chars: int) -> Iterator[tuple[int, list, list[str]]]:
     """The partition's documents as (page number, ids, texts), each page of ``page_chars``
     characters or one document more."""
@@ -66,16 +81,12 @@ def pages(batches: Iterator[pa.RecordBatch], page_chars: int) -> Iterator[tuple[
         yield page, ids, texts
 
 
-def dealt_words(words: set[str], buckets: int) -> list[list[str]]:
-    """Per bucket, its share of ``words`` in order."""
-    dealt: list[list[str]] = [[] for _ in range(buckets)]
-    for word in sorted(words):
-        dealt[zlib.crc32(word.encode("utf-8", "replace")) % buckets].append(word)
-    return dealt
-
-
-def checksum(words: list[str]) -> int:
-    return zlib.crc32("\0".join(words).encode("utf-8", "replace"))
+def dealt_words(words: set[str], buckets: int) -> list[bytes]:
+    """Per bucket, its share of ``words`` in order, one a line. White space is left out."""
+    dealt: list[list[bytes]] = [[] for _ in range(buckets)]
+    for word in sorted(w.encode("utf-8", "replace") for w in words if not w.isspace()):
+        dealt[zlib.crc32(word) % buckets].append(word)
+    return [b"\n".join(share) for share in dealt]
 
 
 def encode_texts(
@@ -93,29 +104,31 @@ def encode_texts(
     texts = docs.select(id_col, text_col)
     id_type = to_arrow_type(docs.schema[id_col].dataType)
 
+    def distinct_words(page_texts: list[str]) -> set[str]:
+        splitter = word_splitter(definition)
+        return set().union(*(splitter.split(t) for t in page_texts))
+
     def page_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordSplitter(definition)
         for page, _, page_texts in pages(batches, page_chars):
-            words: set[str] = set()
-            for text in page_texts:
-                words.update(splitter.split(text))
-            dealt = {b: w for b, w in enumerate(dealt_words(words, buckets)) if w}
-            yield pa.RecordBatch.from_pydict(
-                {"page": [page] * len(dealt), "bucket": [*dealt], "words": [*dealt.values()]},
-                pa.schema({"page": pa.int64(), "bucket": pa.int32(), "words": pa.list_(pa.string())}),
-            )
+            dealt = {b: zstandard.compress(w) for b, w in enumerate(dealt_words(distinct_words(page_texts), buckets)) if w}
+            if dealt:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([page] * len(dealt)), pa.array(dealt.keys(), pa.int32()), pa.array(dealt.values())],
+                    ["page", "bucket", "words"],
+                )
 
     def encoded_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # All occurrences of a word are in this task, so nothing it remembers may be forgotten.
-        encoder = PartEncoder(definition, max_remembered=1 << 62)
+        # All pages' requests for a word are in this task: the encoder has to remember its words,
+        # and none of other tasks.
+        encoder = part_encoder(definition)
+        encoder.known.clear()
         for batch in batches:
-            rows = []
-            for page, bucket, words in zip(*batch.columns):
-                words = words.as_py()
-                found = encoder.encode_parts(words)
-                rows.append((page.as_py(), bucket.as_py(), checksum(words), np.array([len(f) // 4 for f in found], "<u4").tobytes(), b"".join(found)))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["page", "bucket", "checksum", "sizes", "ids"])
+            for page, bucket, packed in zip(*batch.columns):
+                words = zstandard.decompress(packed.as_py())
+                found = encoder.encode_parts(words.decode().split("\n"))
+                sizes = np.array([len(f) // 4 for f in found], "<u4").tobytes()
+                row = page.as_py(), bucket.as_py(), zlib.crc32(words), zstandard.compress(sizes), zstandard.compress(b"".join(found))
+                yield pa.RecordBatch.from_pylist([dict(zip(answer.names, row))], answer)
 
     def page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor()
@@ -124,30 +137,31 @@ def encode_texts(
             yield pa.RecordBatch.from_arrays([pa.array([page] * len(ids)), pa.array(ids, id_type), pa.array(packed)], ["page", "id", "packed"])
 
     def joined(left: pa.Table, right: pa.Table) -> pa.Table:
-        splitter, unpacker = WordSplitter(definition), zstandard.ZstdDecompressor()
-        texts = [unpacker.decompress(p.as_py()).decode() for p in left["packed"]]
-        words: set[str] = set()
-        for text in texts:
-            words.update(splitter.split(text))
+        texts = [zstandard.decompress(p.as_py()).decode() for p in left["packed"]]
+        words = distinct_words(texts)
         dealt = dealt_words(words, buckets)
         ids_of: dict[str, bytes] = {}
         for row in right.to_pylist():
             own = dealt[row["bucket"]]
-            if checksum(own) == row["checksum"]:
-                ends = np.cumsum(np.frombuffer(row["sizes"], "<u4"), dtype=np.int64) * 4
-                ids_of.update(zip(own, (row["ids"][a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+            if zlib.crc32(own) == row["checksum"]:
+                ends = np.cumsum(np.frombuffer(zstandard.decompress(row["sizes"]), "<u4"), dtype=np.int64) * 4
+                ids, ends = zstandard.decompress(row["ids"]), ends.tolist()
+                ids_of.update(zip(own.decode().split("\n"), (ids[a:b] for a, b in zip([0, *ends], ends))))
         if missing := [w for w in words if w not in ids_of]:
-            ids_of.update(zip(missing, PartEncoder(definition).encode_parts(missing)))
+            ids_of.update(zip(missing, part_encoder(definition).encode_parts(missing)))
+        del words, dealt
+        splitter = word_splitter(definition)
         found = [b"".join(map(ids_of.__getitem__, splitter.split(t))) for t in texts]
         offsets = np.cumsum([0, *(len(f) // 4 for f in found)])
         values = pa.array(np.frombuffer(b"".join(found), "<i4"))
         return pa.table({id_col: left["id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)})
 
+    answer = pa.schema({"page": pa.int64(), "bucket": pa.int32(), "checksum": pa.int64(), "sizes": pa.binary(), "ids": pa.binary()})
     id_sql = docs.schema[id_col].dataType.simpleString()
     dictionary = (
-        texts.mapInArrow(page_words, "page bigint, bucket int, words array<string>")
+        texts.mapInArrow(page_words, "page bigint, bucket int, words binary")
         .repartition(buckets, "bucket")
-        .mapInArrow(encoded_words, "page bigint, bucket bigint, checksum bigint, sizes binary, ids binary")
+        .mapInArrow(encoded_words, "page bigint, bucket int, checksum bigint, sizes binary, ids binary")
     )
     return (
         texts.mapInArrow(page_texts, f"page bigint, id {id_sql}, packed binary")
@@ -178,7 +192,7 @@ def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids") -> Dat
     pieces = piece_table(definition)
 
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(pieces.__getitem__, i.as_py() or ())).decode("utf-8", "replace") for i in ids], pa.string())
+        return pa.array([b"".join(map(pieces.__getitem__, i.tolist())).decode("utf-8", "replace") for i in arrays(ids)], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(ids_col))
 

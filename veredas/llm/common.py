@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,3 +45,10 @@ def labelled_texts(
     drawn = labels.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), *labels.columns).limit(max_labelled)
     texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.join(F.broadcast(drawn), id_col)
+
+
+def arrays(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """The lists of a column of numbers as NumPy arrays, without a copy; null lists are empty."""
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        values, offsets = chunk.values.to_numpy(), chunk.offsets.to_numpy()
+        yield from (values[a:b] for a, b in zip(offsets[:-1], offsets[1:]))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veredas.llm.common import materialised, read_table
+from veredas.llm.common import arrays, materialised, read_table
 from veredas.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -70,13 +70,6 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def arrays(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """The lists of a column as NumPy arrays, without a copy."""
-    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
-        values, offsets = chunk.values.to_numpy(), chunk.offsets.to_numpy()
-        yield from (values[a:b] for a, b in zip(offsets[:-1], offsets[1:]))
-
-
 def found_in_one_run(similarity: float, depth: int) -> float:
     """How likely sets of this similarity share a bucket after ``depth`` splits, each by one
     token or, once in 1 / ``SIMILARITY`` - 1, by two."""
