@@ -99,11 +99,13 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10, block_codes
     codes, queries = codes.where("code IS NOT NULL"), queries.where("code IS NOT NULL")
     n_codes, n_queries = (max(1, math.ceil(df.count() / size)) for df, size in ((codes, block_codes), (queries, block_queries)))
 
+    # Blocks are small but long to search. A stated number of partitions keeps adaptive execution
+    # from putting many into one task.
     def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return df.select(
             "id", "code", F.pmod(F.xxhash64("id", "code"), F.lit(n_own)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
-        )
+        ).repartition(2 * n_codes * n_queries, "c", "q")
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         block = block.sort_by([("id", "ascending")])
