@@ -2,6 +2,7 @@
 
 import re
 import time
+from dataclasses import replace
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,3 +60,30 @@ def test_odd_rows(spark):
     got = [(r["doc_id"], r["licenses"]["n_words"], len(r["licenses"]["phrases"])) for r in scan.scan_licenses(docs).collect()]
     assert sorted(got, key=str) == [(1, 0, 0), (1, 0, 0), (None, 100000, 20000)] and time.time() - began < 60
     assert scan.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_identifiers_and_names_need_no_other_word():
+    assert labels("SPDX-License-Identifier: GPL-2.0-only") == [("gpl-2", "tag", 0)]
+    assert labels("License: MPL-2.0") == [("mpl-2", "field", 0)]
+    assert labels("released under the EPL 2.0 license") == [("epl-2", "grant", 0)]
+    assert labels("Creative Commons Attribution 4.0 International License") == [("cc-by", "name", 0)]
+    assert labels("BSD 3-Clause") == [("bsd-3", "name", 0)]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.data())
+def test_every_match_holds_the_keyword_of_its_rule(data):
+    rule = data.draw(st.sampled_from(scan.signature_rules()))
+    form = rule.pattern.pattern.removeprefix(b"(?<= )").removesuffix(b"(?= )")
+    match = b" " + data.draw(st.from_regex(form, fullmatch=True)) + b" "
+    assert rule.pattern.search(match) and rule.keyword.strip() and rule.keyword in match
+
+
+def test_keywords_change_no_detection(monkeypatch):
+    rules = scan.signature_rules()
+    texts = [f"x {short} license, {name}; license {short}" for short, *names in scan.LICENSES.values() for name in names]
+    texts = [re.sub(r"\(([^()|]*)[^()]*\)\??|\[(.)[^]]*\][?*]?|\?", r"\1\2", t) for t in texts]
+    found = [scan.scan_text(t) for t in texts]
+    monkeypatch.setattr(scan, "signature_rules", lambda: [replace(rule, keyword=b"") for rule in rules])
+    monkeypatch.setattr(scan, "keywords", lambda: {b""})
+    assert found == [scan.scan_text(t) for t in texts] and all(f["detections"] for f in found)

@@ -2,8 +2,8 @@
 
 Texts are reduced to lower-case words. Exact phrases are listed wherever their words stand
 together. Beyond these, some hundreds of signature rules, one per licence and kind of statement,
-run as regular expressions over the words: a text is searched only if it holds a word that every
-rule needs, and a rule runs only if its own keyword is there. Where detections overlap, one that
+run as regular expressions over the words: a rule runs only if the text holds its keyword, a piece
+of text that all its matches share. Where detections overlap, one that
 lies inside another of at least its priority is dropped, so that "GNU Lesser General Public
 License" is not also reported as the General Public License.
 """
@@ -27,77 +27,74 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Per label: keyword, full name and short identifier as they read in lower-case words.
+#: Per label: short identifier and full names as they read in lower-case words.
 LICENSES = {
-    "afl-3": ("academic", "academic free license( version)?( v)? 3( 0)?", "afl 3 0"),
-    "agpl-3": ("affero", "(gnu )?affero general public license( version 3| v3)?( 0)?", "agpl 3 0( only| or later)?"),
-    "apache-1": ("apache", "apache( software)? license( version)? 1 [01]", "apache 1 [01]"),
-    "apache-2": ("apache", "apache( software)? license( version)? 2( 0)?", "apache 2 0"),
-    "artistic-1": ("artistic", "artistic license( version)? 1( 0)?", "artistic 1 0"),
-    "artistic-2": ("artistic", "artistic license( version)? 2( 0)?", "artistic 2 0"),
-    "beerware": ("beer", "beer ?ware license", "beerware"),
-    "bsd-2": ("bsd", "(simplified|2 clause|two clause|freebsd) (bsd )?license", "bsd 2 clause"),
-    "bsd-3": ("bsd", "(new|modified|revised|3 clause|three clause) bsd license|bsd 3 clause( license)?", "bsd 3 clause"),
-    "bsd-4": ("bsd", "(original|old|4 clause|four clause) bsd license", "bsd 4 clause"),
-    "bsl-1": ("boost", "boost software license( version)?( 1 0)?", "bsl 1 0"),
-    "busl-1": ("business", "business source license( version)?( 1 1)?", "busl 1 1"),
-    "cc-by": ("cc", "cc by( [1-4] [05])?|creative commons attribution( [1-4] [05])?( international)?( public)? license", "cc by [1-4] [05]"),
-    "cc-by-nc": ("nc", "cc by nc( [1-4] [05])?", "cc by nc [1-4] [05]"),
-    "cc-by-nc-nd": ("nd", "cc by nc nd( [1-4] [05])?", "cc by nc nd [1-4] [05]"),
-    "cc-by-nc-sa": ("sa", "cc by nc sa( [1-4] [05])?", "cc by nc sa [1-4] [05]"),
-    "cc-by-nd": ("nd", "cc by nd( [1-4] [05])?", "cc by nd [1-4] [05]"),
-    "cc-by-sa": ("sa", "cc by sa( [1-4] [05])?", "cc by sa [1-4] [05]"),
-    "cc0-1": ("cc0", "cc0( 1 0)?( universal)?( public domain dedication| license)", "cc0 1 0"),
-    "cddl-1": ("common", "common development and distribution license( version)?( 1 [01])?", "cddl 1 [01]"),
-    "cecill-2": ("cecill", "cecill( free software)? license( agreement)?", "cecill 2 [01]"),
-    "cpl-1": ("common", "common public license( version)?( 1 0)?", "cpl 1 0"),
-    "ecl-2": ("educational", "educational community license( version)?( 2 0)?", "ecl 2 0"),
-    "epl-1": ("eclipse", "eclipse public license( version| v)? 1( 0)?", "epl 1 0"),
-    "epl-2": ("eclipse", "eclipse public license( version| v)? 2( 0)?", "epl 2 0"),
-    "eupl-1": ("union", "european union public licen[cs]e( version| v)?( 1 [12])?", "eupl 1 [12]"),
-    "fdl-1": ("documentation", "(gnu )?free documentation license( version 1 [123])?", "gfdl 1 [123]( only| or later)?"),
-    "gpl-2": ("public", "(gnu )?general public license( version| v)? ?2( 0)?", "gpl 2 0( only| or later)?"),
-    "gpl-3": ("public", "(gnu )?general public license( version| v)? ?3( 0)?", "gpl 3 0( only| or later)?"),
-    "gpl": ("public", "gnu general public license", "gpl"),
-    "isc": ("isc", "isc license", "isc"),
-    "lgpl-2": ("public", "(gnu )?(lesser|library) general public license( version| v)? ?2( [01])?", "lgpl 2 [01]( only| or later)?"),
-    "lgpl-3": ("lesser", "(gnu )?lesser general public license( version| v)? ?3( 0)?", "lgpl 3 0( only| or later)?"),
-    "lppl-1": ("latex", "latex project public license( version)?( 1 3c?)?", "lppl 1 3[ac]"),
-    "mit": ("mit", "mit( expat)? license|expat license", "mit"),
-    "mpl-1": ("mozilla", "mozilla public license( version| v)? 1( [01])?", "mpl 1 [01]"),
-    "mpl-2": ("mozilla", "mozilla public license( version| v)? 2( 0)?", "mpl 2 0"),
-    "ms-pl": ("microsoft", "microsoft public license", "ms pl"),
-    "ms-rl": ("microsoft", "microsoft reciprocal license", "ms rl"),
-    "ncsa": ("illinois", "university of illinois( ncsa)? open source license", "ncsa"),
-    "odbl-1": ("database", "open database license( version| v)?( 1 0)?", "odbl 1 0"),
-    "ofl-1": ("font", "(sil )?open font license( version)?( 1 [01])?", "ofl 1 [01]"),
-    "osl-3": ("open", "open software license( version| v)? 3( 0)?", "osl 3 0"),
-    "postgresql": ("postgresql", "postgresql licen[cs]e", "postgresql"),
-    "psf-2": ("python", "python software foundation license( version 2)?", "psf 2 0"),
-    "unlicense": ("unlicense", "the unlicense|unlicense license", "unlicense"),
-    "upl-1": ("universal", "universal permissive license( version| v)?( 1 0)?", "upl 1 0"),
-    "w3c": ("w3c", "w3c software( notice and)? license", "w3c"),
-    "wtfpl": ("want", "do what the f[a-z]* you want to public license", "wtfpl"),
-    "zlib": ("zlib", "zlib( libpng)? license", "zlib"),
+    "afl-3": ("afl 3 0", "academic free license( version)?( v)? 3( 0)?"),
+    "agpl-3": ("agpl 3 0( only| or later)?", "(gnu )?affero general public license( version 3| v3)?( 0)?"),
+    "apache-1": ("apache 1 [01]", "apache( software)? license( version)? 1 [01]"),
+    "apache-2": ("apache 2 0", "apache( software)? license( version)? 2( 0)?"),
+    "artistic-1": ("artistic 1 0", "artistic license( version)? 1( 0)?"),
+    "artistic-2": ("artistic 2 0", "artistic license( version)? 2( 0)?"),
+    "beerware": ("beerware", "beer ?ware license"),
+    "bsd-2": ("bsd 2 clause", "simplified (bsd )?license", "(2|two) clause (bsd )?license", "freebsd (bsd )?license", "bsd 2 clause( license)?"),
+    "bsd-3": ("bsd 3 clause", "(new|modified|revised|3 clause|three clause) bsd license", "bsd 3 clause( license)?"),
+    "bsd-4": ("bsd 4 clause", "(original|old|4 clause|four clause) bsd license", "bsd 4 clause( license)?"),
+    "bsl-1": ("bsl 1 0", "boost software license( version)?( 1 0)?"),
+    "busl-1": ("busl 1 1", "business source license( version)?( 1 1)?"),
+    "cc-by": ("cc by [1-4] [05]", "cc by( [1-4] [05])?", "creative commons attribution( [1-4] [05])?( international)?( public)? license"),
+    "cc-by-nc": ("cc by nc [1-4] [05]", "cc by nc( [1-4] [05])?"),
+    "cc-by-nc-nd": ("cc by nc nd [1-4] [05]", "cc by nc nd( [1-4] [05])?"),
+    "cc-by-nc-sa": ("cc by nc sa [1-4] [05]", "cc by nc sa( [1-4] [05])?"),
+    "cc-by-nd": ("cc by nd [1-4] [05]", "cc by nd( [1-4] [05])?"),
+    "cc-by-sa": ("cc by sa [1-4] [05]", "cc by sa( [1-4] [05])?"),
+    "cc0-1": ("cc0 1 0", "cc0( 1 0)?( universal)?( public domain dedication| license)"),
+    "cddl-1": ("cddl 1 [01]", "common development and distribution license( version)?( 1 [01])?"),
+    "cecill-2": ("cecill 2 [01]", "cecill( free software)? license( agreement)?"),
+    "cpl-1": ("cpl 1 0", "common public license( version)?( 1 0)?"),
+    "ecl-2": ("ecl 2 0", "educational community license( version)?( 2 0)?"),
+    "epl-1": ("epl 1 0", "eclipse public license( version| v)? 1( 0)?"),
+    "epl-2": ("epl 2 0", "eclipse public license( version| v)? 2( 0)?"),
+    "eupl-1": ("eupl 1 [12]", "european union public licen[cs]e( version| v)?( 1 [12])?"),
+    "fdl-1": ("gfdl 1 [123]( only| or later)?", "(gnu )?free documentation license( version 1 [123])?"),
+    "gpl-2": ("gpl 2 0( only| or later)?", "(gnu )?general public license( version| v)? ?2( 0)?"),
+    "gpl-3": ("gpl 3 0( only| or later)?", "(gnu )?general public license( version| v)? ?3( 0)?"),
+    "gpl": ("gpl", "gnu general public license"),
+    "isc": ("isc", "isc license"),
+    "lgpl-2": ("lgpl 2 [01]( only| or later)?", "(gnu )?(lesser|library) general public license( version| v)? ?2( [01])?"),
+    "lgpl-3": ("lgpl 3 0( only| or later)?", "(gnu )?lesser general public license( version| v)? ?3( 0)?"),
+    "lppl-1": ("lppl 1 3[ac]", "latex project public license( version)?( 1 3c?)?"),
+    "mit": ("mit", "mit( expat)? license", "expat license"),
+    "mpl-1": ("mpl 1 [01]", "mozilla public license( version| v)? 1( [01])?"),
+    "mpl-2": ("mpl 2 0", "mozilla public license( version| v)? 2( 0)?"),
+    "ms-pl": ("ms pl", "microsoft public license"),
+    "ms-rl": ("ms rl", "microsoft reciprocal license"),
+    "ncsa": ("ncsa", "university of illinois( ncsa)? open source license"),
+    "odbl-1": ("odbl 1 0", "open database license( version| v)?( 1 0)?"),
+    "ofl-1": ("ofl 1 [01]", "(sil )?open font license( version)?( 1 [01])?"),
+    "osl-3": ("osl 3 0", "open software license( version| v)? 3( 0)?"),
+    "postgresql": ("postgresql", "postgresql licen[cs]e"),
+    "psf-2": ("psf 2 0", "python software foundation license( version 2)?"),
+    "unlicense": ("unlicense", "the unlicense", "unlicense license"),
+    "upl-1": ("upl 1 0", "universal permissive license( version| v)?( 1 0)?"),
+    "w3c": ("w3c", "w3c software( notice and)? license"),
+    "wtfpl": ("wtfpl", "do what the f[a-z]* you want to public license"),
+    "zlib": ("zlib", "zlib( libpng)? license"),
 }
 
-#: Per kind of statement: priority, confidence, and where the full name or identifier stands.
+GRANT = (
+    "(licensed|released|distributed|redistributed|published|provided|available|used) under "
+    "((the|a) )?(terms (and conditions )?of )?(the )?"
+)
+
+#: Per kind of statement: priority, confidence, and where a full name or the identifier stands.
 STATEMENTS = {
-    "tag": (4, 1.0, "spdx license identifier {short}"),
-    "grant": (
-        3,
-        0.95,
-        "(licensed|released|distributed|redistributed|published|provided|available|used) under "
-        "((the|a) )?(terms (and conditions )?of )?(the )?({name}|{short} license)",
-    ),
-    "field": (3, 0.9, "license {short}"),
-    "pointer": (2, 0.8, "(see|accept|copy of|subject to|governed by|according to|terms of) (the )?({name})"),
-    "name": (1, 0.5, "({name})"),
+    "tag": (4, 1.0, ["spdx license identifier {short}"]),
+    "grant": (3, 0.95, [GRANT + "{name}", GRANT + "{short} license"]),
+    "field": (3, 0.9, ["license {short}"]),
+    "pointer": (2, 0.8, ["(see|accept|copy of|subject to|governed by|according to|terms of) (the )?{name}"]),
+    "name": (1, 0.5, ["{name}"]),
 }
 
-#: Every rule's match holds one of these.
-GATES = (b"licen", b" cc ", b" cc0 ")
-
 WORD_BYTES = bytes(
     b if chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" or b >= 0x80 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)
 )
@@ -129,15 +126,29 @@ class Rule:
     pattern: re.Pattern
 
 
+def keyword_of(form: str) -> str:
+    """The longest text that every match of ``form`` holds, where spaces stand around it. The word
+    "license" counts little, as it is in most names. Groups in ``form`` must not be nested."""
+    fixed = re.sub(r"(\([^()]*\)|\[[^]]*\])([?*+]|\{[\d,]+\})?|.[?*+]", "\n", f" {form} ").split("\n")
+    return max(fixed, key=lambda part: len(part.replace("license", "")))
+
+
 @cache
 def signature_rules() -> list[Rule]:
     return [
-        Rule(label, kind, priority, confidence, keyword.encode(), re.compile(f"(?<= )(?:{form.format(name=name, short=short)})(?= )".encode()))
-        for kind, (priority, confidence, form) in STATEMENTS.items()
-        for label, (keyword, name, short) in LICENSES.items()
+        Rule(label, kind, priority, confidence, keyword_of(licence).encode(), re.compile(f"(?<= )(?:{form.format(name=licence, short=licence)})(?= )".encode()))
+        for kind, (priority, confidence, forms) in STATEMENTS.items()
+        for label, (short, *names) in LICENSES.items()
+        for form in forms
+        for licence in (names if "{name}" in form else [short])
     ]
 
 
+@cache
+def keywords() -> frozenset[bytes]:
+    return frozenset(rule.keyword for rule in signature_rules())
+
+
 def uncovered(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
     """``found`` without the spans inside another of higher priority, or inside one of the same
     priority that is longer or comes first."""
@@ -156,8 +167,6 @@ def scan_text(text: str | None) -> dict:
     words = (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
     result = {"n_words": len(words), "phrases": [], "detections": []}
     line = b" " + b" ".join(words) + b" "
-    if not any(g in line for g in GATES):
-        return result
 
     def places(spans):
         """Adds the number of the first word to spans sorted by start."""
@@ -170,10 +179,12 @@ def scan_text(text: str | None) -> dict:
     phrases = [
         (m.start() + 1, label)
         for phrase, label in PHRASES.items()
+        if phrase.encode() in line
         for m in re.finditer(b"(?= " + phrase.encode() + b" )", line)
     ]
     result["phrases"] = [{"label": label, "word": word - 1} for word, _, label in places(sorted(phrases))]
-    found = [(*m.span(), rule) for rule in signature_rules() if rule.keyword in line for m in rule.pattern.finditer(line)]
+    held = {keyword for keyword in keywords() if keyword in line}
+    found = [(*m.span(), rule) for rule in signature_rules() if rule.keyword in held for m in rule.pattern.finditer(line)]
     result["detections"] = [
         {
             "label": rule.label, "statement": rule.statement, "word": word - 1,
