@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from veredas.llm import jaccard_join as near
@@ -66,9 +67,19 @@ def test_large_groups_are_split_and_compared_in_blocks(spark, monkeypatch):
     assert joined(df) == by_brute_force(rows)
 
 
-def test_runs_reach_the_recall():
-    assert near.runs_for(0.999) > near.runs_for(0.9) > 0
-    assert 1 - (1 - near.found_in_one_run(0.8, 3)) ** near.runs_for(0.999) >= 0.999
+@pytest.mark.parametrize("recall", [0.9, 0.99, 0.999])
+def test_runs_and_token_filter_reach_the_recall_at_full_depth(recall):
+    runs, least = near.search_effort(recall)
+    equal = near.simulated_pairs(seed=1)
+    together = np.zeros(equal.shape[1], bool)
+    for run in range(runs):
+        path = np.ones(equal.shape[1], bool)
+        for level in range(near.MAX_DEPTH):
+            path &= equal[near.drawn_tokens(run, level)].any(0)
+        together |= path
+    missed = 1 - (together & (equal.sum(0) >= least)).mean()
+    assert missed <= (1 - recall) * 1.1  # the simulation's own error
+    assert near.search_effort(0.999)[0] > near.search_effort(0.9)[0] > 0
 
 
 @pytest.mark.parametrize("links", [[], [(1, 1)], [(i, i + 1) for i in range(40)], [(9, i) for i in range(20)] + [(30, 31), (None, 3)]])

@@ -14,8 +14,8 @@ towards its group.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -70,25 +70,46 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def found_in_one_run(similarity: float, depth: int) -> float:
-    """How likely sets of this similarity share a bucket after ``depth`` splits, each by one
-    token or, once in 1 / ``SIMILARITY`` - 1, by two."""
-    two = 1 / SIMILARITY - 1
-    found = 1.0
-    for _ in range(depth):
-        found = (1 - two) * similarity * found + two * (1 - (1 - similarity * found) ** 2)
-    return found
+def drawn_tokens(run: int, level: int) -> np.ndarray:
+    """The tokens by which one run splits large buckets of ``level``: one or, once in
+    1 / ``SIMILARITY`` - 1, two."""
+    chance = np.random.default_rng((run, level))
+    return chance.choice(TOKENS, 1 + int(chance.random() < 1 / SIMILARITY - 1), replace=False)
+
+
+def simulated_pairs(seed: int, pairs: int = 400_000) -> np.ndarray:
+    """Which tokens (rows) are equal in pairs of sets (columns) at exactly ``SIMILARITY``."""
+    chance = np.random.default_rng(seed)
+    return np.array([chance.random(pairs, np.float32) < SIMILARITY for _ in range(TOKENS)])
+
 
+def found_in_run(equal: np.ndarray, run: int) -> np.ndarray:
+    """Which pairs still share a bucket of this run after ``MAX_DEPTH`` splits."""
+    return np.all([equal[drawn_tokens(run, level)].any(0) for level in range(MAX_DEPTH)], axis=0)
 
-def runs_for(recall: float, depth: int = 3) -> int:
-    return math.ceil(math.log(1 - recall) / math.log(1 - found_in_one_run(SIMILARITY, depth)))
+
+@cache
+def search_effort(recall: float) -> tuple[int, int]:
+    """How many runs to make, and how many equal tokens to want of a candidate, so that ``recall``
+    of the pairs at exactly ``SIMILARITY`` are found even where all buckets are split to the end.
+
+    All runs draw from the same tokens, so their chances are not independent: they are counted on
+    simulated pairs. The tokens wanted may lose half of what ``recall`` leaves."""
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1")
+    equal = simulated_pairs(seed=0)
+    n_equal = equal.sum(0)
+    least = int(np.quantile(n_equal, (1 - recall) / 2, method="lower"))
+    runs, found = 0, np.zeros(len(n_equal), bool)
+    while (found & (n_equal >= least)).mean() < recall:
+        found |= found_in_run(equal, runs)
+        runs += 1
+    return runs, least
 
 
 def next_paths(run: int, level: int, path: Column) -> list[Column]:
     """Where one run sends a set from ``path``: one path or two, each named after a token."""
-    chance = np.random.default_rng((run, level))
-    tokens = chance.choice(TOKENS, 1 + int(chance.random() < 1 / SIMILARITY - 1), replace=False)
-    return [F.xxhash64(path, F.lit(int(t)), F.get("tokens", F.lit(int(t)))) for t in tokens]
+    return [F.xxhash64(path, F.lit(int(t)), F.get("tokens", F.lit(int(t)))) for t in drawn_tokens(run, level)]
 
 
 def shared_buckets(sets: DataFrame, runs: int) -> DataFrame:
@@ -189,11 +210,9 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
         yield pa.Table.from_batches(open_rows)
 
 
-def similar_tokens(block: pa.Table) -> np.ndarray:
-    """Pairs that may reach ``SIMILARITY``: the share of equal tokens lies within three standard
-    deviations of it."""
+def similar_tokens(block: pa.Table, least: int) -> np.ndarray:
+    """Pairs that may reach ``SIMILARITY``: ``least`` or more of their tokens are equal."""
     tokens = np.stack([*arrays(block["tokens"])])
-    least = TOKENS * SIMILARITY - 3 * math.sqrt(TOKENS * SIMILARITY * (1 - SIMILARITY))
     equal = np.zeros((len(tokens), len(tokens)), np.uint8)
     for column in tokens.T:
         equal += column[:, None] == column
@@ -236,8 +255,11 @@ def join_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         rows.where("key IS NOT NULL").groupBy("key").agg(F.count("*").alias("weight"), F.first("tokens").alias("tokens"))
     )
 
-    buckets = shared_buckets(sets.select("key", "tokens"), runs_for(recall))
-    candidates = compare_blocks(in_blocks(buckets.select("key", "bucket", "size").join(sets, "key"), "bucket"), similar_tokens)
+    runs, least = search_effort(recall)
+    buckets = shared_buckets(sets.select("key", "tokens"), runs)
+    candidates = compare_blocks(
+        in_blocks(buckets.select("key", "bucket", "size").join(sets, "key"), "bucket"), lambda block: similar_tokens(block, least)
+    )
     groups = connected_components(candidates, "key", "towards")
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
 
