@@ -16,6 +16,7 @@ from veredas.llm.tokens import PartEncoder, tokenizer_json
 TEXTS = [
     None, "", " ", "a", "  a  b \n\n c\t", "<|endoftext|>", "a  <|endoftext|>  b", "don't  it's", "x\x1cy \x1f z\x85w", "é é İ Σς ﬁ",
     "a b　 c", "😀😀 ‍", "word " * 30000, "w" * 5000, "tab\t\ttab\r\n", "\x00", "a\n b\n\nc",
+    "a\tb\tc\n\n", "a\xa0b  c", "a\x1cb\x1fc\n\n",
 ]
 ODD_TEXT = st.text(st.sampled_from("ab' \n\t\x1c\x85 ́é1.<|>É "), max_size=40)
 

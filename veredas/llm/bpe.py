@@ -55,7 +55,7 @@ class WordSplitter:
     def words(text: str) -> list[str]:
         # Where all white space is single spaces and line ends between words, cutting there gives
         # the same words in a fraction of the time.
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1 and "\0" not in text:
+        if text and "\0" not in text and " ".join(text.split()) == text.replace("\n", " "):
             return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         return WORDS.findall(text)
 
