@@ -87,3 +87,12 @@ def test_keywords_change_no_detection(monkeypatch):
     monkeypatch.setattr(scan, "signature_rules", lambda: [replace(rule, keyword=b"") for rule in rules])
     monkeypatch.setattr(scan, "keywords", lambda: {b""})
     assert found == [scan.scan_text(t) for t in texts] and all(f["detections"] for f in found)
+
+
+def test_texts_and_headers_without_a_name():
+    assert labels("Redistribution and use in source and binary forms, with or without modification") == [("bsd", "text", 0)]
+    assert labels("Permission is hereby granted, free of charge, to any person") == [("mit", "text", 0)]
+    assert labels("Neither the name of the Example Company nor the names of its contributors\n# may be used to endorse or promote products") == [("bsd-3", "text", 0)]
+    assert labels("Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software") == [("ofl-1", "text", 0)]
+    header = "under the terms of the GNU General Public License as published by\n// the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    assert labels(header) == [("gpl-3", "text", 2)]

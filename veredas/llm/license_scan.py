@@ -1,11 +1,11 @@
 """Finds licence statements in texts, with their places.
 
 Texts are reduced to lower-case words. Exact phrases are listed wherever their words stand
-together. Beyond these, some hundreds of signature rules, one per licence and kind of statement,
-run as regular expressions over the words: a rule runs only if the text holds its keyword, a piece
-of text that all its matches share. Where detections overlap, one that
-lies inside another of at least its priority is dropped, so that "GNU Lesser General Public
-License" is not also reported as the General Public License.
+together. Beyond these, some hundreds of signature rules run as regular expressions over the words:
+for each licence its names in several kinds of statement, and sentences of its text and headers. A
+rule runs only if the text holds its keyword, a piece of text that all its matches share. Where
+detections overlap, one that lies inside another of at least its priority is dropped, so that "GNU
+Lesser General Public License" is not also reported as the General Public License.
 """
 
 from __future__ import annotations
@@ -42,11 +42,11 @@ LICENSES = {
     "bsl-1": ("bsl 1 0", "boost software license( version)?( 1 0)?"),
     "busl-1": ("busl 1 1", "business source license( version)?( 1 1)?"),
     "cc-by": ("cc by [1-4] [05]", "cc by( [1-4] [05])?", "creative commons attribution( [1-4] [05])?( international)?( public)? license"),
-    "cc-by-nc": ("cc by nc [1-4] [05]", "cc by nc( [1-4] [05])?"),
-    "cc-by-nc-nd": ("cc by nc nd [1-4] [05]", "cc by nc nd( [1-4] [05])?"),
-    "cc-by-nc-sa": ("cc by nc sa [1-4] [05]", "cc by nc sa( [1-4] [05])?"),
-    "cc-by-nd": ("cc by nd [1-4] [05]", "cc by nd( [1-4] [05])?"),
-    "cc-by-sa": ("cc by sa [1-4] [05]", "cc by sa( [1-4] [05])?"),
+    "cc-by-nc": ("cc by nc [1-4] [05]", "cc by nc( [1-4] [05])?", "creative commons attribution non ?commercial( [1-4] [05])?( international| unported)?( public)?( license)?"),
+    "cc-by-nc-nd": ("cc by nc nd [1-4] [05]", "cc by nc nd( [1-4] [05])?", "creative commons attribution non ?commercial no ?deriv[a-z]*( [1-4] [05])?( international| unported)?( public)?( license)?"),
+    "cc-by-nc-sa": ("cc by nc sa [1-4] [05]", "cc by nc sa( [1-4] [05])?", "creative commons attribution non ?commercial share ?alike( [1-4] [05])?( international| unported)?( public)?( license)?"),
+    "cc-by-nd": ("cc by nd [1-4] [05]", "cc by nd( [1-4] [05])?", "creative commons attribution no ?deriv[a-z]*( [1-4] [05])?( international| unported)?( public)?( license)?"),
+    "cc-by-sa": ("cc by sa [1-4] [05]", "cc by sa( [1-4] [05])?", "creative commons attribution share ?alike( [1-4] [05])?( international| unported)?( public)?( license)?"),
     "cc0-1": ("cc0 1 0", "cc0( 1 0)?( universal)?( public domain dedication| license)"),
     "cddl-1": ("cddl 1 [01]", "common development and distribution license( version)?( 1 [01])?"),
     "cecill-2": ("cecill 2 [01]", "cecill( free software)? license( agreement)?"),
@@ -81,18 +81,188 @@ LICENSES = {
     "zlib": ("zlib", "zlib( libpng)? license"),
 }
 
+#: Per label: sentences from the licence's own text, or from the header it asks for in files. "bsd"
+#: and "epl" stand for sentences that several versions share.
+SENTENCES = {
+    "afl-3": [
+        "this academic free license the license applies to any original work of authorship",
+    ],
+    "agpl-3": [
+        "(terms of the )?gnu affero general public license as published by the free software foundation( either)? version 3( of the license)?( or any later version| or at your option any later version)?",
+        "the gnu affero general public license is a free copyleft license for software and other kinds of works",
+        "your modified version must prominently offer all users interacting with it remotely through a computer network",
+    ],
+    "apache-1": [
+        "this product includes software developed by the apache (software foundation|group)",
+    ],
+    "apache-2": [
+        "you may obtain a copy of the license at( http| https)? www apache org licenses license 2 0",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an",
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable (copyright|patent)",
+        "any contribution intentionally submitted for inclusion in the work by you to the licensor shall be under the terms and conditions of this license",
+    ],
+    "artistic-1": [
+        "the copyright holder maintains some semblance of artistic control over the development of the package",
+    ],
+    "artistic-2": [
+        "this license establishes the terms under which a given free software package may be copied",
+    ],
+    "beerware": [
+        "as long as you retain this notice you can do whatever you want with this stuff",
+        "you think this stuff is worth it you can buy me a beer in return",
+    ],
+    "bsd": [
+        "redistribution and use in source and binary forms( with or without modification are permitted)?",
+        "redistributions of source code must retain the above copyright notice( this list of conditions and the following disclaimer)?",
+        "redistributions in binary form must reproduce the above copyright notice( this list of conditions and the following disclaimer)?",
+    ],
+    "bsd-2": [
+        "the views and conclusions contained in the software and documentation are those of the authors and should not be interpreted as representing official policies",
+    ],
+    "bsd-3": [
+        "neither the names? of( [^ ]+){1,15} nor the names of (its|their|any) contributors may be used to endorse or promote products",
+    ],
+    "bsd-4": [
+        "all advertising materials mentioning features or use of this software must display the following acknowledge?ment",
+    ],
+    "bsl-1": [
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+        "machine executable object code generated by a source language processor",
+    ],
+    "busl-1": [
+        "the licensor hereby grants you the right to copy modify create derivative works redistribute and make non production use of the licensed work",
+    ],
+    "cc0-1": [
+        "has waived all copyright and related or neighboring rights to",
+        "the person who associated a work with this deed has dedicated the work to the public domain",
+    ],
+    "cddl-1": [
+        "the contents of this file are subject to the terms of the common development and distribution license",
+    ],
+    "cecill-2": [
+        "governed by the cecill license under french law and abiding by the rules of distribution of free software",
+    ],
+    "cpl-1": [
+        "the accompanying program is provided under the terms of this common public license",
+    ],
+    "epl": [
+        "the accompanying program is provided under the terms of this eclipse public license",
+    ],
+    "epl-1": [
+        "this program and the accompanying materials are made available under the terms of the eclipse public license (v1|v 1|version 1|1) 0",
+    ],
+    "epl-2": [
+        "this program and the accompanying materials are made available under the terms of the eclipse public license (v2|v 2|version 2|2) 0",
+    ],
+    "eupl-1": [
+        "this european union public licence the [^ ]*eupl[^ ]* applies to the work",
+    ],
+    "fdl-1": [
+        "permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license",
+        "no invariant sections( with)? no front cover texts and( with)? no back cover texts",
+        "the purpose of this license is to make a manual textbook or other functional and useful document free in the sense of freedom",
+    ],
+    "gpl": [
+        "when we speak of free software we are referring to freedom not price",
+    ],
+    "gpl-2": [
+        "(terms of the )?gnu general public license( version 2)? as published by the free software foundation( either)? version 2( of the license)?( or any later version| or at your option any later version)?",
+        "the licenses for most software are designed to take away your freedom to share and change it",
+        "you may copy and distribute verbatim copies of the program s source code as you receive it",
+    ],
+    "gpl-3": [
+        "(terms of the )?gnu general public license( version 3)? as published by the free software foundation( either)? version 3( of the license)?( or any later version| or at your option any later version)?",
+        "the gnu general public license is a free copyleft license for software and other kinds of works",
+        "the licenses for most software and other practical works are designed to take away your freedom to share and change the works",
+        "you may convey verbatim copies of the program s source code as you receive it",
+    ],
+    "isc": [
+        "permission to use copy modify (and|and or) distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "lgpl-2": [
+        "(terms of the )?gnu (lesser|library) general public license as published by the free software foundation( either)? version 2( 1)?( of the license)?( or any later version| or at your option any later version)?",
+        "designed to work with the library by being compiled or linked with it is called a",
+    ],
+    "lgpl-3": [
+        "(terms of the )?gnu lesser general public license as published by the free software foundation( either)? version 3( of the license)?( or any later version| or at your option any later version)?",
+        "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license",
+    ],
+    "lppl-1": [
+        "this work may be distributed and or modified under the conditions of the latex project public license",
+        "this work has the lppl maintenance status",
+    ],
+    "mit": [
+        "permission is hereby granted free of charge( to any person obtaining a copy of this software and associated documentation files)?",
+        "to deal in the software without restriction including without limitation the rights",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    ],
+    "mpl-1": [
+        "the contents of this file are subject to the (mozilla|netscape) public license version 1 [01]",
+    ],
+    "mpl-2": [
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+        "if a copy of the mpl was not distributed with this file you can obtain one at",
+    ],
+    "ms-pl": [
+        "this license governs use of the accompanying software if you use the software you accept this license",
+    ],
+    "ms-rl": [
+        "reciprocal grants for any file you distribute that contains code from the software",
+    ],
+    "ncsa": [
+        "to deal with the software without restriction including without limitation the rights",
+    ],
+    "odbl-1": [
+        "intended to allow users to freely share modify and use this database while maintaining this same freedom for others",
+    ],
+    "ofl-1": [
+        "permission is hereby granted free of charge to any person obtaining a copy of the font software",
+        "the goals of the open font license ofl are to stimulate worldwide development of collaborative font projects",
+        "neither the font software nor any of its individual components in original or modified versions may be sold by itself",
+    ],
+    "osl-3": [
+        "this open software license the license applies to any original work of authorship",
+    ],
+    "postgresql": [
+        "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted",
+    ],
+    "psf-2": [
+        "this license agreement is between the python software foundation psf and the individual or organization licensee",
+    ],
+    "unlicense": [
+        "this is free and unencumbered software released into the public domain",
+        "anyone is free to copy modify publish use compile sell or distribute this software",
+    ],
+    "upl-1": [
+        "subject to the condition set forth below permission is hereby granted to any person obtaining a copy of this software",
+    ],
+    "w3c": [
+        "copying this work you the licensee agree that you have read understood and will comply with the following terms and conditions",
+    ],
+    "wtfpl": [
+        "you just do what the f[a-z]* you want to",
+    ],
+    "zlib": [
+        "in no event will the authors be held liable for any damages arising from the use of this software",
+        "the origin of this software must not be misrepresented you must not claim that you wrote the original software",
+        "altered source versions must be plainly marked as such and must not be misrepresented as being the original software",
+    ],
+}
+
 GRANT = (
     "(licensed|released|distributed|redistributed|published|provided|available|used) under "
     "((the|a) )?(terms (and conditions )?of )?(the )?"
 )
 
-#: Per kind of statement: priority, confidence, and where a full name or the identifier stands.
+#: Per kind of statement: priority, confidence, and where a full name, the identifier or a
+#: sentence stands.
 STATEMENTS = {
     "tag": (4, 1.0, ["spdx license identifier {short}"]),
     "grant": (3, 0.95, [GRANT + "{name}", GRANT + "{short} license"]),
     "field": (3, 0.9, ["license {short}"]),
     "pointer": (2, 0.8, ["(see|accept|copy of|subject to|governed by|according to|terms of) (the )?{name}"]),
     "name": (1, 0.5, ["{name}"]),
+    "text": (3, 0.95, ["{sentence}"]),
 }
 
 WORD_BYTES = bytes(
@@ -135,12 +305,15 @@ def keyword_of(form: str) -> str:
 
 @cache
 def signature_rules() -> list[Rule]:
+    parts = [("{short}", label, short) for label, (short, *_) in LICENSES.items()]
+    parts += [("{name}", label, name) for label, (_, *names) in LICENSES.items() for name in names]
+    parts += [("{sentence}", label, sentence) for label, sentences in SENTENCES.items() for sentence in sentences]
     return [
-        Rule(label, kind, priority, confidence, keyword_of(licence).encode(), re.compile(f"(?<= )(?:{form.format(name=licence, short=licence)})(?= )".encode()))
+        Rule(label, kind, priority, confidence, keyword_of(part).encode(), re.compile(f"(?<= )(?:{form.replace(place, part)})(?= )".encode()))
         for kind, (priority, confidence, forms) in STATEMENTS.items()
-        for label, (short, *names) in LICENSES.items()
         for form in forms
-        for licence in (names if "{name}" in form else [short])
+        for place, label, part in parts
+        if place in form
     ]
 
 
