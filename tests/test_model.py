@@ -9,7 +9,7 @@ from veredas.plans import propensity as P
 
 def test_logistic_fit_matches_newton_optimum(spark, sf01):
     feats = P.student_features(spark, sf01).cache()
-    prep = P._full_preparation(feats)
+    prep = P.full_preparation(feats)
     fitted = P.fit_logistic_model(feats, prep)
     design = feats.select(
         P.LABEL, P.balanced_weight(prep, P.LABEL).alias("w"), *prep.expressions()
@@ -67,7 +67,7 @@ def test_out_of_fold_scores_cover_everyone_once(spark, sf001):
 
 def test_permutation_drops_are_grouped_per_feature_and_repeat(spark, sf001):
     feats = P._model_inputs(spark, sf001)
-    prep = P._full_preparation(feats)
+    prep = P.full_preparation(feats)
     fitted = P.fit_logistic_model(feats, prep)
     drops = P.permutation_drops(feats, fitted, repeats=3).collect()
     assert len(drops) == 10 * 3

@@ -37,7 +37,7 @@ def _cancelled(status: Column) -> Column:
     return F.coalesce(status == D.CANCELLED, F.lit(False)).cast("int")
 
 
-def _outcome_label(flag: Column) -> Column:
+def outcome_label(flag: Column) -> Column:
     return F.when(flag, F.lit(OUTCOME_LABELS[True])).otherwise(F.lit(OUTCOME_LABELS[False]))
 
 
@@ -489,12 +489,12 @@ def box_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     att = with_outcome(attendance_rates(ds), approved).select(
         F.lit("attendance_by_outcome").alias("series"),
-        _outcome_label(F.col("aprovado")).alias("grp"),
+        outcome_label(F.col("aprovado")).alias("grp"),
         (100.0 * F.col("taxa_presenca")).alias("v"),
     )
     enr = with_outcome(enrolment_profiles(ds), approved).select(
         F.lit("enrolments_by_outcome").alias("series"),
-        _outcome_label(F.col("aprovado")).alias("grp"),
+        outcome_label(F.col("aprovado")).alias("grp"),
         F.col("n_matriculas").cast("double").alias("v"),
     )
     values = seats.unionByName(att).unionByName(enr)
@@ -659,7 +659,7 @@ def stratified_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     one_year = (
         students.where(F.col("tenure") == 1)
-        .groupBy("tenure", _outcome_label(F.col("aprovado")).alias("grp"))
+        .groupBy("tenure", outcome_label(F.col("aprovado")).alias("grp"))
         .agg(
             F.count(F.lit(1)).alias("n_students"),
             round_half_even(F.avg("n_matriculas"), 2).alias("mean_matriculas"),

@@ -36,9 +36,15 @@ class CuratedFolder(str):
     raw tables, it makes the analysis read the curated tables instead of curating again."""
 
 
+class LandedFolder(str):
+    """A folder of landed tables, as ``land_raw_tables`` or ``land_csv_exports`` wrote them. Given to
+    an analysis, it takes the place of the folder of raw tables."""
+
+
 class SchoolDataset:
     """Lazy raw, cleaned and curated views of the school tables under ``source_dir``; of a
-    ``CuratedFolder``, the curated tables as they were written."""
+    ``LandedFolder``, views of the landed tables, and of a ``CuratedFolder``, the curated tables as
+    they were written."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
@@ -53,10 +59,15 @@ class SchoolDataset:
         return self._memo[key]
 
     def raw(self, source: str, with_order: bool = True) -> DataFrame:
-        return self._once(
-            ("raw", source, with_order),
-            lambda: read_raw_table(self.spark, self.source_dir, source, with_order=with_order),
-        )
+        def build() -> DataFrame:
+            if not isinstance(self.source_dir, LandedFolder):
+                return read_raw_table(self.spark, self.source_dir, source, with_order=with_order)
+            order = F.struct("_source_file", "_source_row")
+            landed = self.spark.read.parquet(f"{self.source_dir}/{TABLES[source][0]}")
+            landed = landed.withColumn(ORDER_COL, order) if with_order else landed
+            return landed.drop("_source_file", "_source_row")
+
+        return self._once(("raw", source, with_order), build)
 
     def cleaned(self, source: str) -> DataFrame:
         """Cleaned rows, repeats kept, with ``_source_order``."""

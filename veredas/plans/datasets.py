@@ -19,6 +19,8 @@ from veredas.plans.contract import CONTRACTS
 from veredas.plans.curation import SchoolDataset, cleaning_audit
 from veredas.session import job_folder
 from veredas.sources import ORDER_COL, read_raw_table, table_path, write_csv, write_parquet
+from veredas.sources.raw import read_csv_text
+from veredas.sources.releases import is_readable, new_release, release
 
 
 def missing_sources(spark: SparkSession, source_dir: str, names=SOURCES) -> list[str]:
@@ -61,6 +63,52 @@ def land_raw_tables(
     return reduce(DataFrame.unionByName, parts)
 
 
+def choose_exports(spark: SparkSession, export_dir: str) -> dict[str, str]:
+    """The CSV export of each source under ``export_dir``: all full exports ``<source>.csv``, or, if
+    there is none of them, all samples ``amostra_<curated name>.csv``. Samples never stand in for
+    single full exports: fails naming those that are missing."""
+    full = {source: table_path(export_dir, source, ".csv") for source in SOURCES}
+    samples = {source: table_path(export_dir, f"amostra_{TABLES[source][0]}", ".csv") for source in SOURCES}
+    for exports in (full, samples):
+        missing = [path.rsplit("/", 1)[1] for path in exports.values() if not is_readable(spark, path)]
+        if not missing:
+            return exports
+        if len(missing) < len(exports):
+            break
+    raise FileNotFoundError(f"missing exports under {export_dir}: {', '.join(missing)}")
+
+
+def land_csv_exports(spark: SparkSession, export_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lands the CSV exports of the nine sources as untouched text: nothing is trimmed or read as
+    null, and a missing value is empty text. Values may hold commas, quotes and line breaks.
+
+    All nine tables become visible together, or none if an export is missing or a write fails. Give
+    ``LandedFolder(released(spark, output_dir))`` to any analysis to read them. Returns, per table:
+    its name, the export's name, records, columns, and fields that hold empty text."""
+    exports = choose_exports(spark, export_dir)
+    out = output_dir or job_folder(spark, "landed_exports", export_dir)
+    folder = new_release(out)
+    parts = []
+    for source, path in exports.items():
+        name = TABLES[source][0]
+        rows = read_csv_text(spark, path)
+        columns = [c for c in rows.columns if c != ORDER_COL]
+        order = [F.col(f"{ORDER_COL}.file_name").alias("_source_file"), F.col(f"{ORDER_COL}.row_index").alias("_source_row")]
+        write_parquet(rows.select(*columns, *order), f"{folder}/{name}")
+        empty = reduce(lambda a, b: a + b, [F.count_if(F.col(c) == "") for c in columns])
+        parts.append(
+            spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("n_rows"), empty.alias("n_empty")).select(
+                F.lit(name).alias("table"),
+                F.lit(path.rsplit("/", 1)[1]).alias("source"),
+                "n_rows",
+                F.lit(len(columns)).cast("long").alias("n_columns"),
+                "n_empty",
+            )
+        )
+    release(spark, out, folder)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def curated_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The nine curated tables, lazily, by curated name."""
     ds = SchoolDataset(spark, source_dir)

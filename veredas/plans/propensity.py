@@ -150,15 +150,15 @@ def roc_auc_of_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
-def _full_preparation(feats: DataFrame) -> Preparation:
+def full_preparation(feats: DataFrame) -> Preparation:
     return fit_preparations(feats.withColumn("train_set", F.lit(FULL)), NUMERIC, CATEGORICAL, LABEL)[FULL]
 
 
 def impute_median(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per student and numeric feature: the value or the training median, whether it was
     imputed, and whether the feature gets a missing-value indicator."""
-    feats = _checkpointed(student_features(spark, source_dir))
-    prep = _full_preparation(feats)
+    feats = checkpointed(student_features(spark, source_dir))
+    prep = full_preparation(feats)
     rows = [
         F.struct(
             F.lit(f).alias("feature"),
@@ -174,8 +174,8 @@ def impute_median(spark: SparkSession, source_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per student and scaled column (imputed numerics and indicators): the z-score by training
     mean and population deviation (scale 1 for constant columns)."""
-    feats = _checkpointed(student_features(spark, source_dir))
-    prep = _full_preparation(feats)
+    feats = checkpointed(student_features(spark, source_dir))
+    prep = full_preparation(feats)
     rows = [
         F.struct(F.lit(c).alias("feature"), prep.standardized(c).alias("z"))
         for c in prep.scaled_columns()
@@ -186,8 +186,8 @@ def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per student, categorical feature and training level: 1 when the filled value equals the
     level, else 0. Missing values are the level 'Não informado'."""
-    feats = _checkpointed(student_features(spark, source_dir))
-    prep = _full_preparation(feats)
+    feats = checkpointed(student_features(spark, source_dir))
+    prep = full_preparation(feats)
     rows = [
         F.struct(
             F.lit(f).alias("feature"),
@@ -202,8 +202,8 @@ def one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per student: its label and the class-balancing weight n / (2·n_c)."""
-    feats = _checkpointed(student_features(spark, source_dir))
-    prep = _full_preparation(feats)
+    feats = checkpointed(student_features(spark, source_dir))
+    prep = full_preparation(feats)
     return feats.select("aluno_id", LABEL, balanced_weight(prep, LABEL).alias("weight"))
 
 
@@ -277,7 +277,7 @@ def score_logistic(df: DataFrame, fitted: FittedModel) -> DataFrame:
     return df.withColumn("p", 1.0 / (1.0 + F.exp(-linear_margin(fitted))))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Spreads one-row-per-student data over the cluster's default parallelism (model fits
     iterate over it many times) and cuts lineage by writing it to the shared checkpoint folder
     (never executor-local)."""
@@ -288,7 +288,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def _model_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _checkpointed(with_folds(student_features(spark, source_dir)))
+    return checkpointed(with_folds(student_features(spark, source_dir)))
 
 
 def _training_sets(feats: DataFrame, with_full: bool) -> DataFrame:
@@ -343,8 +343,8 @@ def _out_of_fold(feats: DataFrame, fitted: dict[int, FittedModel], forest: bool
 def fit_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """In-sample approval probability of every student from the logistic model fitted on all
     students."""
-    feats = _checkpointed(student_features(spark, source_dir))
-    prep = _full_preparation(feats)
+    feats = checkpointed(student_features(spark, source_dir))
+    prep = full_preparation(feats)
     fitted = fit_logistic_model(feats, prep)
     return score_logistic(feats, fitted).select("aluno_id", LABEL, "p")
 
@@ -354,8 +354,8 @@ def fit_random_forest(
 ) -> DataFrame:
     """In-sample approval probability from the class-balanced random forest (seed 42) fitted on
     all students with the same preparation as the logistic model."""
-    feats = _checkpointed(student_features(spark, source_dir))
-    prep = _full_preparation(feats)
+    feats = checkpointed(student_features(spark, source_dir))
+    prep = full_preparation(feats)
     forest = forest_estimator(num_trees, max_depth).fit(_design(feats, prep))
     fitted = FittedModel(prep, [], 0.0, forest)
     return _forest_scores(feats, fitted).select("aluno_id", LABEL, "p")
@@ -363,8 +363,8 @@ def fit_random_forest(
 
 def rank_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coefficients of the logistic model fitted on all students, largest magnitude first."""
-    feats = _checkpointed(student_features(spark, source_dir))
-    prep = _full_preparation(feats)
+    feats = checkpointed(student_features(spark, source_dir))
+    prep = full_preparation(feats)
     fitted = fit_logistic_model(feats, prep)
     rows = list(zip(prep.columns(), [float(w) for w in fitted.coefficients]))
     # The coefficient list is a fitted statistic (one value per prepared column).
@@ -383,7 +383,7 @@ def cross_validation(
     """Fits everything once: returns (fitted models, per-fold AUC rows, logistic out-of-fold
     scores)."""
     fitted = fit_all(feats, with_forest, num_trees, max_depth, with_full)
-    oof = _checkpointed(_out_of_fold(feats, fitted))
+    oof = checkpointed(_out_of_fold(feats, fitted))
     per_model = [("logistic", oof)]
     if with_forest:
         per_model.append(("random_forest", _out_of_fold(feats, fitted, forest=True)))
@@ -597,8 +597,8 @@ def permutation_drops(feats: DataFrame, fitted: FittedModel, repeats: int = 30,
 def permutation_importance(spark: SparkSession, source_dir: str, repeats: int = 30) -> DataFrame:
     """Mean and population deviation of the AUC lost when each original feature is shuffled,
     30 times, for the logistic model fitted on all students (scored in sample)."""
-    feats = _checkpointed(student_features(spark, source_dir))
-    prep = _full_preparation(feats)
+    feats = checkpointed(student_features(spark, source_dir))
+    prep = full_preparation(feats)
     fitted = fit_logistic_model(feats, prep)
     drops = permutation_drops(feats, fitted, repeats)
     return (

@@ -49,13 +49,15 @@ def read_raw_table(
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headed CSV with every value as text: nothing is inferred, and a missing field is the
     empty string, never null. ``_source_order`` is (file name, file path, split start, position
-    in split). Quoted values may hold newlines, which makes each file a single split; without any,
-    ``multi_line=False`` lets Spark split large files."""
+    in split). Quoted values may hold newlines, which makes each file a single split: export large
+    tables as a folder of part files. Without newlines in values, ``multi_line=False`` lets Spark
+    split large files."""
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("lineSep", "\n")
         .csv(path)
     )
     cols = df.columns
@@ -69,16 +71,3 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
             F.monotonically_increasing_id().alias("row_index"),
         ).alias(ORDER_COL),
     )
-
-
-def resolve_source(spark: SparkSession, source_dir: str, name: str, fallback_prefix: str = "amostra_") -> tuple[str, str]:
-    """Path and provenance of a table: ``<name>.csv`` when it exists, else the sample export
-    ``<fallback_prefix><name>.csv``. Returns (path, "full" or "sample")."""
-    from pyspark.errors import AnalysisException
-
-    full = table_path(source_dir, name, ".csv")
-    try:
-        spark.read.text(full).schema
-        return full, "full"
-    except AnalysisException:
-        return table_path(source_dir, fallback_prefix + name, ".csv"), "sample"
