@@ -7,15 +7,11 @@ import time
 import pyarrow.parquet as pq
 
 from veredas.plans import analytics
-from veredas.plans.cleaning import TABLES
 from veredas.plans.curation import SchoolDataset
 from veredas.streaming import school as S
 from veredas.streaming.landing import landed_table
 
 
-KEYS = {name: key for name, key, _ in TABLES.values()}
-
-
 def split_table(source: str, target_dir: str, name: str, parts: int):
     table = pq.read_table(f"{source}/{name}.parquet")
     os.makedirs(f"{target_dir}/{name}.parquet")
@@ -48,36 +44,6 @@ def test_stream_with_restart_equals_batch(spark, odd, tmp_path):
     assert again.exceptAll(rates).count() == 0
 
 
-def test_upsert_in_two_batches_equals_full_curation(spark, odd, tmp_path):
-    import shutil
-
-    from tests.conftest import SCHOOL_TABLES
-
-    src, work = str(tmp_path / "src"), str(tmp_path / "work")
-    os.makedirs(src)
-    split = {"aprovacoes_vestibular": 2, "ofertas_curso": 2}
-    pending = []
-    for name in SCHOOL_TABLES:
-        if name in split:
-            files = split_table(odd, src, name, split[name])
-            pq.write_table(files[0][1], files[0][0])
-            pending.extend(files[1:])
-        else:
-            shutil.copy(f"{odd}/{name}.parquet", f"{src}/{name}.parquet")
-    time.sleep(1.1)
-    S.upsert_curated_tables(spark, src, work)
-    for path, part in pending:
-        pq.write_table(part, path)
-    time.sleep(1.1)
-    counts = {r.table: r.n_rows for r in S.upsert_curated_tables(spark, src, work).collect()}
-    ds = SchoolDataset(spark, src)
-    for name in ("aprovacoes", "ofertas_curso", "matriculas"):
-        merged = landed_table(spark, f"{work}/tables/{name}", KEYS[name]).drop("professor_nome_informado")
-        full = ds.curated(name).select(*merged.columns)
-        assert counts[name] == full.count()
-        assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-
-
 def test_old_files_and_reversed_times_change_nothing(spark, odd, tmp_path):
     src = str(tmp_path / "src")
     files = split_table(odd, src, "presencas_aulas", 4)

@@ -31,6 +31,18 @@ from veredas.plans.cleaning import (
 from veredas.sources import ORDER_COL, read_raw_table
 
 
+def first_rows(source: str, raw: DataFrame) -> DataFrame:
+    """Cleaned rows of raw table ``source``, first per primary key in file order.
+
+    Cleaning never changes a key or a row's file position, so the raw rows are deduplicated
+    first and typed afterwards: the cleaning expressions then run after the key shuffle, in
+    parallel and only on the rows that survive."""
+    _, key, typer = TABLES[source]
+    if source in ROW_FILTERS:
+        raw, typer = ROW_FILTERS[source](raw), TYPERS[source]
+    return typer(keep_first_per_key(raw, [key], ORDER_COL))
+
+
 class CuratedFolder(str):
     """The folder that ``curate_dataset`` wrote. Given to an analysis in place of the folder of
     raw tables, it makes the analysis read the curated tables instead of curating again."""
@@ -75,20 +87,8 @@ class SchoolDataset:
         return self._once(("cleaned", source), lambda: spec(self.raw(source)))
 
     def deduplicated(self, source: str) -> DataFrame:
-        """Cleaned rows, first per primary key in file order, still with every column.
-
-        Cleaning never changes a key or a row's file position, so the raw rows are deduplicated
-        first and typed afterwards: the cleaning expressions then run after the key shuffle, in
-        parallel and only on the rows that survive."""
-        _, key, spec = TABLES[source]
-
-        def build() -> DataFrame:
-            raw, typer = self.raw(source), spec
-            if source in ROW_FILTERS:
-                raw, typer = ROW_FILTERS[source](raw), TYPERS[source]
-            return typer(keep_first_per_key(raw, [key], ORDER_COL))
-
-        return self._once(("deduplicated", source), build)
+        """Cleaned rows, first per primary key in file order, still with every column."""
+        return self._once(("deduplicated", source), lambda: first_rows(source, self.raw(source)))
 
     def curated(self, name: str) -> DataFrame:
         """Curated table by curated name (``aprovacoes``, ``resultados_sim`` or a source name)."""

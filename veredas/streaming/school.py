@@ -78,17 +78,3 @@ def stream_results_by_subject(
         .agg(round_half_away(F.sum("total") / F.sum("n"), 1).alias("nota_media"), F.sum("n").alias("provas"))
         .orderBy(F.col("nota_media").desc())
     )
-
-
-def upsert_curated_tables(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Merges raw files not yet merged into the nine curated tables under ``<work_dir>/tables``.
-    Returns (table, n_rows)."""
-    work = work_dir or job_folder(spark, "upsert", source_dir)
-    parts = []
-    for source in SOURCES:
-        table = run_landing(spark, source_dir, source, work, max_files_per_trigger)
-        n_rows = F.count(F.lit(1)).alias("n_rows")
-        parts.append(table.agg(n_rows).select(F.lit(TABLES[source][0]).alias("table"), "n_rows"))
-    return reduce(DataFrame.unionByName, parts)
