@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from veredas.plans import analytics
 from veredas.plans.curation import SchoolDataset
 from veredas.streaming import school as S
-from veredas.streaming.landing import landed_table
 
 
 def split_table(source: str, target_dir: str, name: str, parts: int):
@@ -29,11 +28,12 @@ def test_stream_with_restart_equals_batch(spark, odd, tmp_path):
         pq.write_table(part, path)
         time.sleep(1.1)
     S.stream_attendance_rate(spark, src, work, max_files_per_trigger=1)
+    S.stream_land_attendance(spark, src, f"{work}-landed", max_files_per_trigger=1)
     for path, part in files[2:]:
         pq.write_table(part, path)
         time.sleep(1.1)
     rates = S.stream_attendance_rate(spark, src, work, max_files_per_trigger=1)
-    landed = landed_table(spark, f"{work}/tables/presencas_aulas", "presenca_id")
+    landed = S.stream_land_attendance(spark, src, f"{work}-landed", max_files_per_trigger=1)
     ds = SchoolDataset(spark, src)
     batch = ds.curated("presencas_aulas").select(*landed.columns)
     assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
@@ -64,6 +64,24 @@ def test_old_files_and_reversed_times_change_nothing(spark, odd, tmp_path):
         assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
 
 
+def test_replaced_files_are_read_again(spark, odd, tmp_path):
+    src = str(tmp_path / "src")
+    files = split_table(odd, src, "presencas_aulas", 3)
+    pq.write_table(files[0][1], files[0][0])
+    pq.write_table(files[1][1], files[1][0])
+    work = [str(tmp_path / "landed"), str(tmp_path / "rates")]
+    S.stream_land_attendance(spark, src, work[0])
+    S.stream_attendance_rate(spark, src, work[1])
+    pq.write_table(files[2][1].slice(3), files[0][0])
+    ds = SchoolDataset(spark, src)
+    for got, expected in (
+        (S.stream_land_attendance(spark, src, work[0]), ds.curated("presencas_aulas")),
+        (S.stream_attendance_rate(spark, src, work[1]), analytics.attendance_rates(ds)),
+    ):
+        got = got.select(*expected.columns)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_result_means_equal_batch_means(spark, odd):
     got = {r["materia"]: (r["nota_media"], r["provas"]) for r in S.stream_results_by_subject(spark, odd).collect()}
     expected = {r["materia"]: (r["nota_media"], r["provas"]) for r in analytics.subject_performance(spark, odd).collect()}

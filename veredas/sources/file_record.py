@@ -26,9 +26,9 @@ def _files(rows: DataFrame) -> list[SourceFile]:
     return sorted(SourceFile(r.path.rsplit("/", 1)[1], r.path, r.length, r.modified) for r in rows.collect())
 
 
-def files_at(spark: SparkSession, path: str) -> list[SourceFile]:
-    """The Parquet files of a table, in file order. Only their names and sizes are read."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+def files_at(spark: SparkSession, path: str, names: str = "*.parquet") -> list[SourceFile]:
+    """The files at ``path`` whose names match, in file order. Only names and sizes are read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(path)
     return _files(files.select("path", "length", F.col("modificationTime").alias("modified")))
 
 

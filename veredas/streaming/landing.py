@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from veredas.operators.dedup import keep_first_per_key
+from veredas.sources.file_record import FileRecord, files_at, replaced
 from veredas.sources.raw import ORDER_COL, file_order, table_path
+from veredas.sources.releases import new_release, release, released
 
 BATCH_COL = "batch_id"
 
@@ -27,24 +29,45 @@ BATCH_COL = "batch_id"
 ANY_AGE = "36500d"
 
 
+def stream_location(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """Where the files of table ``name`` arrive, and their names: in the folder ``<name>.parquet/``
+    when the table is a folder of part files, else as ``<name>*.parquet`` in ``source_dir``."""
+    path = table_path(source_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    is_single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
+    return (source_dir.rstrip("/"), f"{name}*.parquet") if is_single_file else (path, "*.parquet")
+
+
 def stream_source(
     spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """File stream of table ``name`` under ``source_dir``: the folder ``<name>.parquet/`` when
-    the table is a folder of part files, else every ``<name>*.parquet`` file of ``source_dir``.
-    Files of any age are read. Each row carries its ``_source_order``."""
-    path = table_path(source_dir, name)
-    static = spark.read.parquet(path)
-    files = static.inputFiles()
-    is_single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-    reader = spark.readStream.schema(static.schema).option("maxFileAge", ANY_AGE)
+    """File stream of table ``name`` under ``source_dir``. Files of any age are read. Each row
+    carries its ``_source_order``."""
+    schema = spark.read.parquet(table_path(source_dir, name)).schema
+    folder, names = stream_location(spark, source_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("pathGlobFilter", names)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_single_file:
-        stream = reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source_dir.rstrip("/"))
-    else:
-        stream = reader.parquet(path)
-    return stream.select(*static.columns, file_order().alias(ORDER_COL))
+    return reader.parquet(folder).select(*schema.names, file_order().alias(ORDER_COL))
+
+
+def progress_folder(spark: SparkSession, source_dir: str, name: str, work_dir: str) -> str:
+    """The folder under ``work_dir`` where a stream over table ``name`` keeps its progress.
+
+    A file stream never reads a path twice. So when a file that it may have read was replaced under
+    the same name since the last call, the stream starts anew in another folder."""
+    present = files_at(spark, *stream_location(spark, source_dir, name))
+    try:
+        folder = released(spark, work_dir)
+    except FileNotFoundError:
+        folder = None
+    known = FileRecord(spark, f"{folder}/files").read()[0] if folder else []
+    if folder is None or replaced(known, present):
+        folder, known = new_release(work_dir), []
+        release(spark, work_dir, folder)
+    if new := sorted({*present} - {*known}):
+        FileRecord(spark, f"{folder}/files").add(new, finished=True)
+    return folder
 
 
 def land_first_per_key(
