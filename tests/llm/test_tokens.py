@@ -89,3 +89,13 @@ def test_sequences_keep_all_limits(examples, segments, loss_tokens):
         for p in pieces:
             covered[p.example] += range(p.start, p.start + p.length)
     assert all(sorted(covered[i]) == list(range(n)) for i, (n, _) in enumerate(examples))
+
+
+def test_remembered_parts_are_bounded():
+    encoder = PartEncoder(tokenizer_json("word_bpe_49k.json"), max_remembered=50, max_chars=1_000)
+    plain = PartEncoder(tokenizer_json("word_bpe_49k.json"))
+    texts = [" ".join(["the", "x" * (i * 7 % 90), *(f"w{i + k}" for k in range(9))]) for i in range(300)]
+    for text in texts:
+        assert [*encoder.encode([text])] == [*plain.encode([text])]
+        held = [*encoder.known, *encoder.older]
+        assert len(held) <= 2 * (50 + 11) and sum(map(len, held)) <= 2 * (1_000 + 200)

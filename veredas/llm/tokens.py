@@ -23,23 +23,33 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 
 class PartEncoder:
     """Encodes the parts between white space and remembers them: texts repeat their words, and a
-    look-up is some fifty times faster than an encoding."""
+    look-up is some fifty times faster than an encoding.
 
-    def __init__(self, definition: str, max_remembered: int = 1_000_000):
+    It remembers two generations of parts. A generation is full at ``max_remembered`` parts or
+    ``max_chars`` characters and then takes the place of the one before; parts in use move on to the
+    new one. With the defaults that is less than 100 MB, which a reused Python worker keeps."""
+
+    def __init__(self, definition: str, max_remembered: int = 150_000, max_chars: int = 5_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.max_remembered = max_remembered
+        self.max_remembered, self.max_chars = max_remembered, max_chars
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.chars = 0
 
     def learn(self, parts: set[str]) -> None:
-        """Encodes those of ``parts`` that are not known, all at once."""
-        if len(self.known) > self.max_remembered:
-            self.known.clear()
-        new = [*parts.difference(self.known)]
+        """Makes ``parts`` known; those that are new are encoded all at once."""
+        if len(self.known) > self.max_remembered or self.chars > self.max_chars:
+            self.known, self.older, self.chars = {}, self.known, 0
+        missing = parts.difference(self.known)
+        self.chars += sum(map(len, missing))
+        new = [*missing.difference(self.older)]
+        for part in missing.intersection(self.older):
+            self.known[part] = self.older[part]
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[part] = np.array(found.ids, "<u4").tobytes()
 

@@ -74,10 +74,17 @@ class ToxicityModel:
         return x[:, -len(self.chain) :]
 
 
+def terms_of(texts: pa.Array, slice_rows: int = 200) -> pa.Array:
+    """The terms of each text. Only those of a few texts at a time are Python objects."""
+    slices = [texts[i : i + slice_rows] for i in range(0, len(texts), slice_rows)]
+    kind = pa.list_(pa.binary())
+    return pa.chunked_array([pa.array([list(text_terms(t.as_py())) for t in part], kind) for part in slices], kind).combine_chunks()
+
+
 def term_evidence(labelled: DataFrame, categories: list[str], min_documents: int, max_terms: int) -> Evidence:
     """Weights of the terms found in at least ``min_documents`` documents of a category; of these
     the ``max_terms`` with most evidence."""
-    terms = F.arrow_udf(lambda t: pa.array([list(text_terms(x.as_py())) for x in t], pa.list_(pa.binary())), "array<binary>")
+    terms = F.arrow_udf(terms_of, "array<binary>")
     by_fold = [(c, k) for k in range(FOLDS) for c in ("1", *categories)]
     counts = [F.sum(F.expr(f"IF(fold = {k}, {c}, 0)")).alias(f"n_{k}_{i}") for i, (c, k) in enumerate(by_fold)]
     totals = np.array(labelled.agg(*counts).fillna(0).first(), float).reshape(FOLDS, -1)
