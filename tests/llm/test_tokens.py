@@ -88,6 +88,8 @@ def test_sequences_keep_all_limits(examples, segments, loss_tokens):
         assert 0 < sum(p.length for p in pieces) <= 64 and len(pieces) <= segments and loss <= loss_tokens
         for p in pieces:
             covered[p.example] += range(p.start, p.start + p.length)
+        size = sum(p.length for p in pieces)
+        assert size & (size - 1) == 0 and [p.offset for p in pieces] == [0, *np.cumsum([p.length for p in pieces])[:-1]]
     assert all(sorted(covered[i]) == list(range(n)) for i, (n, _) in enumerate(examples))
 
 
@@ -99,3 +101,18 @@ def test_remembered_parts_are_bounded():
         assert [*encoder.encode([text])] == [*plain.encode([text])]
         held = [*encoder.known, *encoder.older]
         assert len(held) <= 2 * (50 + 11) and sum(map(len, held)) <= 2 * (1_000 + 200)
+
+
+def test_prompts_bear_no_loss(spark):
+    rows = [(i, "a b c " * (i % 7), "d e " * (i % 5)) for i in range(400)] + [(400, None, "x"), (401, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, prompt string, text string").coalesce(1)
+    definition, limits = tokenizer_json("word_bpe_49k.json"), packing.Limits(256, 30, 40)
+    pieces = packing.pack_texts(docs, definition, limits=limits, prompt_col="prompt").collect()
+    prompts, answers = (encode_all("word_bpe_49k.json", [t or "" for t in column])[1] for column in [*zip(*rows)][1:])
+    loss, covered = defaultdict(int), defaultdict(list)
+    for p in pieces:
+        covered[p["doc_id"]].append((p["start"], p["ids"]))
+        loss[p["sequence_id"]] += max(0, p["start"] + p["length"] - max(p["start"], len(prompts[p["doc_id"]])))
+    assert max(loss.values()) == 40
+    for i, (prompt, answer) in enumerate(zip(prompts, answers)):
+        assert b"".join(ids for _, ids in sorted(covered[i])) == np.array([*prompt, *answer, 2], "<u4").tobytes()

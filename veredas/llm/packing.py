@@ -4,7 +4,8 @@ A sequence may hold so many tokens, so many segments and so many tokens that bea
 example needs some of each, which makes this vector bin packing. The sequence being filled takes,
 from a window of waiting examples, the one whose needs have the largest dot product with the room
 left, so that it uses most of what there is most of. When no waiting example fits, the longest is
-cut to fill the sequence to its end.
+cut to fill the sequence to its end. A sequence that another limit closes early is cut back to a
+power of two, and what was cut off waits again.
 
 Every task packs the examples of its own partition, in one pass and without a shuffle. What is
 left at its end goes into sequences whose lengths are powers of two, which need no padding.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -91,11 +93,22 @@ class Packer:
         self.left -= length
         return taken
 
+    def give_back(self, taken: Waiting) -> None:
+        """Lets tokens that were taken wait again."""
+        self.left += taken.end - taken.start
+        for i, item in enumerate(self.waiting):
+            if item.example is taken.example and item.start == taken.end:
+                item.start = taken.start
+                self.needs[i] = item.needs()
+                return
+        self.needs[len(self.waiting)] = taken.needs()
+        self.waiting.append(taken)
+
     def fill(self, capacity: int) -> list[Piece]:
-        """The pieces of one sequence of at most ``capacity`` tokens."""
+        """The pieces of one sequence: ``capacity`` tokens, or a smaller power of two."""
         whole = np.array([self.limits.tokens, self.limits.segments, self.limits.loss_tokens], float)
         room = np.array([capacity, self.limits.segments, self.limits.loss_tokens], float)
-        pieces: list[Piece] = []
+        taken: list[Waiting] = []
         while self.waiting and room[0] > 0 and room[1] > 0:
             needs = self.needs[: len(self.waiting)]
             value = np.where((needs <= room).all(1), needs @ (room / whole**2), -1)
@@ -108,10 +121,19 @@ class Packer:
                 length = int(min(room[0], needs[i, 0], without_loss + room[2]))
                 if not length:
                     break
-            taken = self.take(i, length)
-            pieces.append(Piece(taken.example, taken.start, length, int(capacity - room[0])))
-            room -= taken.needs()
-        return pieces
+            taken.append(self.take(i, length))
+            room -= taken[-1].needs()
+        size = int(capacity - room[0])
+        surplus = size - (1 << size.bit_length() - 1) if room[0] else 0
+        while surplus:
+            last = taken.pop()
+            cut = max(last.start, last.end - surplus)
+            surplus -= last.end - cut
+            self.give_back(Waiting(last.example, cut, last.end, last.loss_from))
+            if cut > last.start:
+                taken.append(Waiting(last.example, last.start, cut, last.loss_from))
+        offsets = accumulate((t.end - t.start for t in taken), initial=0)
+        return [Piece(t.example, t.start, t.end - t.start, offset) for t, offset in zip(taken, offsets)]
 
     def pack(self, examples: Iterable[tuple[object, int, int]]) -> Iterator[list[Piece]]:
         """Sequences of all ``examples``: pairs of any object, its length and where loss starts."""
@@ -136,12 +158,14 @@ def pack_texts(
     text_col: str = "text",
     end_id: int = END_ID,
     limits: Limits = Limits(),
+    prompt_col: str | None = None,
 ) -> DataFrame:
     """One row per piece of a text: ``id_col``, where the piece starts among the text's tokens and
     its length, its ids (little-endian unsigned 32-bit), the text's number of tokens, and the
     sequence and the offset there.
 
-    ``definition`` is a tokenizer's JSON; ``end_id`` ends every text. All tokens bear loss. Each
+    ``definition`` is a tokenizer's JSON; ``end_id`` ends every text. All its tokens bear loss.
+    ``prompt_col`` holds what comes before a text and bears none; a null prompt is empty. Each
     token is in exactly one piece, and the pieces of a sequence follow each other without a gap.
     Null and empty texts have the end token only. Repeated ids are packed like any others; other
     columns of ``docs`` do not appear."""
@@ -154,10 +178,11 @@ def pack_texts(
 
         def examples():
             for batch in batches:
-                doc_ids, texts = batch.columns
-                for doc_id, ids in zip(doc_ids, encoder.encode(t.as_py() for t in texts)):
-                    ids += end
-                    yield (doc_id.as_py(), ids), len(ids) // ID_BYTES, 0
+                doc_ids, *texts = batch.columns
+                *prompts, answers = (encoder.encode(t.as_py() for t in column) for column in texts)
+                for doc_id, prompt, ids in zip(doc_ids, *prompts or [repeat(b"")], answers):
+                    ids = prompt + ids + end
+                    yield (doc_id.as_py(), ids), len(ids) // ID_BYTES, len(prompt) // ID_BYTES
 
         rows = []
         for n, pieces in enumerate(Packer(limits).pack(examples())):
@@ -178,7 +203,7 @@ def pack_texts(
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
 
     kinds = [to_arrow_type(id_type), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-    return docs.select(id_col, text_col).mapInArrow(pack, schema)
+    return docs.select(id_col, *filter(None, [prompt_col]), text_col).mapInArrow(pack, schema)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
@@ -196,4 +221,5 @@ def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataF
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pieces of all documents, packed into sequences of at most 4096 tokens."""
     return packed_pieces(read_table(spark, source_dir, "documents"))
