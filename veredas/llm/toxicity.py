@@ -74,9 +74,9 @@ class ToxicityModel:
         return x[:, -len(self.chain) :]
 
 
-def terms_of(texts: pa.Array, slice_rows: int = 200) -> pa.Array:
-    """The terms of each text. Only those of a few texts at a time are Python objects."""
-    slices = [texts[i : i + slice_rows] for i in range(0, len(texts), slice_rows)]
+def terms_of(texts: pa.Array) -> pa.Array:
+    """The terms of each text. Only those of 200 texts at a time are Python objects."""
+    slices = [texts[i : i + 200] for i in range(0, len(texts), 200)]
     kind = pa.list_(pa.binary())
     return pa.chunked_array([pa.array([list(text_terms(t.as_py())) for t in part], kind) for part in slices], kind).combine_chunks()
 
