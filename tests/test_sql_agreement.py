@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import as_multiset, duckdb_views
-from veredas.plans import analytics, columns, curation, datasets, profiling, propensity
+from veredas.plans import analytics, columns, curation, datasets, profiling, propensity, summaries, timelines
 
 CASES = {
     "normalize_tax_ids": (columns.normalize_tax_ids, columns.TAX_IDS_SQL),
@@ -68,6 +68,10 @@ CASES = {
     "student_features": (propensity.student_features, propensity.STUDENT_FEATURES_SQL),
     "profile_coverage": (propensity.profile_coverage, propensity.FEATURE_COVERAGE_SQL),
     "balanced_weights": (propensity.balanced_weights, propensity.BALANCED_WEIGHTS_SQL),
+    "enrolment_at_exam": (timelines.enrolment_at_exam, timelines.ENROLMENT_AT_EXAM_SQL),
+    "offering_exam_performance": (timelines.offering_exam_performance, timelines.OFFERING_EXAM_PERFORMANCE_SQL),
+    "attendance_last_28_days": (timelines.attendance_last_28_days, timelines.ATTENDANCE_LAST_28_DAYS_SQL),
+    "approvals_with_subtotals": (summaries.approvals_with_subtotals, summaries.APPROVALS_WITH_SUBTOTALS_SQL),
 }
 
 

@@ -29,7 +29,7 @@ from veredas.plans.curation import SchoolDataset, approved_students, with_outcom
 OUTCOME_LABELS = {True: "Aprovado", False: "Não aprovado"}
 
 
-def _attended(status: Column) -> Column:
+def was_attended(status: Column) -> Column:
     return F.coalesce(status.isin(*D.ATTENDED), F.lit(False)).cast("int")
 
 
@@ -128,7 +128,7 @@ def attendance_decline(spark: SparkSession, source_dir: str) -> DataFrame:
     earlier month that has any. Attendance of unknown or undated classes is left out."""
     ds = SchoolDataset(spark, source_dir)
     months = ds.curated("aulas").select("aula_id", F.trunc("data_aula", "month").alias("mes")).where("mes IS NOT NULL")
-    attended = _attended(F.col("status_presenca")).cast("double")
+    attended = was_attended(F.col("status_presenca")).cast("double")
     monthly = (
         ds.curated("presencas_aulas")
         .join(months, "aula_id")
@@ -206,7 +206,7 @@ def attendance_rates(ds: SchoolDataset) -> DataFrame:
     att = ds.curated("presencas_aulas")
     return att.groupBy("aluno_id").agg(
         F.count(F.lit(1)).alias("n_presencas"),
-        (F.sum(_attended(F.col("status_presenca"))) / F.count(F.lit(1))).alias("taxa_presenca"),
+        (F.sum(was_attended(F.col("status_presenca"))) / F.count(F.lit(1))).alias("taxa_presenca"),
     )
 
 
@@ -250,7 +250,7 @@ def attendance_by_offering(spark: SparkSession, source_dir: str) -> DataFrame:
     one row per class before the joins with classes and offerings."""
     ds = SchoolDataset(spark, source_dir)
     per_class = ds.curated("presencas_aulas").groupBy("aula_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(_attended(F.col("status_presenca"))).alias("_att")
+        F.count(F.lit(1)).alias("_n"), F.sum(was_attended(F.col("status_presenca"))).alias("_att")
     )
     classes = ds.curated("aulas").select("aula_id", "oferta_id")
     per_offering = (
