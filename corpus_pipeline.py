@@ -49,8 +49,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Where each piece of the documents' texts goes in sequences of at most 4096 tokens."""
-    return packed_pieces(docs)
+    """Where each piece of the documents' texts goes in sequences of at most 4096 tokens. Few words
+    are remembered, since the workers that do so also serve the other stages."""
+    return packed_pieces(docs, max_remembered=150_000)
 
 
 STAGES = [

@@ -159,6 +159,7 @@ def pack_texts(
     end_id: int = END_ID,
     limits: Limits = Limits(),
     prompt_col: str | None = None,
+    max_remembered: int = 1_000_000,
 ) -> DataFrame:
     """One row per piece of a text: ``id_col``, where the piece starts among the text's tokens and
     its length, its ids (little-endian unsigned 32-bit), the text's number of tokens, and the
@@ -168,12 +169,15 @@ def pack_texts(
     ``prompt_col`` holds what comes before a text and bears none; a null prompt is empty. Each
     token is in exactly one piece, and the pieces of a sequence follow each other without a gap.
     Null and empty texts have the end token only. Repeated ids are packed like any others; other
-    columns of ``docs`` do not appear."""
+    columns of ``docs`` do not appear.
+
+    Up to twice ``max_remembered`` words are remembered with their ids by every Python worker: more
+    make rare words faster, fewer leave memory to the jobs that follow."""
     end = np.array([end_id], "<u4").tobytes()
     id_type = docs.schema[id_col].dataType
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = part_encoder(definition)
+        encoder = part_encoder(definition, max_remembered)
         first = TaskContext.get().partitionId() << 40
 
         def examples():
@@ -206,9 +210,9 @@ def pack_texts(
     return docs.select(id_col, *filter(None, [prompt_col]), text_col).mapInArrow(pack, schema)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None, max_remembered: int = 1_000_000) -> DataFrame:
     """Where every piece of the documents' texts went, with a checksum of its ids."""
-    pieces = pack_texts(docs, tokenizer_json("word_bpe_49k.json", tokenizer_folder))
+    pieces = pack_texts(docs, tokenizer_json("word_bpe_49k.json", tokenizer_folder), max_remembered=max_remembered)
     return pieces.select(
         "doc_id",
         "start",

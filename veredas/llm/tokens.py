@@ -27,9 +27,9 @@ class PartEncoder:
 
     It remembers two generations of parts. A generation is full at ``max_remembered`` parts or
     ``max_chars`` characters and then takes the place of the one before; parts in use move on to the
-    new one. With the defaults that is less than 100 MB, which a reused Python worker keeps."""
+    new one. A million parts of usual length take some 300 MB, which a reused Python worker keeps."""
 
-    def __init__(self, definition: str, max_remembered: int = 150_000, max_chars: int = 5_000_000):
+    def __init__(self, definition: str, max_remembered: int = 500_000, max_chars: int = 20_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -79,6 +79,6 @@ class PartEncoder:
 
 
 @lru_cache(maxsize=2)
-def part_encoder(definition: str) -> PartEncoder:
+def part_encoder(definition: str, max_remembered: int = 500_000) -> PartEncoder:
     """One encoder per Python worker, which keeps its memory between tasks."""
-    return PartEncoder(definition)
+    return PartEncoder(definition, max_remembered)
