@@ -96,8 +96,8 @@ def align_periods(spark: SparkSession, source_dir: str) -> DataFrame:
             F.col("ano").cast("long").alias("ano"),
             "matriculados",
             "aprovados",
-            F.bround(rate, 1).alias("taxa_pct"),
-            F.bround("_nota", 1).alias("nota_media"),
+            round_half_even(rate, 1).alias("taxa_pct"),
+            round_half_even(F.col("_nota"), 1).alias("nota_media"),
         )
         .orderBy("ano")
     )
@@ -118,7 +118,7 @@ def reenrolment_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count_if(F.col("passed").isNull()).alias("n_not_approved"),
             F.count_if(F.col("passed").isNull() & F.col("returned")).alias("n_returned"),
         )
-        .withColumn("return_pct", F.bround(F.try_divide(100.0 * F.col("n_returned"), F.col("n_not_approved")), 1))
+        .withColumn("return_pct", round_half_even(F.try_divide(100.0 * F.col("n_returned"), F.col("n_not_approved")), 1))
         .orderBy("ano")
     )
 

@@ -204,7 +204,12 @@ def removed_by_dedup(spark: SparkSession, source_dir: str, source: str = "matric
     ds = SchoolDataset(spark, source_dir)
     _, key, _ = TABLES[source]
     raw = ds.raw(source, with_order=False)
-    return raw.agg((F.count(F.lit(1)) - F.count_distinct(F.col(key))).alias("n_removed"))
+    return raw.agg(_repeats(key).alias("n_removed"))
+
+
+def _repeats(key: str) -> Column:
+    """Rows beyond the first of their key. A missing key is a key like any other."""
+    return F.count(F.lit(1)) - F.count_distinct(F.struct(key))
 
 
 def nullify_outliers(spark: SparkSession, source_dir: str, observation: Observation | None = None) -> DataFrame:
@@ -312,7 +317,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     for source in SOURCES:
         curated, key, spec = TABLES[source]
         cleaned = spec(ds.raw(source, with_order=False)).select(key)
-        n = cleaned.agg(F.count(F.lit(1)) - F.count_distinct(F.col(key)))
+        n = cleaned.agg(_repeats(key))
         rows.append(_audit_row(curated, "duplicate_key", key, n))
     for source, curated, column in [
         ("resultados_simulados", "resultados_sim", "nota"),

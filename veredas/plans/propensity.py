@@ -255,10 +255,19 @@ def forest_estimator(num_trees: int = 300, max_depth: int = MAX_DEPTH) -> Random
         maxDepth=max_depth,
         featureSubsetStrategy="sqrt",
         maxMemoryInMB=1024,
+        # Keeps every row's place in every tree, so that the trees are not sent out at each level.
+        cacheNodeIds=True,
         seed=SEED,
     )
 
 
+def fit_forest(train: DataFrame, prep: Preparation, num_trees: int, max_depth: int, task_rows: int = 2_000) -> object:
+    """A forest fitted on ``train``. Deep trees take many short passes over the rows, so few rows are
+    not spread over more tasks than they can fill."""
+    design = _design(train, prep).select("features", "weight", LABEL)
+    return forest_estimator(num_trees, max_depth).fit(design.coalesce(max(1, prep.n_rows // task_rows)))
+
+
 def fit_logistic_model(train: DataFrame, prep: Preparation) -> FittedModel:
     model = logistic_estimator(float(prep.n_rows)).fit(_design(train, prep))
     return FittedModel(prep, list(model.coefficients.toArray()), float(model.intercept))
@@ -317,7 +326,7 @@ def fit_all(
         train = feats if s == FULL else feats.where(F.col("fold") != s)
         model = fit_logistic_model(train, prep)
         if with_forest and s != FULL:
-            model.forest = forest_estimator(num_trees, max_depth).fit(_design(train, prep))
+            model.forest = fit_forest(train, prep, num_trees, max_depth)
         return s, model
 
     with ThreadPoolExecutor(max_workers=len(preps)) as pool:
@@ -356,7 +365,7 @@ def fit_random_forest(
     all students with the same preparation as the logistic model."""
     feats = checkpointed(student_features(spark, source_dir))
     prep = full_preparation(feats)
-    forest = forest_estimator(num_trees, max_depth).fit(_design(feats, prep))
+    forest = fit_forest(feats, prep, num_trees, max_depth)
     fitted = FittedModel(prep, [], 0.0, forest)
     return _forest_scores(feats, fitted).select("aluno_id", LABEL, "p")
 
@@ -386,7 +395,7 @@ def cross_validation(
     oof = checkpointed(_out_of_fold(feats, fitted))
     per_model = [("logistic", oof)]
     if with_forest:
-        per_model.append(("random_forest", _out_of_fold(feats, fitted, forest=True)))
+        per_model.append(("random_forest", checkpointed(_out_of_fold(feats, fitted, forest=True))))
     parts = []
     for name, scores in per_model:
         auc = roc_auc(scores, "p", LABEL, ["fold"])
