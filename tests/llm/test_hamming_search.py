@@ -43,6 +43,25 @@ def test_blocks_are_merged(spark):
 def test_codes_follow_the_vectors(spark):
     vectors = spark.createDataFrame([(1, [1.0, 2.0, None]), (2, [1.0, 2.1, 0.0]), (3, [-1.0, -2.0, 4.0]), (4, None), (5, []), (6, [1.0])], "id int, v array<float>")
     codes = {r["id"]: r["code"] for r in vectors.select("id", search.binary_codes(vectors, "v").alias("code")).collect()}
-    distance = lambda a, b: bin((codes[a] ^ codes[b]) & (2**64 - 1)).count("1")
+    distance = lambda a, b: sum(bin((x ^ y) & (2**64 - 1)).count("1") for x, y in zip(codes[a], codes[b], strict=True))
     assert distance(1, 2) < distance(1, 3) and codes[4] is codes[5] is codes[6] is None
     assert vectors.limit(0).select(search.binary_codes(vectors.limit(0), "v")).count() == 0
+
+
+def test_neighbours_are_those_by_cosine(spark, sf01, tmp_path):
+    vectors = search.read_table(spark, sf01, "embeddings")
+    rows = {r["vec_id"]: np.array(r["embedding"]) / np.linalg.norm(r["embedding"]) for r in vectors.collect()}
+    ids, matrix = np.array([*rows]), np.array([*rows.values()])
+    # Every row twice: each query then has two full answers of pairs.
+    vectors.union(vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    for source_dir, copies in ((sf01, 1), (str(tmp_path), 2)):
+        found = {}
+        for r in search.embedding_neighbours(spark, source_dir, candidates=100).collect():
+            found.setdefault(r["query_id"], []).append(r["neighbour_id"])
+        assert found.keys() == {i for i in rows if i % 20 == 0}
+        hits = 0
+        for query, neighbours in found.items():
+            nearest = ids[np.argsort(-(matrix @ rows[query]), kind="stable")[: 10 // copies]]
+            assert len(neighbours) == 10 * copies
+            hits += len({*neighbours} & {*nearest.tolist()}) / len(nearest)
+        assert hits / len(found) >= 0.9

@@ -33,7 +33,7 @@ def test_negatives_equal_all_scores(spark):
     whole = {i: (label, [math.floor(float(np.float32(x)) * 4) for x in v]) for i, label, v in rows}
     expected = by_all_scores(whole, range(0, 500, 10), 5, 3)
     assert len(expected) > 200
-    for blocks in ({}, {"block_rows": 130, "block_anchors": 20}):
+    for blocks in ({}, {"block_rows": 130, "block_anchors": 20}, {"block_rows": 250, "block_anchors": 2}):
         got = mining.mine_hard_negatives(df, F.col("vec_id") % 10 == 0, scale=4, **blocks)
         assert sorted(map(tuple, got.collect())) == sorted(expected)
     assert mining.mine_hard_negatives(df.limit(0), F.lit(True)).count() == 0

@@ -20,6 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from veredas.llm.common import materialised
 
@@ -181,19 +183,21 @@ def mine_hard_negatives(
     positive_sql = f"struct<id: {id_sql}, score: double>"
 
     def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        blocks = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
+        # New names, since Spark mixes up columns that both sides have from the same table.
+        blocks = df.select([F.col(c).alias(c) for c in df.columns]).withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
         blocks = blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         # A stated number of partitions keeps adaptive execution from putting many blocks into one task.
         return blocks.repartition(2 * n_own * n_other, "r", "a").groupBy("r", "a")
 
     def best(anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
         def search(block: pa.Table, asked: pa.Table) -> pa.Table:
-            return search_block(block, asked, k, same_label, percent)
+            return search_block(block, asked, k, same_label, percent) if len(block) and len(asked) else nothing.empty_table()
 
         blocks = dealt(table.select("id", "label", "vector"), "r", row_blocks, "a", anchor_blocks)
         asked = dealt(anchors.select("id", "label", "vector", "positives"), "a", anchor_blocks, "r", row_blocks)
         kept = ["anchor_id"] if same_label else ["anchor_id", "positive"]
         schema = f"anchor_id {id_sql}, {'' if same_label else f'positive {positive_sql}, '}id {id_sql}, score double"
+        nothing = to_arrow_schema(StructType.fromDDL(schema))
         order = Window.partitionBy(*kept).orderBy(F.col("score").desc(), "id")
         found = blocks.cogroup(asked).applyInArrow(search, schema)
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
