@@ -8,7 +8,7 @@ from veredas.plans import propensity as P
 
 
 def test_logistic_fit_matches_newton_optimum(spark, sf01):
-    feats = P.student_features(spark, sf01).cache()
+    feats = P.checkpointed(P.student_features(spark, sf01))
     prep = P.full_preparation(feats)
     fitted = P.fit_logistic_model(feats, prep)
     design = feats.select(

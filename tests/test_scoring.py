@@ -71,3 +71,17 @@ def test_saved_model_keeps_odd_levels(spark, tmp_path):
     assert loaded == model or (loaded.coefficients, loaded.intercept, loaded.prep.columns()) == (model.coefficients, model.intercept, model.prep.columns())
     unseen = students.withColumn("escola_origem", F.lit("never seen")).limit(1)
     assert 0 < scoring.score_with_saved_model(spark, unseen, str(tmp_path)).first()["p"] < 1
+
+
+def test_contact_list_names_those_who_left(spark, odd):
+    ds = SchoolDataset(spark, odd)
+    enrolments, approvals, students = (ds.curated(n).toPandas() for n in ("matriculas", "aprovacoes", "estudantes"))
+    of = lambda rows, column, year: {*rows.loc[rows[column] == year, "aluno_id"]}
+    for year in (2023, 2025):
+        rows = scoring.retention_contact_list(spark, odd, year).collect()
+        left = of(enrolments, "ano", year) - of(enrolments, "ano", year + 1) - of(approvals, "ano_vestibular", year)
+        assert len(rows) == len(left) and {r["aluno_id"] for r in rows} == left
+        assert [r["score"] for r in rows] == sorted(r["score"] for r in rows)
+        years = enrolments.groupby("aluno_id")["ano"].nunique()
+        names = students.set_index("aluno_id")["nome_aluno"]
+        assert all(r["tenure"] == years[r["aluno_id"]] and r["nome_aluno"] == names.get(r["aluno_id"]) for r in rows)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veredas.functions import round_half_even
 from veredas.operators.preparation import INDICATOR_PREFIX, Preparation
 from veredas.plans.curation import SchoolDataset
 from veredas.plans.propensity import (
@@ -19,10 +20,12 @@ from veredas.plans.propensity import (
     FittedModel,
     build_features,
     checkpointed,
+    cross_validation,
     fit_logistic_model,
     full_preparation,
     score_band,
     score_logistic,
+    with_folds,
 )
 from veredas.session import job_folder
 from veredas.sources.releases import new_release, release, released
@@ -83,3 +86,23 @@ def score_new_students(spark: SparkSession, source_dir: str, year: int = 2025, m
     folder = model_dir or job_folder(spark, "propensity_model", source_dir)
     save_model(spark, fit_logistic_model(earlier, full_preparation(earlier)), folder)
     return score_with_saved_model(spark, students.where("is_new"), folder)
+
+
+def retention_contact_list(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """The students enrolled in ``year`` who got no approval that year and did not enrol for the next,
+    with contact data and out-of-fold approval score, lowest first. ``tenure`` counts the years of all
+    their enrolments. Students who are missing in the student table are listed without contact data."""
+    ds = SchoolDataset(spark, source_dir)
+    enrolled = ds.curated("matriculas").groupBy("aluno_id").agg(
+        F.count_distinct("ano").alias("tenure"), F.count_if(F.col("ano") == year).alias("now"), F.count_if(F.col("ano") == year + 1).alias("next")
+    )
+    approved = ds.curated("aprovacoes").where(F.col("ano_vestibular") == year).select("aluno_id").distinct()
+    left = enrolled.where("now > 0 AND next = 0").join(approved, "aluno_id", "left_anti")
+    contacts = ds.curated("estudantes").select("aluno_id", "nome_aluno", "email_aluno", "telefone")
+    _, _, scores = cross_validation(checkpointed(with_folds(build_features(ds))), with_forest=False)
+    return (
+        left.join(contacts, "aluno_id", "left")
+        .join(scores.select("aluno_id", "p"), "aluno_id")
+        .orderBy("p")
+        .select("aluno_id", *contacts.columns[1:], "tenure", round_half_even(F.col("p"), 3).alias("score"), score_band(F.col("p")).alias("faixa"))
+    )
