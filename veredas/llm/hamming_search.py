@@ -28,6 +28,8 @@ from veredas.llm.common import materialised, read_table
 from veredas.llm.phrase_index import ranges
 
 BITS, WIDTH = 256, 16
+#: To look up one segment value takes about as long as to compare so many codes.
+LOOK_UP = 8
 
 #: By radius: every way to flip that many bits of a segment.
 FLIPS = [np.array([sum(1 << b for b in c) for c in combinations(range(WIDTH), r)], np.int64) for r in range(WIDTH + 1)]
@@ -43,14 +45,12 @@ class MultiIndex:
 
     def __init__(self, codes: np.ndarray):
         self.codes = segments_of(codes)
+        self.columns = np.ascontiguousarray(self.codes.T)
         self.order = [np.argsort(v, kind="stable") for v in self.codes.T]
         self.ends = [np.concatenate([[0], np.cumsum(np.bincount(v, minlength=1 << WIDTH))]) for v in self.codes.T]
 
     def at_radius(self, code: np.ndarray, radius: int) -> np.ndarray:
         """The places of codes with a segment that differs from the query's in ``radius`` bits."""
-        if len(FLIPS[radius]) > len(self.codes):
-            # More ways to flip than codes: comparing all of them is the shorter look-up.
-            return np.flatnonzero((np.bitwise_count(self.codes ^ code) == radius).any(1))
         found = []
         for value, order, ends in zip(code.astype(np.int64), self.order, self.ends):
             values = value ^ FLIPS[radius]
@@ -61,17 +61,23 @@ class MultiIndex:
         """The places and distances of the ``k`` nearest codes; of codes at the same distance,
         those at the first places."""
         code = segments_of(np.reshape(code, (1, -1)))[0]
-        best = np.empty(0, np.int64)
+        k = min(k, len(self.codes))
+        found, distance = np.empty(0, np.int64), np.empty(0, np.int32)
         for radius in range(WIDTH + 1):
-            best = np.union1d(best, self.at_radius(code, radius))
-            distance = np.bitwise_count(self.codes[best] ^ code).sum(1, dtype=np.int32)
-            if len(best) > k:
-                nearest = np.sort(np.argsort(distance, kind="stable")[:k])
-                best, distance = best[nearest], distance[nearest]
-            if len(best) == min(k, len(self.codes)) and (not len(best) or distance.max() < len(code) * (radius + 1)):
+            if len(found) >= k and (not k or np.partition(distance, k - 1)[k - 1] < len(code) * radius):
                 break
-        order = np.argsort(distance, kind="stable")
-        return best[order], distance[order]
+            if len(FLIPS[radius]) * len(code) * LOOK_UP > len(self.codes):
+                # All further radii at once: to look them up would take longer than to compare every code.
+                found = np.arange(len(self.codes))
+                distance = np.bitwise_count(self.columns ^ code[:, None]).sum(0, dtype=np.int32)
+                break
+            found = np.union1d(found, self.at_radius(code, radius))
+            distance = np.bitwise_count(self.codes[found] ^ code).sum(1, dtype=np.int32)
+        if k:
+            near = distance <= np.partition(distance, k - 1)[k - 1]
+            found, distance = found[near], distance[near]
+        order = np.argsort(distance, kind="stable")[:k]
+        return found[order], distance[order]
 
 
 def binary_codes(vectors: DataFrame, vector_col: str, sample_rows: int = 10_000, bits: int = BITS) -> Column:
