@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -37,19 +37,37 @@ class PartEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.max_remembered, self.max_chars = max_remembered, max_chars
+        self.tokenize = self.tokenizer.model.tokenize
+        self.normal_case = self.case_of_plain_words()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.chars = 0
 
+    def case_of_plain_words(self) -> Callable[[str], str] | None:
+        """What the tokenizer does to the case of words of ASCII letters, if it does nothing else to
+        them and leaves them whole: its model then encodes them directly, some three times faster."""
+        letters = "aBcDeFgHiJkLmNoPqRsTuVwXyZzYxWvUtSrQpOnMlKjIhGfEdCbA"
+        normal = self.tokenizer.normalizer.normalize_str(letters) if self.tokenizer.normalizer else letters
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal) if self.tokenizer.pre_tokenizer else []
+        if [piece for piece, _ in pieces] != [normal]:
+            return None
+        return {letters: str, letters.lower(): str.lower}.get(normal)
+
     def learn(self, parts: set[str]) -> None:
         """Makes ``parts`` known; those that are new are encoded all at once."""
         if len(self.known) > self.max_remembered or self.chars > self.max_chars:
             self.known, self.older, self.chars = {}, self.known, 0
         missing = parts.difference(self.known)
         self.chars += sum(map(len, missing))
-        new = [*missing.difference(self.older)]
+        new = missing.difference(self.older)
         for part in missing.intersection(self.older):
             self.known[part] = self.older[part]
+        if self.normal_case:
+            plain = {p for p in new if p.isascii() and p.isalpha()}
+            for part in plain:
+                self.known[part] = np.array([t.id for t in self.tokenize(self.normal_case(part))], "<u4").tobytes()
+            new -= plain
+        new = [*new]
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[part] = np.array(found.ids, "<u4").tobytes()
 
