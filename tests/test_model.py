@@ -72,3 +72,10 @@ def test_permutation_drops_are_grouped_per_feature_and_repeat(spark, sf001):
     drops = P.permutation_drops(feats, fitted, repeats=3).collect()
     assert len(drops) == 10 * 3
     assert {r.feature for r in drops} == set(P.NUMERIC + P.CATEGORICAL)
+
+
+def test_both_models_are_validated_on_every_fold(spark, sf001):
+    n = P.student_features(spark, sf001).count()
+    rows = P.cross_validate(spark, sf001).collect()
+    assert [(r.model, r.fold) for r in rows] == [(m, f) for m in ("logistic", "random_forest") for f in range(5)]
+    assert sum(r.n_rows for r in rows) == 2 * n
