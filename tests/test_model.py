@@ -79,3 +79,10 @@ def test_both_models_are_validated_on_every_fold(spark, sf001):
     rows = P.cross_validate(spark, sf001).collect()
     assert [(r.model, r.fold) for r in rows] == [(m, f) for m in ("logistic", "random_forest") for f in range(5)]
     assert sum(r.n_rows for r in rows) == 2 * n
+
+
+def test_evaluation_sums_up_students_and_both_models(spark, sf001):
+    feats = P.student_features(spark, sf001)
+    (row,) = P.evaluate_propensity_model(spark, sf001).collect()
+    assert (row.n_students, row.n_positive) == (feats.count(), feats.where(f"{P.LABEL} = 1").count())
+    assert 0 <= row.auc_logit_mean <= 1 and 0 <= row.auc_rf_mean <= 1
