@@ -49,6 +49,13 @@ def test_auc_matches_pair_count(spark):
         assert abs(r.auc - wins / (len(pos) * len(neg))) < 1e-12
 
 
+def test_auc_is_the_same_however_scores_are_cut(spark):
+    df = spark.createDataFrame(rows(3), "g string, v double, y int")
+    expected = sorted(roc_auc(df, "v", "y", ["g"]).collect(), key=repr)
+    for cuts in ([], [0.0], [-1e9, -1.0, 0.5, 0.5, 2.0, 1e9]):
+        assert sorted(roc_auc(df, "v", "y", ["g"], cuts=cuts).collect(), key=repr) == expected
+
+
 def test_reversed_score_gives_complement(spark):
     data = [(float(i % 17), i % 3 == 0) for i in range(300)]
     df = spark.createDataFrame(data, "v double, y boolean").withColumn("y", F.col("y").cast("int"))
