@@ -154,3 +154,10 @@ def test_rules_are_idempotent_and_total(spark, values):
         assert r.c2 == r.c and r.k2 == r.k and r.t2 == r.t
         assert "  " not in r.c and r.c == r.c.strip(" ")
     assert [r.k for r in twice] == [label_key(v) for v in values]
+
+
+def test_a_date_text_is_tidied_once():
+    from veredas.functions.dates import repair_dates_sql, repair_timestamps_sql
+
+    assert repair_dates_sql("x").count("regexp_replace") == 1
+    assert repair_timestamps_sql("x").count("regexp_replace") == 1
