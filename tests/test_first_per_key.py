@@ -1,8 +1,11 @@
 """Deduplication sorts rows once, and only after they are spread by key."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from veredas.operators.dedup import keep_first_per_key
+from veredas.sources import ORDER_COL, read_raw_table
 
 
 def test_rows_are_sorted_only_after_they_are_spread(spark):
@@ -11,3 +14,16 @@ def test_rows_are_sorted_only_after_they_are_spread(spark):
     executed = first._jdf.queryExecution().executedPlan().toString()
     assert executed.count("Sort [") == 1 and executed.index("Sort [") < executed.index("Exchange ")
     assert sorted(r.id for r in first.collect()) == list(range(100))
+
+
+def test_rows_carry_their_path_only_where_file_names_repeat(spark, tmp_path):
+    for folder, names in (("one.parquet", ["p=1/a", "p=2/b"]), ("two.parquet", ["p=1/a", "p=2/a"])):
+        for i, name in enumerate(names):
+            file = tmp_path / folder / f"{name}.parquet"
+            file.parent.mkdir(parents=True)
+            pq.write_table(pa.table({"k": ["x", "y"], "v": [i, i]}), file)
+    one, two = (read_raw_table(spark, str(tmp_path), name) for name in ("one", "two"))
+    assert one.schema[ORDER_COL].dataType.names == ["file_name", "row_index"]
+    assert two.schema[ORDER_COL].dataType.names == ["file_name", "file_path", "row_index"]
+    for rows in (one, two):
+        assert {(r.k, r.v) for r in keep_first_per_key(rows, ["k"], ORDER_COL).collect()} == {("x", 0), ("y", 0)}
