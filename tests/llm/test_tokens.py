@@ -1,6 +1,7 @@
 """Encoding, decoding and packing against the tokenizers library."""
 
 import os
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -61,6 +62,18 @@ def test_words_and_parts_never_split_a_token(encoders, text):
     assert np.frombuffer(*parts.encode([text]), "<u4").tolist() == ids(word, text)
 
 
+def test_distinct_words_of_a_page_take_little_memory(encoders):
+    splitter = encoders[1]
+    texts = [f"some  words\tof text number {i} " * 400 for i in range(100)]
+    expected = {w for t in texts for w in splitter.split(t)}
+    tracemalloc.start()
+    try:
+        assert splitter.distinct(texts) == expected
+        assert tracemalloc.get_traced_memory()[1] < sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_pieces_hold_every_token_once(docs):
     rows = docs.select("doc_id", "text").where("doc_id <> 3 OR text <> 'a'").collect()
     _, expected = encode_all("word_bpe_49k.json", [r["text"] for r in rows])

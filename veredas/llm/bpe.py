@@ -51,6 +51,14 @@ class WordSplitter:
             return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words(part))]
         return self.words(text)
 
+    def distinct(self, texts: list[str]) -> set[str]:
+        """The words of all texts. Only one text at a time is held in pieces, which take some ten
+        times its size."""
+        found: set[str] = set()
+        for text in texts:
+            found.update(self.split(text))
+        return found
+
     @staticmethod
     def words(text: str) -> list[str]:
         # Where all white space is single spaces and line ends between words, cutting there gives
@@ -104,13 +112,10 @@ def encode_texts(
     texts = docs.select(id_col, text_col)
     id_type = to_arrow_type(docs.schema[id_col].dataType)
 
-    def distinct_words(page_texts: list[str]) -> set[str]:
-        splitter = word_splitter(definition)
-        return set().union(*(splitter.split(t) for t in page_texts))
-
     def page_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_splitter(definition)
         for page, _, page_texts in pages(batches, page_chars):
-            dealt = {b: zstandard.compress(w) for b, w in enumerate(dealt_words(distinct_words(page_texts), buckets)) if w}
+            dealt = {b: zstandard.compress(w) for b, w in enumerate(dealt_words(words.distinct(page_texts), buckets)) if w}
             if dealt:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([page] * len(dealt)), pa.array(dealt.keys(), pa.int32()), pa.array(dealt.values())],
@@ -121,7 +126,7 @@ def encode_texts(
         # All pages' requests for a word are in this task: the encoder has to remember its words,
         # and none of other tasks.
         encoder = part_encoder(definition)
-        encoder.known.clear()
+        encoder.forget()
         for batch in batches:
             for page, bucket, packed in zip(*batch.columns):
                 words = zstandard.decompress(packed.as_py())
@@ -129,6 +134,7 @@ def encode_texts(
                 sizes = np.array([len(f) // 4 for f in found], "<u4").tobytes()
                 row = page.as_py(), bucket.as_py(), zlib.crc32(words), zstandard.compress(sizes), zstandard.compress(b"".join(found))
                 yield pa.RecordBatch.from_pylist([dict(zip(answer.names, row))], answer)
+        encoder.forget()
 
     def page_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor()
@@ -137,11 +143,13 @@ def encode_texts(
             yield pa.RecordBatch.from_arrays([pa.array([page] * len(ids)), pa.array(ids, id_type), pa.array(packed)], ["page", "id", "packed"])
 
     def joined(left: pa.Table, right: pa.Table) -> pa.Table:
+        splitter = word_splitter(definition)
         texts = [zstandard.decompress(p.as_py()).decode() for p in left["packed"]]
-        words = distinct_words(texts)
+        words = splitter.distinct(texts)
         dealt = dealt_words(words, buckets)
         ids_of: dict[str, bytes] = {}
-        for row in right.to_pylist():
+        for batch in right.to_batches(max_chunksize=1):
+            row = batch.to_pylist()[0]
             own = dealt[row["bucket"]]
             if zlib.crc32(own) == row["checksum"]:
                 ends = np.cumsum(np.frombuffer(zstandard.decompress(row["sizes"]), "<u4"), dtype=np.int64) * 4
@@ -150,7 +158,6 @@ def encode_texts(
         if missing := [w for w in words if w not in ids_of]:
             ids_of.update(zip(missing, part_encoder(definition).encode_parts(missing)))
         del words, dealt
-        splitter = word_splitter(definition)
         found = [b"".join(map(ids_of.__getitem__, splitter.split(t))) for t in texts]
         offsets = np.cumsum([0, *(len(f) // 4 for f in found)])
         values = pa.array(np.frombuffer(b"".join(found), "<i4"))

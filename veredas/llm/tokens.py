@@ -53,6 +53,10 @@ class PartEncoder:
             return None
         return {letters: str, letters.lower(): str.lower}.get(normal)
 
+    def forget(self) -> None:
+        """Drops all remembered parts."""
+        self.known, self.older, self.chars = {}, {}, 0
+
     def learn(self, parts: set[str]) -> None:
         """Makes ``parts`` known; those that are new are encoded all at once."""
         if len(self.known) > self.max_remembered or self.chars > self.max_chars:
