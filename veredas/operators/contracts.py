@@ -3,9 +3,10 @@
 A ``TableContract`` lists column rules: required type, not-null, unique, inclusive range and
 allowed value set. ``evaluate`` returns every distinct failure as rows
 ``(table, column, check, value)``; it never raises, so a report can accompany a write without
-blocking it. Row-level rules are evaluated in one pass per table: each row produces an array of
+blocking it. All rules are evaluated in one pass per table: each row produces an array of
 its failed rules, which is exploded and reduced with ``distinct`` (partial aggregation keeps a
-frequent failing value from piling up in one task).
+frequent failing value from piling up in one task). Of stored tables, whose rows can be read again
+at little cost, the unique columns are read by themselves.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,8 +55,11 @@ def _failure(table: str, column: str, check: str, value) -> F.Column:
     )
 
 
-def evaluate_table(df: DataFrame, contract: TableContract) -> DataFrame:
-    """Distinct failures of one table against its contract."""
+def evaluate_table(df: DataFrame, contract: TableContract, stored: bool = False) -> DataFrame:
+    """Distinct failures of one table against its contract.
+
+    A table that is not ``stored`` is computed once. Rows that are already spread and sorted by a
+    unique column, as first rows per key are, stay where they are for its check."""
     spark: SparkSession = df.sparkSession
     present = {f.name: f.dataType for f in df.schema.fields}
     static_rows = []
@@ -86,8 +90,12 @@ def evaluate_table(df: DataFrame, contract: TableContract) -> DataFrame:
                     _failure(t, rule.column, "in_set", col),
                 )
             )
-        if rule.unique:
+        if rule.unique and stored:
             uniques.append(rule.column)
+        elif rule.unique:
+            copies = f"_copies_of_{rule.column}"
+            df = df.withColumn(copies, F.count(F.lit(1)).over(Window.partitionBy(rule.column)))
+            row_checks.append(F.when(col.isNotNull() & (F.col(copies) > 1), _failure(t, rule.column, "unique", col)))
     parts = [spark.createDataFrame(static_rows, FAILURE_SCHEMA)]
     if row_checks:
         failures = df.select(F.explode(F.filter(F.array(*row_checks), lambda x: x.isNotNull())).alias("f"))
@@ -105,7 +113,7 @@ def evaluate_table(df: DataFrame, contract: TableContract) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def evaluate(tables: Mapping[str, DataFrame], contracts: Sequence[TableContract]) -> DataFrame:
+def evaluate(tables: Mapping[str, DataFrame], contracts: Sequence[TableContract], stored: bool = False) -> DataFrame:
     """Distinct failures of every present table; absent tables are skipped."""
-    parts = [evaluate_table(tables[c.table], c) for c in contracts if c.table in tables]
+    parts = [evaluate_table(tables[c.table], c, stored) for c in contracts if c.table in tables]
     return reduce(DataFrame.unionByName, parts)

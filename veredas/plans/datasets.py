@@ -136,7 +136,7 @@ def curate_dataset(
         write_parquet(df, f"{out}/parquet/{name}")
         written[name] = spark.read.parquet(f"{out}/parquet/{name}")
         write_csv(written[name], f"{out}/csv/{name}")
-    write_parquet(evaluate(written, CONTRACTS), f"{out}/validation")
+    write_parquet(evaluate(written, CONTRACTS, stored=True), f"{out}/validation")
     write_parquet(cleaning_audit(spark, source_dir), f"{out}/audit")
     parts = [
         df.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
