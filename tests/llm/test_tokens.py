@@ -46,13 +46,13 @@ def test_encoding_and_decoding_equal_the_library(docs):
 @pytest.fixture(scope="module")
 def encoders():
     byte, word = tokenizer_json("byte_bpe_50k.json"), tokenizer_json("word_bpe_49k.json")
-    return Tokenizer.from_str(byte), bpe.WordSplitter(byte), Tokenizer.from_str(word), PartEncoder(word, max_remembered=20)
+    return Tokenizer.from_str(byte), bpe.WordSplitter(byte), Tokenizer.from_str(word), PartEncoder(word, max_remembered=20), PartEncoder(byte)
 
 
 @settings(max_examples=300, deadline=None)
 @given(text=ODD_TEXT)
 def test_words_and_parts_never_split_a_token(encoders, text):
-    byte, splitter, word, parts = encoders
+    byte, splitter, word, parts, _ = encoders
 
     def ids(tokenizer, t):
         return tokenizer.encode(t, add_special_tokens=False).ids
@@ -62,6 +62,30 @@ def test_words_and_parts_never_split_a_token(encoders, text):
     assert np.frombuffer(*parts.encode([text]), "<u4").tolist() == ids(word, text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(text=st.text(st.characters(min_codepoint=32, max_codepoint=0x24F) | st.sampled_from("aé.,'İ\u0301"), max_size=12))
+def test_latin_words_and_punctuation_equal_the_library(encoders, text):
+    for tokenizer, encoder in (encoders[0], encoders[4]), (encoders[2], encoders[3]):
+        for part in [*text.split(), *(f" {p}" for p in text.split())]:
+            assert np.frombuffer(*encoder.encode_parts([part]), "<u4").tolist() == tokenizer.encode(part, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_accents_or_punctuation_go_straight_to_the_model(name):
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.seen = tokenizer, []
+
+        def encode_batch_fast(self, parts, **options):
+            self.seen += parts
+            return self.tokenizer.encode_batch_fast(parts, **options)
+
+    encoder = PartEncoder(tokenizer_json(name))
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    encoder.encode_parts(["Maçã,", " über", "word", " word.", "END!!", "don't", "x1"])
+    assert {*encoder.tokenizer.seen} == {",", ".", "!!", "don't", "x1"}
+
+
 def test_distinct_words_of_a_page_take_little_memory(encoders):
     splitter = encoders[1]
     texts = [f"some  words\tof text number {i} " * 400 for i in range(100)]
