@@ -5,6 +5,7 @@ import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -98,6 +99,14 @@ def test_distinct_words_of_a_page_take_little_memory(encoders):
         tracemalloc.stop()
 
 
+def test_a_large_batch_is_decoded_in_small_ones():
+    ids = [[i % 7, 1] * (i % 3) if i % 5 else None for i in range(1_200)]
+    pieces = [f"piece {i} ".encode() for i in range(7)]
+    found = [*bpe.texts_of(pa.array(ids, pa.list_(pa.int32())), pieces)]
+    assert [t for texts in found for t in texts.to_pylist()] == ["".join(f"piece {i} " for i in row or []) for row in ids]
+    assert max(map(len, found)) <= 500
+
+
 def test_packed_pieces_hold_every_token_once(docs):
     rows = docs.select("doc_id", "text").where("doc_id <> 3 OR text <> 'a'").collect()
     _, expected = encode_all("word_bpe_49k.json", [r["text"] for r in rows])

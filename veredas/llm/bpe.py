@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +36,7 @@ SPACE = "\t-\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u30
 WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 
 PAGE_CHARS = 8_000_000
+DECODED_ROWS = 500
 
 
 class WordSplitter:
@@ -51,7 +52,7 @@ class WordSplitter:
             return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words(part))]
         return self.words(text)
 
-    def distinct(self, texts: list[str]) -> set[str]:
+    def distinct(self, texts: Iterable[str]) -> set[str]:
         """The words of all texts. Only one text at a time is held in pieces, which take some ten
         times its size."""
         found: set[str] = set()
@@ -144,8 +145,11 @@ def encode_texts(
 
     def joined(left: pa.Table, right: pa.Table) -> pa.Table:
         splitter = word_splitter(definition)
-        texts = [zstandard.decompress(p.as_py()).decode() for p in left["packed"]]
-        words = splitter.distinct(texts)
+
+        def unpacked() -> Iterator[str]:
+            return (zstandard.decompress(p.as_py()).decode() for p in left["packed"])
+
+        words = splitter.distinct(unpacked())
         dealt = dealt_words(words, buckets)
         ids_of: dict[str, bytes] = {}
         for batch in right.to_batches(max_chunksize=1):
@@ -158,9 +162,11 @@ def encode_texts(
         if missing := [w for w in words if w not in ids_of]:
             ids_of.update(zip(missing, part_encoder(definition).encode_parts(missing)))
         del words, dealt
-        found = [b"".join(map(ids_of.__getitem__, splitter.split(t))) for t in texts]
-        offsets = np.cumsum([0, *(len(f) // 4 for f in found)])
-        values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+        found, offsets = bytearray(), [0]
+        for text in unpacked():
+            found += b"".join(map(ids_of.__getitem__, splitter.split(text)))
+            offsets.append(len(found) // 4)
+        values = pa.array(np.frombuffer(found, "<i4"))
         return pa.table({id_col: left["id"], "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)})
 
     answer = pa.schema({"page": pa.int64(), "bucket": pa.int32(), "checksum": pa.int64(), "sizes": pa.binary(), "ids": pa.binary()})
@@ -190,6 +196,14 @@ def piece_table(definition: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
+def texts_of(ids: pa.Array, pieces: list[bytes], rows: int = DECODED_ROWS) -> Iterator[pa.Array]:
+    """The texts that lists of ids stand for, at most ``rows`` at a time: a batch of Spark may hold tens
+    of megabytes, and decoding it takes several times its size."""
+    for start in range(0, len(ids), rows):
+        some = arrays(ids.slice(start, rows))
+        yield pa.array([b"".join(map(pieces.__getitem__, i.tolist())).decode("utf-8", "replace") for i in some], pa.string())
+
+
 def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids") -> DataFrame:
     """``encoded`` with ``decoded``, the text that the ids stand for, special tokens included.
 
@@ -198,8 +212,9 @@ def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids") -> Dat
     character."""
     pieces = piece_table(definition)
 
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(pieces.__getitem__, i.tolist())).decode("utf-8", "replace") for i in arrays(ids)], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from texts_of(batch, pieces)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(ids_col))
 
