@@ -108,7 +108,7 @@ def test_landing_fails_naming_missing_sources(spark, sf001, tmp_path):
     partial = tmp_path / "partial"
     partial.mkdir()
     for name in ("professores", "estudantes"):
-        shutil.copy(f"{sf001}/{name}.parquet", partial / f"{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", partial / f"{name}.parquet")
     with pytest.raises(FileNotFoundError) as err:
         datasets.land_raw_tables(spark, str(partial), str(tmp_path / "out"))
     assert "matriculas" in str(err.value) and "professores" not in str(err.value)

@@ -51,7 +51,7 @@ def test_approvals_of_new_students_change_nothing(spark, sf001, tmp_path):
     copy = tmp_path / "copy"
     os.makedirs(copy)
     for name in SCHOOL_TABLES:
-        shutil.copy(f"{sf001}/{name}.parquet", copy)
+        shutil.copyfile(f"{sf001}/{name}.parquet", copy / f"{name}.parquet")
     approvals = pq.read_table(copy / "aprovacoes_vestibular.parquet")
     # Made-up approvals of every new student.
     added = [{**approvals.slice(0, 1).to_pylist()[0], "aprovacao_id": f"new{i}", "aluno_id": a, "chamada": "1"} for i, a in enumerate(before)]

@@ -47,7 +47,7 @@ def test_every_check_reports_its_planted_failure(spark):
 def test_audit_counts_planted_corrections(spark, sf001, tmp_path):
     before = {tuple(r)[:3]: r.n_rows for r in curation.cleaning_audit(spark, sf001).collect()}
     for name in SCHOOL_TABLES:
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     enrolments = pq.read_table(tmp_path / "matriculas.parquet")
     row = enrolments.slice(0, 1).to_pylist()[0]
     # Made-up enrolments: three without an id, two repeats of a known one, and an impossible score.
